@@ -11,7 +11,7 @@ from clusterlab.operators import cleaning as CL
 from clusterlab.operators import graph as G
 from clusterlab.operators import ranking as R
 from clusterlab.plans.catalogue import KNOWN_FAMILIARITY_SQL
-from clusterlab.session import checkpoint_dir
+from clusterlab.session import checkpoint_dir, work_dir
 from clusterlab.sources import tables
 
 SEEDS = 30
@@ -109,16 +109,19 @@ JOIN ({ARTIST_TERM_SETS_SQL}) b ON b.artist_id = p.similar_id
 """
 
 
+def graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edges ``similar_id -> artist_id`` weighted by shared terms (not persisted)."""
+    return G.commonality_edges(edges_with_terms(spark, data_dir))
+
+
 def commonality_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Edges ``similar_id -> artist_id`` weighted by shared terms.
+    """The artist graph, persisted as a Parquet edge table for reuse by graph jobs.
 
-    With ``out_dir`` the edge table is written there as Parquet (partitioned by nothing,
-    one file set) and the job returns the written table, which graph jobs can reuse.
+    The table goes to ``out_dir`` (by default a new folder under the checkpoint folder);
+    the job returns the table as written.
     """
-    edges = G.commonality_edges(edges_with_terms(spark, data_dir))
-    if out_dir is None:
-        return edges
-    edges.write.mode("overwrite").parquet(out_dir)
+    out_dir = out_dir or work_dir(spark, "commonality_graph")
+    graph_edges(spark, data_dir).write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
@@ -176,12 +179,12 @@ ARTIST_VERTICES_SQL = "SELECT DISTINCT trim(artist_id) AS artist_id FROM song_in
 
 def seed_outgoing_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graph edges leaving any trendsetter."""
-    return G.edges_from(commonality_graph(spark, data_dir), seed_ids(spark, data_dir))
+    return G.edges_from(graph_edges(spark, data_dir), seed_ids(spark, data_dir))
 
 
 def seed_incident_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graph edges touching any trendsetter at either end."""
-    return G.edges_touching(commonality_graph(spark, data_dir), seed_ids(spark, data_dir))
+    return G.edges_touching(graph_edges(spark, data_dir), seed_ids(spark, data_dir))
 
 
 SEED_OUTGOING_EDGES_SQL = (f"SELECT * FROM ({COMMONALITY_GRAPH_SQL}) WHERE src IN "
@@ -193,7 +196,7 @@ SEED_INCIDENT_EDGES_SQL = (f"SELECT * FROM ({COMMONALITY_GRAPH_SQL}) WHERE src I
 
 def strongest_edge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per artist, its outgoing edge with the most shared terms (ties to the lowest dst)."""
-    return G.strongest_edges(commonality_graph(spark, data_dir))
+    return G.strongest_edges(graph_edges(spark, data_dir))
 
 
 STRONGEST_EDGE_SQL = (f"SELECT src, dst, commonality FROM (SELECT *, row_number() OVER (PARTITION BY src "
@@ -202,7 +205,7 @@ STRONGEST_EDGE_SQL = (f"SELECT src, dst, commonality FROM (SELECT *, row_number(
 
 def _graph(spark, data_dir) -> DataFrame:
     """The commonality graph, written once to the checkpoint folder and read back."""
-    return G._checkpointed(commonality_graph(spark, data_dir))
+    return graph_edges(spark, data_dir).checkpoint(eager=True)
 
 
 def nearest_seed_hops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from clusterlab.operators import kmeans as K
 from clusterlab.operators.cleaning import distinct_tracks
 from clusterlab.operators.indexing import order_statistics
 from clusterlab.plans.sqltext import VALID_SQL, distinct_tracks_sql, kmeans_1d_sql
+from clusterlab.session import work_dir
 from clusterlab.sources import tables
 from clusterlab.sources.text_sinks import write_assignments, write_centroids
 
@@ -147,15 +148,15 @@ def assign_hotness(points: DataFrame, centroids: dict) -> DataFrame:
 def kmeans_combined_hotness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-track 2-D hotness clusters; writes the assignment and centroid text folders.
 
-    With ``out_dir`` the job writes ``out_dir/assignments`` (``track_id,(x,y),cluster_id``)
-    and ``out_dir/centroids`` (``(x,y),cluster_id``) and returns the assignments read
-    from the table it wrote, so the result matches the files.
+    The job writes ``out_dir/assignments`` (``track_id,(x,y),cluster_id``) and
+    ``out_dir/centroids`` (``(x,y),cluster_id``, the centroids after the last round);
+    ``out_dir`` defaults to a new folder under the checkpoint folder. It returns the
+    assignments read from the table it wrote, so the result matches the files.
     """
+    out_dir = out_dir or work_dir(spark, "kmeans_combined_hotness")
     points, res = combined_hotness_model(spark, data_dir)
     cents = res.centroids["combined_hotness"]
     assigned = assign_hotness(points, cents)
-    if out_dir is None:
-        return assigned
     write_assignments(assigned, f"{out_dir}/assignments", f"{out_dir}/assignments_table")
     write_centroids(spark, cents, f"{out_dir}/centroids")
     return spark.read.parquet(f"{out_dir}/assignments_table")

@@ -160,7 +160,8 @@ def test_closest_pair_with_and_without_ties(spark):
 
 def test_written_clusters_read_back(spark, sf_dir, tmp_out):
     got = HJ.write_loudness_clusters(spark, sf_dir, out_dir=f"{tmp_out}/bands")
-    direct = HJ.write_loudness_clusters(spark, sf_dir)
+    pts = HJ.dense_index(HJ._points(spark, sf_dir), ["track_id"], "idx")
+    direct = HJ.H.hac_labels(pts, "loudness", 3).select("cluster_id", "idx", "loudness")
     assert got.exceptAll(direct).count() == 0 and direct.exceptAll(got).count() == 0
     assert sorted(r[0] for r in got.select("cluster_id").distinct().collect()) == [1, 2, 3]
     assert got.agg(F.countDistinct("idx")).first()[0] == got.count()
