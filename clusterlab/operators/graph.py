@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterlab.functions.columns import shared_count, union_count
+from clusterlab.session import persist_sized, reliable_checkpoint
 
 
 def artist_term_sets(clean_terms: DataFrame) -> DataFrame:
@@ -69,8 +70,14 @@ def strongest_edges(edges: DataFrame) -> DataFrame:
     return best.select("src", F.col("b.dst").alias("dst"), (-F.col("b.neg")).cast("int").alias("commonality"))
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+CHECKPOINT_EVERY = 4  # hops between merges of the reached layers into one checkpoint
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def nearest_centre_hops(edges: DataFrame, centres: DataFrame, max_hops: int | None = None) -> DataFrame:
@@ -80,33 +87,33 @@ def nearest_centre_hops(edges: DataFrame, centres: DataFrame, max_hops: int | No
     reached at hop ``h - 1``, follows edges into them from their ``src`` ends, drops
     artists already reached, and keeps the lowest centre id per artist (every artist of a
     hop is at the same distance, so the lowest id among predecessors is the lowest id at
-    that distance). Each hop's new artists are checkpointed. Returns
-    ``(artist_id, center_id, hops)``; a centre gets itself at 0 hops.
+    that distance). Each hop's new artists are a reliable checkpoint, so every plan stays
+    short and a lost executor costs at most the current hop; every few hops the layers
+    reached so far are merged into one checkpoint, which keeps the anti-join input a
+    single scan. Returns ``(artist_id, center_id, hops)``; a centre gets itself
+    at 0 hops.
     """
-    e = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
+    e, _ = persist_sized(edges.select("src", "dst"))
     try:
-        start = centres.select("artist_id", F.col("artist_id").alias("center_id"), F.lit(0).alias("hops"))
-        frontier = _checkpointed(start.distinct())
-        layers = [frontier]
-        hop = 0
+        start = centres.select("artist_id", F.col("artist_id").alias("center_id"), F.lit(0).alias("hops")).distinct()
+        done = reliable_checkpoint(start)
+        frontier, layers, hop = done, [], 0
         while max_hops is None or hop < max_hops:
             hop += 1
-            reached = layers[0]
-            for layer in layers[1:]:
-                reached = reached.unionByName(layer)
+            reached = _union([done] + layers)
             step = (e.join(frontier.select(F.col("artist_id").alias("dst"), "center_id"), "dst")
                     .select(F.col("src").alias("artist_id"), "center_id")
                     .join(reached.select("artist_id"), "artist_id", "left_anti")
                     .groupBy("artist_id").agg(F.min("center_id").alias("center_id"))
                     .withColumn("hops", F.lit(hop)))
-            frontier = _checkpointed(step)
+            frontier = reliable_checkpoint(step)
             if frontier.isEmpty():
                 break
             layers.append(frontier)
-        out = layers[0]
-        for layer in layers[1:]:
-            out = out.unionByName(layer)
-        return out
+            if len(layers) >= CHECKPOINT_EVERY:
+                done = reliable_checkpoint(_union([done] + layers))
+                layers = []
+        return _union([done] + layers)
     finally:
         e.unpersist()
 
@@ -148,7 +155,7 @@ def reach_within(edges: DataFrame, centres: list[str], max_hops: int) -> DataFra
     e = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         start = spark.createDataFrame([(c, c) for c in centres], "artist_id string, center_id string")
-        frontier = _checkpointed(start)
+        frontier = reliable_checkpoint(start)
         layers = [frontier]
         for _ in range(max_hops):
             reached = layers[0]
@@ -157,7 +164,7 @@ def reach_within(edges: DataFrame, centres: list[str], max_hops: int) -> DataFra
             step = (e.join(frontier.select(F.col("artist_id").alias("dst"), "center_id"), "dst")
                     .select(F.col("src").alias("artist_id"), "center_id").distinct()
                     .join(reached, ["artist_id", "center_id"], "left_anti"))
-            frontier = _checkpointed(step)
+            frontier = reliable_checkpoint(step)
             if frontier.isEmpty():
                 break
             layers.append(frontier)
@@ -188,7 +195,7 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         verts = links.select(F.col("a").alias("u")).unionByName(links.select(F.col("b").alias("u"))).distinct()
-        labels = _checkpointed(verts.select("u", F.col("u").alias("label")))
+        labels = reliable_checkpoint(verts.select("u", F.col("u").alias("label")))
         for _ in range(max_rounds):
             offered = both.join(labels.select(F.col("u").alias("v"), F.col("label").alias("nl")), "v") \
                 .groupBy("u").agg(F.min("nl").alias("nl"))
@@ -197,7 +204,7 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
             jumped = (stepped.alias("x").join(stepped.select(F.col("u").alias("label"), F.col("label").alias("ll")),
                                               "label", "left")
                       .select("u", F.least(F.col("label"), F.coalesce("ll", F.col("label"))).alias("label")))
-            new = _checkpointed(jumped)
+            new = reliable_checkpoint(jumped)
             changed = new.join(labels.select("u", F.col("label").alias("old")), "u") \
                 .filter(F.col("label") != F.col("old")).limit(1).count()
             labels = new

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clusterlab.operators.indexing import bucketize, dense_index, value_buckets
+from clusterlab.session import reliable_checkpoint
 
 LEVEL_SCHEMA = ("kind string, bucket int, lo double, hi double, total double, size long, "
                 "height double")
@@ -44,71 +45,80 @@ def value_groups(points: DataFrame, value_col: str) -> DataFrame:
     return points.groupBy(value_col).agg(F.count(F.lit(1)).alias("tracks"))
 
 
-def _exhaust_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Perform every merge of one bucket that outside changes cannot pre-empt.
+def bucket_merger():
+    """The grouped-map function that merges within one bucket.
 
-    Gaps are taken in key order. A gap merges when it is smaller than both neighbouring
-    gaps; a neighbouring gap that crosses the bucket edge uses the outside cluster's
-    current mean, a lower bound of its future value. A gap that loses to a frozen
-    neighbour or an edge gap is frozen for this pass. Returns the surviving clusters
-    (kind 'c') and the merges (kind 'm': lo = lower cluster's minimum, hi = upper
-    cluster's minimum, height, size of the merged cluster).
+    It is built inside this factory so that it travels to the Python workers by value:
+    the workers need pandas, not this package.
     """
-    pdf = pdf.sort_values("lo", kind="mergesort")
-    bucket = int(pdf["bucket"].iloc[0])
-    lo = pdf["lo"].tolist()
-    hi = pdf["hi"].tolist()
-    tot = pdf["total"].tolist()
-    size = pdf["size"].tolist()
-    left_c, left_lo, right_c = pdf["left_c"].iloc[0], pdf["left_lo"].iloc[0], pdf["right_c"].iloc[0]
-    has_left = left_c is not None and not pd.isna(left_c)
-    has_right = right_c is not None and not pd.isna(right_c)
-    n = len(lo)
-    cent = [t / s for t, s in zip(tot, size)]
-    prev = list(range(-1, n - 1))
-    nxt = list(range(1, n + 1))
-    nxt[-1] = -1
-    alive = [True] * n
-    ver = [0] * n
-
-    def gap(i):
-        return (cent[nxt[i]] - cent[i], lo[i])
-
-    def left_edge(i):
-        return (cent[i] - left_c, left_lo) if has_left else _INF
-
-    def right_edge(j):
-        return (right_c - cent[j], lo[j]) if has_right else _INF
-
-    heap = [(gap(i), i, 0) for i in range(n - 1)]
-    heapq.heapify(heap)
-    merges = []
-    while heap:
-        key, i, v = heapq.heappop(heap)
-        if not alive[i] or v != ver[i] or nxt[i] == -1:
-            continue
-        p, j = prev[i], nxt[i]
-        q = nxt[j]
-        lk = gap(p) if p != -1 else left_edge(i)
-        rk = gap(j) if q != -1 else right_edge(j)
-        if lk < key or rk < key:
-            continue  # frozen for this pass
-        tot[i] += tot[j]
-        size[i] += size[j]
-        hi[i] = hi[j]
-        cent[i] = tot[i] / size[i]
-        merges.append(("m", bucket, lo[i], lo[j], 0.0, size[i], key[0]))
-        alive[j] = False
-        nxt[i] = q
-        if q != -1:
-            prev[q] = i
-            ver[i] += 1
-            heapq.heappush(heap, (gap(i), i, ver[i]))
-        if p != -1:
-            ver[p] += 1
-            heapq.heappush(heap, (gap(p), p, ver[p]))
-    rows = merges + [("c", bucket, lo[i], hi[i], tot[i], size[i], None) for i in range(n) if alive[i]]
-    return pd.DataFrame(rows, columns=["kind", "bucket", "lo", "hi", "total", "size", "height"])
+
+    def _exhaust_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Perform every merge of one bucket that outside changes cannot pre-empt.
+
+        Gaps are taken in key order. A gap merges when it is smaller than both neighbouring
+        gaps; a neighbouring gap that crosses the bucket edge uses the outside cluster's
+        current mean, a lower bound of its future value. A gap that loses to a frozen
+        neighbour or an edge gap is frozen for this pass. Returns the surviving clusters
+        (kind 'c') and the merges (kind 'm': lo = lower cluster's minimum, hi = upper
+        cluster's minimum, height, size of the merged cluster).
+        """
+        pdf = pdf.sort_values("lo", kind="mergesort")
+        bucket = int(pdf["bucket"].iloc[0])
+        lo = pdf["lo"].tolist()
+        hi = pdf["hi"].tolist()
+        tot = pdf["total"].tolist()
+        size = pdf["size"].tolist()
+        left_c, left_lo, right_c = pdf["left_c"].iloc[0], pdf["left_lo"].iloc[0], pdf["right_c"].iloc[0]
+        has_left = left_c is not None and not pd.isna(left_c)
+        has_right = right_c is not None and not pd.isna(right_c)
+        n = len(lo)
+        cent = [t / s for t, s in zip(tot, size)]
+        prev = list(range(-1, n - 1))
+        nxt = list(range(1, n + 1))
+        nxt[-1] = -1
+        alive = [True] * n
+        ver = [0] * n
+
+        def gap(i):
+            return (cent[nxt[i]] - cent[i], lo[i])
+
+        def left_edge(i):
+            return (cent[i] - left_c, left_lo) if has_left else _INF
+
+        def right_edge(j):
+            return (right_c - cent[j], lo[j]) if has_right else _INF
+
+        heap = [(gap(i), i, 0) for i in range(n - 1)]
+        heapq.heapify(heap)
+        merges = []
+        while heap:
+            key, i, v = heapq.heappop(heap)
+            if not alive[i] or v != ver[i] or nxt[i] == -1:
+                continue
+            p, j = prev[i], nxt[i]
+            q = nxt[j]
+            lk = gap(p) if p != -1 else left_edge(i)
+            rk = gap(j) if q != -1 else right_edge(j)
+            if lk < key or rk < key:
+                continue  # frozen for this pass
+            tot[i] += tot[j]
+            size[i] += size[j]
+            hi[i] = hi[j]
+            cent[i] = tot[i] / size[i]
+            merges.append(("m", bucket, lo[i], lo[j], 0.0, size[i], key[0]))
+            alive[j] = False
+            nxt[i] = q
+            if q != -1:
+                prev[q] = i
+                ver[i] += 1
+                heapq.heappush(heap, (gap(i), i, ver[i]))
+            if p != -1:
+                ver[p] += 1
+                heapq.heappush(heap, (gap(p), p, ver[p]))
+        rows = merges + [("c", bucket, lo[i], hi[i], tot[i], size[i], None) for i in range(n) if alive[i]]
+        return pd.DataFrame(rows, columns=["kind", "bucket", "lo", "hi", "total", "size", "height"])
+
+    return _exhaust_bucket
 
 
 def _with_neighbours(clusters: DataFrame) -> DataFrame:
@@ -144,9 +154,8 @@ def merge_log(groups: DataFrame, value_col: str, weight_col: str, bucket_size: i
     live_buckets = len(splits) + 1
     logs = []
     while True:
-        out = (_with_neighbours(clusters)
-               .groupBy("bucket").applyInPandas(_exhaust_bucket, LEVEL_SCHEMA)
-               .checkpoint(eager=True))
+        out = reliable_checkpoint(_with_neighbours(clusters)
+                                  .groupBy("bucket").applyInPandas(bucket_merger(), LEVEL_SCHEMA))
         logs.append(out.filter(F.col("kind") == "m"))
         if live_buckets <= 1:
             break
@@ -189,7 +198,7 @@ def label_by_cuts(df: DataFrame, value_col: str, cuts: list[float], out_col: str
 
 def hac_labels(points: DataFrame, value_col: str, k: int = 3, bucket_size: int = 50000) -> DataFrame:
     """Label points with their cluster (1..k by ascending minimum value)."""
-    groups = value_groups(points, value_col).checkpoint(eager=True)
+    groups = reliable_checkpoint(value_groups(points, value_col))
     d = groups.count()
     cuts = cut_points(merge_log(groups, value_col, "tracks", bucket_size), k, d) if d > 1 else []
     return label_by_cuts(points, value_col, cuts)

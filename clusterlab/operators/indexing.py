@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clusterlab.functions.columns import keyed_uniform
+from clusterlab.session import reliable_checkpoint
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
@@ -33,10 +34,9 @@ def dense_index(df: DataFrame, order_cols: list[str], idx_col: str = "idx",
     keys should be unique; ties get an arbitrary but fixed order.
     """
     n_parts = _partitions(df, partitions)
-    ranged = (df.repartitionByRange(n_parts, *order_cols)
-              .sortWithinPartitions(*order_cols)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint())
+    ranged = reliable_checkpoint(df.repartitionByRange(n_parts, *order_cols)
+                                 .sortWithinPartitions(*order_cols)
+                                 .withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), _POSITION_BITS)
     position = F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     counts = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))

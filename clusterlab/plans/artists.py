@@ -11,7 +11,7 @@ from clusterlab.operators import cleaning as CL
 from clusterlab.operators import graph as G
 from clusterlab.operators import ranking as R
 from clusterlab.plans.catalogue import KNOWN_FAMILIARITY_SQL
-from clusterlab.session import checkpoint_dir, work_dir
+from clusterlab.session import checkpoint_dir, reliable_checkpoint, work_dir
 from clusterlab.sources import tables
 
 SEEDS = 30
@@ -205,7 +205,7 @@ STRONGEST_EDGE_SQL = (f"SELECT src, dst, commonality FROM (SELECT *, row_number(
 
 def _graph(spark, data_dir) -> DataFrame:
     """The commonality graph, written once to the checkpoint folder and read back."""
-    return graph_edges(spark, data_dir).checkpoint(eager=True)
+    return reliable_checkpoint(graph_edges(spark, data_dir))
 
 
 def nearest_seed_hops(spark: SparkSession, data_dir: str) -> DataFrame:

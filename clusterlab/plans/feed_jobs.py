@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clusterlab.functions import columns as C
 from clusterlab.operators.cleaning import distinct_tracks
 from clusterlab.plans.kmeans_jobs import seeds_2d
-from clusterlab.session import work_dir
+from clusterlab.session import reliable_checkpoint, work_dir
 from clusterlab.sources import tables
 from clusterlab.sources.tables import HOTNESS_UPDATES
 from clusterlab.streaming import hotness_feed as S
@@ -157,7 +157,7 @@ def upsert_song_hotness(spark: SparkSession, data_dir: str, out_dir: str | None
     known = catalogue.select("track_id")
     updates.join(known, "track_id", "left_anti").dropDuplicates(["update_id"]) \
         .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    merged = merge_hotness(catalogue, updates).checkpoint(eager=True)
+    merged = reliable_checkpoint(merge_hotness(catalogue, updates))
     merged.write.mode("overwrite").parquet(table)
     return spark.read.parquet(table)
 

@@ -60,3 +60,38 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint folder for one run's side outputs."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Unlike a local checkpoint, the files survive the loss of the executor that wrote
+    them, so later stages never need to recompute the lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+ROWS_PER_PARTITION = 2_000_000
+
+
+def persist_sized(df, rows_per_partition: int = ROWS_PER_PARTITION):
+    """Persist ``df`` for repeated use, with a partition count that fits its row count.
+
+    Loops scan their input once per round; small inputs are narrowed (without a shuffle)
+    so a round does not pay for many near-empty tasks, while large inputs keep one
+    partition per ``rows_per_partition`` rows or more. Returns ``(frame, rows)``; the
+    caller unpersists the frame.
+    """
+    from pyspark import StorageLevel
+
+    first = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = first.count()
+    have = first.rdd.getNumPartitions()
+    want = max(1, min(have, -(-rows // rows_per_partition)))
+    if want >= have:
+        return first, rows
+    narrowed = first.coalesce(want).persist(StorageLevel.MEMORY_AND_DISK)
+    narrowed.count()
+    first.unpersist()
+    return narrowed, rows

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from clusterlab.functions import columns as C
 from clusterlab.operators import kmeans as K
 from clusterlab.sources.tables import HOTNESS_UPDATES
+from clusterlab.session import reliable_checkpoint
 
 DEDUP_DELAY = "1 day"
 LATE_AFTER_SECONDS = 2 * 3600
@@ -96,7 +97,7 @@ def upsert_by_key(batch: DataFrame, table_dir: str, key: str, order_cols: list[s
     order = F.struct(*[F.col(c) for c in order_cols], *[F.col(c) for c in cols if c not in order_cols and c != key])
     merged = (both.groupBy("bucket", key).agg(F.max(order).alias("_w"))
               .select("bucket", key, *[F.col(f"_w.{c}").alias(c) for c in cols if c != key]))
-    merged.checkpoint(eager=True).write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
+    reliable_checkpoint(merged).write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
 
 
 def keep_latest(feed: DataFrame, table_dir: str, checkpoint: str, buckets: int = 16):
