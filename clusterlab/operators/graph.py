@@ -84,10 +84,11 @@ def nearest_centre_hops(edges: DataFrame, centres: DataFrame, max_hops: int | No
     """For every artist that reaches a centre along ``src -> dst``, the nearest centre.
 
     Multi-source search run backwards from the centres: hop ``h`` takes the artists first
-    reached at hop ``h - 1``, follows edges into them from their ``src`` ends, drops
-    artists already reached, and keeps the lowest centre id per artist (every artist of a
-    hop is at the same distance, so the lowest id among predecessors is the lowest id at
-    that distance). Each hop's new artists are a reliable checkpoint, so every plan stays
+    reached at hop ``h - 1``, follows edges into them from their ``src`` ends, keeps the
+    lowest centre id per artist (every artist of a hop is at the same distance, so the
+    lowest id among predecessors is the lowest id at that distance), and drops artists
+    already reached. The minimum is combined map-side before the shuffle on the artist,
+    and the anti-join reuses that partitioning. Each hop's new artists are a reliable checkpoint, so every plan stays
     short and a lost executor costs at most the current hop; every few hops the layers
     reached so far are merged into one checkpoint, which keeps the anti-join input a
     single scan. Returns ``(artist_id, center_id, hops)``; a centre gets itself
@@ -102,9 +103,8 @@ def nearest_centre_hops(edges: DataFrame, centres: DataFrame, max_hops: int | No
             hop += 1
             reached = _union([done] + layers)
             step = (e.join(frontier.select(F.col("artist_id").alias("dst"), "center_id"), "dst")
-                    .select(F.col("src").alias("artist_id"), "center_id")
+                    .groupBy(F.col("src").alias("artist_id")).agg(F.min("center_id").alias("center_id"))
                     .join(reached.select("artist_id"), "artist_id", "left_anti")
-                    .groupBy("artist_id").agg(F.min("center_id").alias("center_id"))
                     .withColumn("hops", F.lit(hop)))
             frontier = reliable_checkpoint(step)
             if frontier.isEmpty():
