@@ -10,7 +10,7 @@ by a large share of all artists does not pile its rows onto one task.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clusterlab.functions.columns import shared_count, union_count
@@ -88,7 +88,8 @@ def nearest_centre_hops(edges: DataFrame, centres: DataFrame, max_hops: int | No
     lowest centre id per artist (every artist of a hop is at the same distance, so the
     lowest id among predecessors is the lowest id at that distance), and drops artists
     already reached. The minimum is combined map-side before the shuffle on the artist,
-    and the anti-join reuses that partitioning. Each hop's new artists are a reliable checkpoint, so every plan stays
+    and the anti-join reuses that partitioning; the hop's row count is observed while the
+    checkpoint is written, so stopping costs no extra job. Each hop's new artists are a reliable checkpoint, so every plan stays
     short and a lost executor costs at most the current hop; every few hops the layers
     reached so far are merged into one checkpoint, which keeps the anti-join input a
     single scan. Returns ``(artist_id, center_id, hops)``; a centre gets itself
@@ -106,8 +107,9 @@ def nearest_centre_hops(edges: DataFrame, centres: DataFrame, max_hops: int | No
                     .groupBy(F.col("src").alias("artist_id")).agg(F.min("center_id").alias("center_id"))
                     .join(reached.select("artist_id"), "artist_id", "left_anti")
                     .withColumn("hops", F.lit(hop)))
-            frontier = reliable_checkpoint(step)
-            if frontier.isEmpty():
+            seen = Observation(f"hop{hop}")
+            frontier = reliable_checkpoint(step.observe(seen, F.count(F.lit(1)).alias("rows")))
+            if seen.get["rows"] == 0:
                 break
             layers.append(frontier)
             if len(layers) >= CHECKPOINT_EVERY:
@@ -164,8 +166,9 @@ def reach_within(edges: DataFrame, centres: list[str], max_hops: int) -> DataFra
             step = (e.join(frontier.select(F.col("artist_id").alias("dst"), "center_id"), "dst")
                     .select(F.col("src").alias("artist_id"), "center_id").distinct()
                     .join(reached, ["artist_id", "center_id"], "left_anti"))
-            frontier = reliable_checkpoint(step)
-            if frontier.isEmpty():
+            seen = Observation()
+            frontier = reliable_checkpoint(step.observe(seen, F.count(F.lit(1)).alias("rows")))
+            if seen.get["rows"] == 0:
                 break
             layers.append(frontier)
         found = layers[0]
@@ -186,7 +189,8 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
     Min-label propagation with pointer jumping: each round every vertex takes the lowest
     label among itself and its neighbours, then the label of its label. Labels only fall
     and always name a vertex of the same component, so the loop ends when no label
-    changes; each round's labels are checkpointed. Returns ``(artist_id, component_id)``
+    changes; each round's labels are checkpointed, and the number of changed labels is
+    observed while they are written. Returns ``(artist_id, component_id)``
     where the component id is the smallest id in the component.
     """
     both = (links.select(F.col("a").alias("u"), F.col("b").alias("v"))
@@ -200,15 +204,14 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
             offered = both.join(labels.select(F.col("u").alias("v"), F.col("label").alias("nl")), "v") \
                 .groupBy("u").agg(F.min("nl").alias("nl"))
             stepped = labels.join(offered, "u", "left").select(
-                "u", F.least(F.col("label"), F.coalesce("nl", F.col("label"))).alias("label"))
-            jumped = (stepped.alias("x").join(stepped.select(F.col("u").alias("label"), F.col("label").alias("ll")),
-                                              "label", "left")
-                      .select("u", F.least(F.col("label"), F.coalesce("ll", F.col("label"))).alias("label")))
-            new = reliable_checkpoint(jumped)
-            changed = new.join(labels.select("u", F.col("label").alias("old")), "u") \
-                .filter(F.col("label") != F.col("old")).limit(1).count()
-            labels = new
-            if changed == 0:
+                "u", F.col("label").alias("old"), F.least(F.col("label"), F.coalesce("nl", F.col("label"))).alias("label"))
+            jumped = (stepped.join(stepped.select(F.col("u").alias("label"), F.col("label").alias("ll")),
+                                   "label", "left")
+                      .select("u", "old", F.least(F.col("label"), F.coalesce("ll", F.col("label"))).alias("label")))
+            moved = Observation()
+            counted = jumped.observe(moved, F.count(F.when(F.col("label") != F.col("old"), 1)).alias("changed"))
+            labels = reliable_checkpoint(counted).select("u", "label")
+            if moved.get["changed"] == 0:
                 break
         return labels.select(F.col("u").alias("artist_id"), F.col("label").alias("component_id"))
     finally:

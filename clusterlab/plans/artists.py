@@ -275,14 +275,15 @@ def graph_clusters(spark: SparkSession, edges: DataFrame, vertices: DataFrame, s
 def artist_graph_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artists clustered around the 30 most popular ones over the shared-term graph.
 
-    The graph is checkpointed once and reused by every round; progress is kept in a
+    The graph and the vertex list are checkpointed once and reused by every round; progress is kept in a
     state folder under the checkpoint folder, keyed by the input folder, so a rerun
     resumes from the last completed round.
     """
     edges = _graph(spark, data_dir)
     seeds = seed_ids(spark, data_dir)
+    vertices = reliable_checkpoint(artist_vertices(spark, data_dir))
     state = _state_dir(spark, data_dir, "artist_graph_clusters", f"{SEEDS}|{MAX_UPDATES}")
-    return graph_clusters(spark, edges, artist_vertices(spark, data_dir), seeds, state=state)
+    return graph_clusters(spark, edges, vertices, seeds, state=state)
 
 
 def artist_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
