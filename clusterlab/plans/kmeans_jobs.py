@@ -9,7 +9,7 @@ from clusterlab.functions import columns as C
 from clusterlab.operators import kmeans as K
 from clusterlab.operators.cleaning import distinct_tracks
 from clusterlab.operators.indexing import order_statistics
-from clusterlab.plans.sqltext import VALID_SQL, distinct_tracks_sql, kmeans_1d_sql
+from clusterlab.plans.sqltext import STRICT_HOTNESS_SQL, VALID_SQL, distinct_tracks_sql, kmeans_1d_sql
 from clusterlab.session import work_dir
 from clusterlab.sources import tables
 from clusterlab.sources.text_sinks import write_assignments, write_centroids
@@ -162,8 +162,8 @@ def kmeans_combined_hotness(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.read.parquet(f"{out_dir}/assignments_table")
 
 
-def _kmeans_2d_sql(rounds: int = ROUNDS) -> str:
-    pts = distinct_tracks_sql("artist_hotness AS x, song_hotness AS y", VALID_SQL["song_hotness"])
+def _kmeans_2d_sql(rounds: int = ROUNDS, where: str = VALID_SQL["song_hotness"]) -> list[str]:
+    pts = distinct_tracks_sql("artist_hotness AS x, song_hotness AS y", where)
     parts = [f"pts AS MATERIALIZED ({pts})",
              "c0 AS MATERIALIZED (SELECT cluster_id, x AS cx, y AS cy FROM cluster_seeds "
              "WHERE feature = 'combined_hotness')"]
@@ -184,6 +184,28 @@ KMEANS_COMBINED_HOTNESS_SQL = ("WITH " + ",\n".join(_kmeans_2d_sql()) +
                                f"CAST(cluster_id AS INTEGER) AS cluster_id FROM a{ROUNDS + 1}")
 
 
+def kmeans_combined_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2-D hotness clusters over tracks whose two hotness values both lie in (0, 1].
+
+    The same seeds, rounds and empty-cluster rule as :func:`kmeans_combined_hotness`, on
+    the strict rows instead of the lax ones; one row per surviving cluster with its centre
+    and its size under the final assignment.
+    """
+    _, res = combined_hotness_model(spark, data_dir, strict=True)
+    cents, sizes = res.centroids["combined_hotness"], res.sizes["combined_hotness"]
+    rounds = int(res.rounds["combined_hotness"])
+    rows = [(int(cid), float(x), float(y), int(sizes.get(cid, 0)), rounds) for cid, (x, y) in sorted(cents.items())]
+    return spark.createDataFrame(rows, "cluster_id int, artist_hotness double, song_hotness double, "
+                                       "size bigint, rounds int")
+
+
+KMEANS_COMBINED_STRICT_SQL = ("WITH " + ",\n".join(_kmeans_2d_sql(where=STRICT_HOTNESS_SQL)) +
+                              f"\nSELECT CAST(c.cluster_id AS INTEGER) AS cluster_id, c.cx AS artist_hotness, "
+                              f"c.cy AS song_hotness, CAST(coalesce(z.n, 0) AS BIGINT) AS size, {ROUNDS} AS rounds "
+                              f"FROM c{ROUNDS} c LEFT JOIN (SELECT cluster_id, count(*) AS n FROM a{ROUNDS + 1} "
+                              f"GROUP BY cluster_id) z ON z.cluster_id = c.cluster_id")
+
+
 def kmeans_combined_cost_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within-cluster squared error of the 2-D hotness k-means after each round."""
     points = hotness_points(tables.song_info(spark, data_dir))
