@@ -286,6 +286,46 @@ def artist_graph_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_clusters(spark, edges, vertices, seeds, state=state)
 
 
+def cluster_stability(spark: SparkSession, edges: DataFrame, vertices: DataFrame, seeds: list[str],
+                      max_updates: int = MAX_UPDATES) -> DataFrame:
+    """How the clustering of :func:`graph_clusters` settles, one row per medoid update.
+
+    Round ``r`` assigns every vertex to the centres of that round (the seeds in round 1)
+    and moves each centre to its cluster's medoid, stopping as :func:`graph_clusters`
+    does. Each round's assignment is a reliable checkpoint and is compared with the
+    previous one by a join on the artist; only the per-round counts reach the driver.
+    Returns ``(round, centres, centres_moved, artists_reassigned, unreached)``, where
+    ``artists_reassigned`` counts artists whose assigned centre differs from the previous
+    round's (NULL in round 1).
+    """
+    centres, prev, rows = sorted(seeds), None, []
+    for rnd in range(1, max_updates + 1):
+        cdf = spark.createDataFrame([(c,) for c in centres], "artist_id string")
+        assigned = reliable_checkpoint(G.assign_vertices(vertices, G.nearest_centre_hops(edges, cdf)))
+        moved = sorted(r["new_center_id"] for r in G.cluster_medoids(assigned, edges).collect())
+        unreached = F.count(F.when(F.col("center_id").isNull(), 1)).alias("unreached")
+        if prev is None:
+            stats = assigned.agg(unreached, F.lit(None).cast("bigint").alias("changed")).first()
+        else:
+            old = prev.select("artist_id", F.col("center_id").alias("old"))
+            differs = ~F.col("center_id").eqNullSafe(F.col("old"))
+            stats = assigned.join(old, "artist_id").agg(unreached, F.count(F.when(differs, 1)).alias("changed")).first()
+        rows.append((rnd, len(centres), len(set(moved) - set(centres)), stats["changed"], int(stats["unreached"])))
+        prev = assigned
+        if moved == centres:
+            break
+        centres = moved
+    return spark.createDataFrame(rows, "round int, centres int, centres_moved int, artists_reassigned bigint, "
+                                       "unreached bigint")
+
+
+def artist_cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per medoid update of the artist graph clustering: centres moved and artists reassigned."""
+    edges = _graph(spark, data_dir)
+    vertices = reliable_checkpoint(artist_vertices(spark, data_dir))
+    return cluster_stability(spark, edges, vertices, seed_ids(spark, data_dir))
+
+
 def artist_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each final graph cluster: members, mean familiarity and most common term."""
     clusters = artist_graph_clusters(spark, data_dir).filter(F.col("center_id").isNotNull()) \

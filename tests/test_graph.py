@@ -98,6 +98,25 @@ def test_graph_clusters_match_repeated_updates(spark):
     assert {r["artist_id"]: (r["hops"], r["center_id"]) for r in rows} == {v: best.get(v, (None, None)) for v in verts}
 
 
+def test_cluster_stability_matches_repeated_updates(spark):
+    path, _, edges, seeds, verts = _graph("sf0.01")
+    vset = set(verts)
+    centres, prev, want = sorted(seeds), None, []
+    for rnd in range(1, AR.MAX_UPDATES + 1):
+        best = {v: hc for v, hc in nearest_centres(edges, centres).items() if v in vset}
+        cur = {v: best.get(v, (None, None))[1] for v in verts}
+        moved = sorted(t for t, _, _ in medoids(edges, best).values())
+        changed = None if prev is None else sum(cur[v] != prev[v] for v in verts)
+        unreached = sum(c is None for c in cur.values())
+        want.append((rnd, len(centres), len(set(moved) - set(centres)), changed, unreached))
+        prev = cur
+        if moved == centres:
+            break
+        centres = moved
+    got = [tuple(r) for r in AR.artist_cluster_stability(spark, path).orderBy("round").collect()]
+    assert got == want
+
+
 def test_reach_within_hops_matches_search(spark):
     path, _, edges, seeds, _ = _graph("sf0.01")
     into = defaultdict(set)
