@@ -229,6 +229,12 @@ def _state_dir(spark: SparkSession, data_dir: str, name: str, params: str) -> st
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{key}"
 
 
+def _content_hash(df: DataFrame) -> str:
+    """Row count and an order-independent sum of row hashes: one aggregate, no sort."""
+    r = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
+    return f"{r['n']}:{r['h']}"
+
+
 def _saved_rounds(spark: SparkSession, state: str):
     """Last completed round and its centres, from the job's state folder (or None)."""
     try:
@@ -275,14 +281,16 @@ def graph_clusters(spark: SparkSession, edges: DataFrame, vertices: DataFrame, s
 def artist_graph_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artists clustered around the 30 most popular ones over the shared-term graph.
 
-    The graph and the vertex list are checkpointed once and reused by every round; progress is kept in a
-    state folder under the checkpoint folder, keyed by the input folder, so a rerun
-    resumes from the last completed round.
+    The graph and the vertex list are checkpointed once and reused by every round;
+    progress is kept in a state folder under the checkpoint folder, keyed by the input
+    folder, the seeds and a hash of the graph's content, so a rerun over the same data
+    resumes from the last completed round and a rerun over changed data starts afresh.
     """
     edges = _graph(spark, data_dir)
     seeds = seed_ids(spark, data_dir)
     vertices = reliable_checkpoint(artist_vertices(spark, data_dir))
-    state = _state_dir(spark, data_dir, "artist_graph_clusters", f"{SEEDS}|{MAX_UPDATES}")
+    fingerprint = f"{SEEDS}|{MAX_UPDATES}|{','.join(seeds)}|{_content_hash(edges)}|{_content_hash(vertices)}"
+    state = _state_dir(spark, data_dir, "artist_graph_clusters", fingerprint)
     return graph_clusters(spark, edges, vertices, seeds, state=state)
 
 
