@@ -10,7 +10,7 @@ by a large share of all artists does not pile its rows onto one task.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from clusterlab.functions.columns import shared_count, union_count
@@ -87,24 +87,29 @@ def nearest_centre_hops(edges: DataFrame, centres: DataFrame, max_hops: int | No
     reached at hop ``h - 1``, follows edges into them from their ``src`` ends, keeps the
     lowest centre id per artist (every artist of a hop is at the same distance, so the
     lowest id among predecessors is the lowest id at that distance), and drops artists
-    already reached. The minimum is combined map-side before the shuffle on the artist,
-    and the anti-join reuses that partitioning; the hop's row count is observed while the
-    checkpoint is written, so stopping costs no extra job. Each hop's new artists are a reliable checkpoint, so every plan stays
-    short and a lost executor costs at most the current hop; every few hops the layers
-    reached so far are merged into one checkpoint, which keeps the anti-join input a
-    single scan. Returns ``(artist_id, center_id, hops)``; a centre gets itself
-    at 0 hops.
+    already reached. Centres travel as dense integer codes in id order, so the minimum is
+    a hash aggregate combined map-side before the shuffle on the artist, and the anti-join
+    reuses that partitioning; the hop's row count is observed while the checkpoint is
+    written, so stopping costs no extra job. ``centres`` is a short list (its codes are
+    numbered in one task and broadcast back at the end). Each hop's new artists are a
+    reliable checkpoint, so every plan stays short and a lost executor costs at most the
+    current hop; every few hops the layers reached so far are merged into one checkpoint,
+    which keeps the anti-join input a single scan. Returns ``(artist_id, center_id,
+    hops)``; a centre gets itself at 0 hops.
     """
     e, _ = persist_sized(edges.select("src", "dst"))
     try:
-        start = centres.select("artist_id", F.col("artist_id").alias("center_id"), F.lit(0).alias("hops")).distinct()
+        codes = reliable_checkpoint(
+            centres.select("artist_id").distinct()
+            .withColumn("code", F.dense_rank().over(Window.orderBy("artist_id")).cast("int")))
+        start = codes.select("artist_id", "code", F.lit(0).alias("hops"))
         done = reliable_checkpoint(start)
         frontier, layers, hop = done, [], 0
         while max_hops is None or hop < max_hops:
             hop += 1
             reached = _union([done] + layers)
-            step = (e.join(frontier.select(F.col("artist_id").alias("dst"), "center_id"), "dst")
-                    .groupBy(F.col("src").alias("artist_id")).agg(F.min("center_id").alias("center_id"))
+            step = (e.join(frontier.select(F.col("artist_id").alias("dst"), "code"), "dst")
+                    .groupBy(F.col("src").alias("artist_id")).agg(F.min("code").alias("code"))
                     .join(reached.select("artist_id"), "artist_id", "left_anti")
                     .withColumn("hops", F.lit(hop)))
             seen = Observation(f"hop{hop}")
@@ -115,7 +120,8 @@ def nearest_centre_hops(edges: DataFrame, centres: DataFrame, max_hops: int | No
             if len(layers) >= CHECKPOINT_EVERY:
                 done = reliable_checkpoint(_union([done] + layers))
                 layers = []
-        return _union([done] + layers)
+        names = codes.select(F.col("artist_id").alias("center_id"), "code")
+        return _union([done] + layers).join(F.broadcast(names), "code").select("artist_id", "center_id", "hops")
     finally:
         e.unpersist()
 
