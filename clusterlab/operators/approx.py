@@ -31,7 +31,7 @@ def distinct_counts(pairs: DataFrame, group_col: str, item_col: str, rsd: float
     ``EXACT_BELOW`` are recounted exactly: only their rows take part in the exact count,
     through a join (not a broadcast) with the list of small groups.
     """
-    est = pairs.groupBy(group_col).agg(F.approx_count_distinct(item_col, rsd).alias("est")).persist()
+    est = pairs.groupBy(group_col).agg(F.approx_count_distinct(item_col, rsd).alias("est"))
     small = est.filter(F.col("est") < EXACT_BELOW).select(group_col)
     exact = (pairs.join(small, group_col, "left_semi").select(group_col, item_col).distinct()
              .groupBy(group_col).agg(F.count(F.lit(1)).alias("exact")))
