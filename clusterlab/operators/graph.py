@@ -10,7 +10,7 @@ by a large share of all artists does not pile its rows onto one task.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clusterlab.functions.columns import shared_count, union_count
@@ -89,8 +89,8 @@ def nearest_centre_hops(edges: DataFrame, centres: DataFrame, max_hops: int | No
     lowest id among predecessors is the lowest id at that distance), and drops artists
     already reached. Centres travel as dense integer codes in id order, so the minimum is
     a hash aggregate combined map-side before the shuffle on the artist, and the anti-join
-    reuses that partitioning; the hop's row count is observed while the checkpoint is
-    written, so stopping costs no extra job. ``centres`` is a short list (its codes are
+    reuses that partitioning; the search stops when a hop's checkpoint is empty (a scan of
+    the files just written). ``centres`` is a short list (its codes are
     numbered in one task and broadcast back at the end). Each hop's new artists are a
     reliable checkpoint, so every plan stays short and a lost executor costs at most the
     current hop; every few hops the layers reached so far are merged into one checkpoint,
@@ -112,9 +112,8 @@ def nearest_centre_hops(edges: DataFrame, centres: DataFrame, max_hops: int | No
                     .groupBy(F.col("src").alias("artist_id")).agg(F.min("code").alias("code"))
                     .join(reached.select("artist_id"), "artist_id", "left_anti")
                     .withColumn("hops", F.lit(hop)))
-            seen = Observation(f"hop{hop}")
-            frontier = reliable_checkpoint(step.observe(seen, F.count(F.lit(1)).alias("rows")))
-            if seen.get["rows"] == 0:
+            frontier = reliable_checkpoint(step)
+            if frontier.isEmpty():
                 break
             layers.append(frontier)
             if len(layers) >= CHECKPOINT_EVERY:
@@ -172,9 +171,8 @@ def reach_within(edges: DataFrame, centres: list[str], max_hops: int) -> DataFra
             step = (e.join(frontier.select(F.col("artist_id").alias("dst"), "center_id"), "dst")
                     .select(F.col("src").alias("artist_id"), "center_id").distinct()
                     .join(reached, ["artist_id", "center_id"], "left_anti"))
-            seen = Observation()
-            frontier = reliable_checkpoint(step.observe(seen, F.count(F.lit(1)).alias("rows")))
-            if seen.get["rows"] == 0:
+            frontier = reliable_checkpoint(step)
+            if frontier.isEmpty():
                 break
             layers.append(frontier)
         found = layers[0]
@@ -195,8 +193,8 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
     Min-label propagation with pointer jumping: each round every vertex takes the lowest
     label among itself and its neighbours, then the label of its label. Labels only fall
     and always name a vertex of the same component, so the loop ends when no label
-    changes; each round's labels are checkpointed, and the number of changed labels is
-    observed while they are written. Returns ``(artist_id, component_id)``
+    changes; each round's labels are checkpointed together with the previous label, so
+    the test for change is a scan of that checkpoint rather than another join. Returns ``(artist_id, component_id)``
     where the component id is the smallest id in the component.
     """
     both = (links.select(F.col("a").alias("u"), F.col("b").alias("v"))
@@ -214,10 +212,9 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
             jumped = (stepped.join(stepped.select(F.col("u").alias("label"), F.col("label").alias("ll")),
                                    "label", "left")
                       .select("u", "old", F.least(F.col("label"), F.coalesce("ll", F.col("label"))).alias("label")))
-            moved = Observation()
-            counted = jumped.observe(moved, F.count(F.when(F.col("label") != F.col("old"), 1)).alias("changed"))
-            labels = reliable_checkpoint(counted).select("u", "label")
-            if moved.get["changed"] == 0:
+            written = reliable_checkpoint(jumped)
+            labels = written.select("u", "label")
+            if written.filter(F.col("label") != F.col("old")).isEmpty():
                 break
         return labels.select(F.col("u").alias("artist_id"), F.col("label").alias("component_id"))
     finally:
