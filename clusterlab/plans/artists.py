@@ -117,11 +117,11 @@ def graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def commonality_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The artist graph, persisted as a Parquet edge table for reuse by graph jobs.
 
-    The table goes to ``out_dir`` (by default a new folder under the checkpoint folder);
-    the job returns the table as written.
+    The table goes to ``out_dir`` (by default a new folder under the checkpoint folder;
+    an existing folder is refused, never replaced); the job returns the table as written.
     """
     out_dir = out_dir or work_dir(spark, "commonality_graph")
-    graph_edges(spark, data_dir).write.mode("overwrite").parquet(out_dir)
+    graph_edges(spark, data_dir).write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 

@@ -49,13 +49,14 @@ def ingest_song_file(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Parse landing files into typed rows, set malformed lines aside, write both as tables.
 
     ``out_dir/catalogue`` receives one row per track and ``out_dir/quarantine`` the
-    malformed lines with a reason. Both are overwritten as a whole, so re-running on the
-    same files leaves them unchanged. Returns the catalogue table as written.
+    malformed lines with a reason. ``out_dir`` defaults to a new folder under the
+    checkpoint folder; tables that already exist there are refused, never replaced.
+    Returns the catalogue table as written.
     """
     out_dir = out_dir or work_dir(spark, "ingest")
     rows, bad = parse_song_files(spark, data_dir)
-    rows.write.mode("overwrite").parquet(f"{out_dir}/catalogue")
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    rows.write.parquet(f"{out_dir}/catalogue")
+    bad.write.parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/catalogue")
 
 

@@ -1,7 +1,8 @@
 """Text and file sinks for clustering results.
 
 Typed results are written as Parquet first and the text folders are derived from that
-table, so the text lines and the returned rows come from one computation.
+table, so the text lines and the returned rows come from one computation. Every writer
+refuses a folder that already exists rather than replacing it.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ def _num(c: str):
 
 def write_assignments(assigned: DataFrame, text_dir: str, table_dir: str) -> None:
     """Write ``track_id,(x,y),cluster_id`` lines, one per track, plus the typed table."""
-    assigned.write.mode("overwrite").parquet(table_dir)
+    assigned.write.parquet(table_dir)
     typed = assigned.sparkSession.read.parquet(table_dir)
     line = F.concat(F.col("track_id"), F.lit(",("), _num("artist_hotness"), F.lit(","),
                     _num("song_hotness"), F.lit("),"), F.col("cluster_id").cast("string"))
-    typed.select(line.alias("value")).write.mode("overwrite").text(text_dir)
+    typed.select(line.alias("value")).write.text(text_dir)
 
 
 def write_centroids(spark: SparkSession, centroids: dict, text_dir: str) -> None:
@@ -28,7 +29,7 @@ def write_centroids(spark: SparkSession, centroids: dict, text_dir: str) -> None
     rows = [(int(cid), float(x), float(y)) for cid, (x, y) in sorted(centroids.items())]
     df = spark.createDataFrame(rows, "cluster_id int, x double, y double")
     line = F.concat(F.lit("("), _num("x"), F.lit(","), _num("y"), F.lit("),"), F.col("cluster_id").cast("string"))
-    df.coalesce(1).select(line.alias("value")).write.mode("overwrite").text(text_dir)
+    df.coalesce(1).select(line.alias("value")).write.text(text_dir)
 
 
 def read_assignments(spark: SparkSession, text_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def write_index_value_folders(df: DataFrame, out_dir: str, group_col: str, idx_c
     (df.select(group_col, F.concat(F.col(idx_col).cast("string"), F.lit(","),
                                    F.col(value_col).cast("string")).alias("value"))
      .repartition(group_col)
-     .write.mode("overwrite").partitionBy(group_col).text(out_dir))
+     .write.partitionBy(group_col).text(out_dir))
 
 
 def read_index_value_folders(spark: SparkSession, out_dir: str, group_col: str, idx_col: str,

@@ -83,7 +83,6 @@ def upsert_by_key(batch: DataFrame, table_dir: str, key: str, order_cols: list[s
     replaces. Re-applying a batch gives the same table.
     """
     spark = batch.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     incoming = batch.withColumn("bucket", bucket_of(key, buckets))
     touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
     if not touched:
@@ -97,7 +96,8 @@ def upsert_by_key(batch: DataFrame, table_dir: str, key: str, order_cols: list[s
     order = F.struct(*[F.col(c) for c in order_cols], *[F.col(c) for c in cols if c not in order_cols and c != key])
     merged = (both.groupBy("bucket", key).agg(F.max(order).alias("_w"))
               .select("bucket", key, *[F.col(f"_w.{c}").alias(c) for c in cols if c != key]))
-    reliable_checkpoint(merged).write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
+    reliable_checkpoint(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("bucket").parquet(table_dir)
 
 
 def keep_latest(feed: DataFrame, table_dir: str, checkpoint: str, buckets: int = 16):
