@@ -97,7 +97,7 @@ def nearest_centre_hops(edges: DataFrame, centres: DataFrame, max_hops: int | No
     which keeps the anti-join input a single scan. Returns ``(artist_id, center_id,
     hops)``; a centre gets itself at 0 hops.
     """
-    e, _ = persist_sized(edges.select("src", "dst"))
+    e, _, cached = persist_sized(edges.select("src", "dst"))
     try:
         codes = reliable_checkpoint(
             centres.select("artist_id").distinct()
@@ -122,7 +122,7 @@ def nearest_centre_hops(edges: DataFrame, centres: DataFrame, max_hops: int | No
         names = codes.select(F.col("artist_id").alias("center_id"), "code")
         return _union([done] + layers).join(F.broadcast(names), "code").select("artist_id", "center_id", "hops")
     finally:
-        e.unpersist()
+        cached.unpersist()
 
 
 def assign_vertices(vertices: DataFrame, hops: DataFrame) -> DataFrame:

@@ -149,7 +149,7 @@ def lloyd(hist: DataFrame, group_col: str, value_cols: list[str], start: dict,
     dims = len(value_cols)
     if ties_to_highest is None:
         ties_to_highest = dims == 1
-    hist, _ = persist_sized(hist.select(F.col(group_col).alias("grp"), *value_cols, "weight"))
+    hist, _, cached = persist_sized(hist.select(F.col(group_col).alias("grp"), *value_cols, "weight"))
     try:
         cents = {g: dict(c) for g, c in start.items()}
         rounds = {g: 0 for g in cents}
@@ -174,7 +174,7 @@ def lloyd(hist: DataFrame, group_col: str, value_cols: list[str], start: dict,
         result.sizes = final_sizes(hist, value_cols, cents, dims, ties_to_highest)
         return result
     finally:
-        hist.unpersist()
+        cached.unpersist()
 
 
 def _labelled(hist: DataFrame, value_cols: list[str], cents: dict, dims: int, ties_to_highest: bool) -> DataFrame:

@@ -76,22 +76,20 @@ ROWS_PER_PARTITION = 2_000_000
 
 
 def persist_sized(df, rows_per_partition: int = ROWS_PER_PARTITION):
-    """Persist ``df`` for repeated use, with a partition count that fits its row count.
-
-    Loops scan their input once per round; small inputs are narrowed (without a shuffle)
-    so a round does not pay for many near-empty tasks, while large inputs keep one
-    partition per ``rows_per_partition`` rows or more. Returns ``(frame, rows)``; the
-    caller unpersists the frame.
+    """Persist ``df`` for repeated use, read with a partition count that fits its row count.
+
+    Loops scan their input once per round. The frame is cached and counted once; when it
+    holds fewer rows than its partitions warrant, the returned view coalesces the cached
+    partitions (a narrow read, no shuffle and no second cache), so a round does not pay
+    for many near-empty tasks, while large inputs keep one partition per
+    ``rows_per_partition`` rows or more. Returns ``(view, rows, cached)``; the caller
+    unpersists ``cached``.
     """
     from pyspark import StorageLevel
 
-    first = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = first.count()
-    have = first.rdd.getNumPartitions()
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cached.count()
+    have = cached.rdd.getNumPartitions()
     want = max(1, min(have, -(-rows // rows_per_partition)))
-    if want >= have:
-        return first, rows
-    narrowed = first.coalesce(want).persist(StorageLevel.MEMORY_AND_DISK)
-    narrowed.count()
-    first.unpersist()
-    return narrowed, rows
+    view = cached if want >= have else cached.coalesce(want)
+    return view, rows, cached
