@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from pyspark.sql import functions as F
 
 from clusterlab.operators import kmeans as K
@@ -73,3 +76,23 @@ def test_until_stable_stops_early_or_caps(spark, sf_dir):
     assert len(rows) == 3 and 1 <= rows[0]["rounds"] <= 11
     full = {r["cluster_id"]: r["size"] for r in KJ.kmeans_tempo(spark, sf_dir).collect()}
     assert sum(r["size"] for r in rows) == sum(full.values())
+
+
+def _plan_text(df) -> str:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
+def test_histogram_scan_is_pruned_and_partially_aggregated(spark, sf_dir):
+    from clusterlab.sources import tables
+
+    pts = KJ.feature_points(tables.song_info(spark, sf_dir), ("loudness",))
+    plan = _plan_text(K.weighted_points(pts, "feature", ["value"]))
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
+    assert schemas and all("tempo" not in s and "duration" not in s for s in schemas)
+    assert "loudness" in schemas[0]
+    # the count is combined before the shuffle and no Python runs in the plan
+    assert "partial_count" in plan
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
