@@ -13,6 +13,7 @@ import uuid
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,27 @@ from clusterlab.session import reliable_checkpoint
 
 SEQUENCE = 2048
 END_OF_DOCUMENT = 1
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 800_000
 # White space as the tokenizer sees it; str.split() would also cut at four control characters.
 _GAPS = re.compile("[\t-\r \x85\xa0  -     　]+")
 _SPLIT_CONTROLS = re.compile("[\x1c-\x1f]")
 
 
+def _parts(word: str) -> tuple[str, ...]:
+    """A word as parts with the same ids that more words share: lower case, closing mark apart.
+
+    The tokenizer ignores case and never joins a letter to a mark after it. Its own control
+    strings do depend on case.
+    """
+    if word.isascii() and "<|" not in word:
+        word = word.lower()
+    before = word[-2:-1]
+    # Some letters outside the Latin blocks, and a dotted capital I, are normalised to a letter
+    # and a mark, which would join the closing mark.
+    apart = word[-1] in ",." and before.isalpha() and before < "\u0250" and before != "\u0130"
+    return (word[:-1], word[-1]) if apart else (word,)
+
+
 class WordTokens:
     """Token ids of words as little-endian 32-bit numbers, remembered between texts.
 
@@ -40,19 +56,37 @@ class WordTokens:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.cache: dict[str, bytes] = {}
 
+    def _split(self, words: list[str], plain: bool) -> list[bytes]:
+        """The ids of each word; plain words are letters only, and end at their closing token."""
+        if plain:
+            found = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
+            ids = np.array(found, "<u4")
+            ends = np.append(0, np.flatnonzero(self.closes[ids]) + 1)
+            if len(ends) != len(words) + 1:  # a letter that turned into several signs
+                return self._split(words, plain=False)
+        else:
+            found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
+            ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1))
+        cuts, joined = (4 * ends).tolist(), ids.tobytes()
+        return [joined[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [[w for w in _GAPS.split(t) if w] if _SPLIT_CONTROLS.search(t) else t.split() for t in texts]
         if len(self.cache) > _CACHED_WORDS:
             self.cache.clear()
-        missing = list(set().union(*words).difference(self.cache))
-        for at in range(0, len(missing), 4096):
-            part = missing[at:at + 4096]
-            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4")
-            ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part) + 1)).tolist()
-            self.cache.update((w, ids[a:b].tobytes()) for w, a, b in zip(part, ends, ends[1:], strict=False))
+        parts = {w: _parts(w) for w in set(chain.from_iterable(words)).difference(self.cache)}
+        unknown = set(chain.from_iterable(parts.values())).difference(self.cache)
+        for plain in (True, False):
+            chosen = [w for w in unknown if w.isalpha() == plain]
+            for at in range(0, len(chosen), 2048):
+                part = chosen[at:at + 2048]
+                self.cache.update(zip(part, self._split(part, plain), strict=True))
+        self.cache.update((w, b"".join(map(self.cache.__getitem__, p))) for w, p in parts.items() if p != (w,))
         return [b"".join(map(self.cache.__getitem__, found)) for found in words]
 
 
