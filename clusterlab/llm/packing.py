@@ -19,19 +19,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from clusterlab.llm import common
 from clusterlab.session import reliable_checkpoint
 
 SEQUENCE = 2048
 END_OF_DOCUMENT = 1
-_CACHED_WORDS = 800_000
+_CACHED_WORDS = 1_400_000
 # White space as the tokenizer sees it; str.split() would also cut at four control characters.
 _GAPS = re.compile("[\t-\r \x85\xa0  -     　]+")
 _SPLIT_CONTROLS = re.compile("[\x1c-\x1f]")
 
 
+def _stable(letter: str) -> bool:
+    """Whether a letter stays one letter when normalised: all Latin ones but the dotted capital I."""
+    return letter < "\u0250"
+
+
 def _parts(word: str) -> tuple[str, ...]:
     """A word as parts with the same ids that more words share: lower case, closing mark apart.
 
@@ -41,9 +46,7 @@ def _parts(word: str) -> tuple[str, ...]:
     if word.isascii() and "<|" not in word:
         word = word.lower()
     before = word[-2:-1]
-    # Some letters outside the Latin blocks, and a dotted capital I, are normalised to a letter
-    # and a mark, which would join the closing mark.
-    apart = word[-1] in ",." and before.isalpha() and before < "\u0250" and before != "\u0130"
+    apart = word[-1] in ",." and before.isalpha() and _stable(before) and before != "\u0130"
     return (word[:-1], word[-1]) if apart else (word,)
 
 
@@ -56,18 +59,21 @@ class WordTokens:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        # For plain words, which need no regular expressions to be cut apart.
+        self.quick = Tokenizer.from_str(tokenizer_json)
+        self.quick.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self.quick.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.cache: dict[str, bytes] = {}
 
     def _split(self, words: list[str], plain: bool) -> list[bytes]:
-        """The ids of each word; plain words are letters only, and end at their closing token."""
+        """The ids of each word; plain words end at their only closing token."""
         if plain:
-            found = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
+            found = self.quick.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
             ids = np.array(found, "<u4")
             ends = np.append(0, np.flatnonzero(self.closes[ids]) + 1)
-            if len(ends) != len(words) + 1:  # a letter that turned into several signs
-                return self._split(words, plain=False)
         else:
             found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, "<u4")
@@ -82,7 +88,7 @@ class WordTokens:
         parts = {w: _parts(w) for w in set(chain.from_iterable(words)).difference(self.cache)}
         unknown = set(chain.from_iterable(parts.values())).difference(self.cache)
         for plain in (True, False):
-            chosen = [w for w in unknown if w.isalpha() == plain]
+            chosen = [w for w in unknown if (w.isalpha() and _stable(max(w)) and "\u0130" not in w) == plain]
             for at in range(0, len(chosen), 2048):
                 part = chosen[at:at + 2048]
                 self.cache.update(zip(part, self._split(part, plain), strict=True))
