@@ -141,9 +141,9 @@ def compare_versions(df: DataFrame, text: str, versions: list[str]) -> DataFrame
     ``near_<version>``, from 0 to 1. Null texts count as empty; equal texts have equal
     fingerprints and likeness 1. Columns already named like the new ones are replaced.
     """
-    added = ["fingerprint", *(f"{v}_fingerprint" for v in versions), *(f"near_{v}" for v in versions)]
+    added = {c: "string" for c in ("fingerprint", *(f"{v}_fingerprint" for v in versions))} | {f"near_{v}": "double" for v in versions}
     base = df.drop(*added)
-    schema = common.schema_with(base, ", ".join(f"{c} {'double' if c.startswith('near_') else 'string'}" for c in added))
+    schema = common.schema_with(base, ", ".join(f"{c} {kind}" for c, kind in added.items()))
     places = [base.columns.index(c) for c in (text, *versions)]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -226,7 +226,7 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def near_duplicates(df: DataFrame, text: str, row_id: str, words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
-    """Each row's id, its ``simhash``, and the smallest id of its group as ``component_id``.
+    """Each row's id, ``simhash`` and group: its smallest id ``component_id`` and fingerprint ``root``.
 
     Texts without words share fingerprint zero and are linked like any other. Repeated rows
     stay repeated; null ids never name a group unless it has no other.
@@ -236,8 +236,8 @@ def near_duplicates(df: DataFrame, text: str, row_id: str, words: int = SHINGLE_
     found = components(links(nodes, most_bits)).withColumnRenamed("node", "simhash")
     rooted = nodes.join(found, "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
     smallest = rooted.groupBy("root").agg(F.min("_first").alias("component_id"))
-    named = rooted.join(smallest, "root").select("simhash", "component_id")
-    return coded.join(named, "simhash").select(row_id, "simhash", "component_id")
+    named = rooted.join(smallest, "root").select("simhash", "component_id", "root")
+    return coded.join(named, "simhash").select(row_id, "simhash", "component_id", "root")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

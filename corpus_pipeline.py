@@ -13,8 +13,6 @@ from pyspark.sql.window import Window
 from clusterlab.llm import language_id, packing, repeats, simhash
 from clusterlab.session import reliable_checkpoint, work_dir
 
-COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in one of the languages of the labelled ones; null and letterless texts go."""
@@ -25,13 +23,14 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Rows that repeat that id within a group are reduced to one.
+    A null id comes after all others. Of rows that repeat the kept id and text, one stays.
     """
     groups = simhash.near_duplicates(docs, "text", "doc_id")
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "simhash").distinct()
-    first = kept.groupBy("doc_id").agg(F.collect_set("simhash").alias("_codes"))
-    rows = simhash.with_fingerprints(docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi"), "text")
-    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("simhash", "text"))
+    first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "simhash")).alias("first"))
+    kept = first.select(F.col("first.doc_id").alias("kept_id"), F.col("first.simhash").alias("kept_code"))
+    coded = simhash.with_fingerprints(docs, "text")
+    rows = coded.join(kept, coded["doc_id"].eqNullSafe(kept["kept_id"]) & (coded["simhash"] == kept["kept_code"]), "left_semi")
+    number = F.row_number().over(Window.partitionBy("doc_id", "simhash").orderBy("text"))
     return rows.withColumn("_copy", number).where(F.col("_copy") == 1).select(*docs.columns)
 
 
