@@ -67,7 +67,7 @@ class LanguageModel:
                 known = bool(self.languages) and has_letter(text)
                 names.append(self.languages[i] if known else UNKNOWN)
                 scores.append(min(1.0, max(0.0, float(score))) if known else 0.0)
-                rejected.append(not known or score < self.reach[i])
+                rejected.append(not known or bool(score < self.reach[i]))
         return names, scores, rejected
 
 

@@ -28,7 +28,7 @@ LENGTH = 50
 GRAM = 24
 GROUP_BYTES = 8 << 20
 _GROUP_BITS = np.uint64(24)
-_SORTED_AT_ONCE = 1 << 20
+_SORTED_AT_ONCE = 1 << 18
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:

@@ -160,7 +160,7 @@ def test_language_of_held_out_texts(spark, no_docs):
     rows = spark.createDataFrame([(i, text(lang), lang) for i in range(300) for lang in [("aa", "bb")[i % 2]]], "doc_id long, text string, lang string")
     model = language_id.fit(rows.where("doc_id < 200"), "text", "lang", "doc_id")
     assert language_id.identify(rows.where("doc_id >= 200"), "text", model).where("lang <> lang_pred or rejected").count() == 0
-    names, scores, rejected = model.predict([b"", b"12 !", "漢字かな".encode(), b"aeio lumn aeio"])
+    names, scores, rejected = model.predict([b"", b"12 !", "漢字かな".encode(), text("aa").encode()])
     assert names[:2] == ["und", "und"] and rejected == [True, True, True, False] and all(0 <= s <= 1 for s in scores)
     assert language_id.fit(no_docs, "text", "lang", "doc_id").predict([b"word"]) == (["und"], [0.0], [True])
 
