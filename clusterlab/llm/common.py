@@ -42,6 +42,11 @@ def kept_in_worker(kind: str, key: str, make: Callable[[], Any]) -> Any:
     return _HELD[kind][1]
 
 
+def free_kept() -> None:
+    """Drop what an earlier operator left in this worker, before work that needs the memory."""
+    _HELD.clear()
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     """The texts of an Arrow column as UTF-8; null counts as empty."""
     return [b"" if x is None else x for x in column.cast(pa.large_binary()).to_pylist()]

@@ -92,6 +92,7 @@ def fit(labelled: DataFrame, text: str, language: str, row_id: str, centroids: i
         subset=["text", "language"])
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common.free_kept()
         total = np.zeros(BINS, np.int64)
         for batch in batches:
             texts = common.utf8(batch.column(0))
@@ -146,6 +147,7 @@ def identify(df: DataFrame, text: str, model: LanguageModel) -> DataFrame:
     at = base.columns.index(text)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common.free_kept()
         for batch in batches:
             names, scores, rejected = shared.value.predict(common.utf8(batch.column(at)))
             yield pa.RecordBatch.from_arrays(

@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
@@ -111,10 +112,11 @@ def token_pieces(df: DataFrame, text: str, row_id: str, tokenizer_json: str, len
         words = common.kept_in_worker("word_tokens", key, lambda: WordTokens(shared.value))
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for a, b in common.runs_by_size([len(t) for t in texts], 4 << 20):
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_pylist()
+            for a, b in common.runs_by_size(sizes, 2 << 20):
                 rows = []
-                for i, ids in enumerate(words.encode(texts[a:b]), a):
+                texts = [t or "" for t in batch.column(1).slice(a, b - a).to_pylist()]
+                for i, ids in enumerate(words.encode(texts), a):
                     ids += end
                     for at in range(0, len(ids), 4 * length):
                         piece = ids[at:at + 4 * length]

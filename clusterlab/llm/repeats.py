@@ -189,6 +189,7 @@ def find_repeats(df: DataFrame, text: str, row_id: str) -> DataFrame:
     at = names.index(text)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common.free_kept()
         for batch in batches:
             texts = common.utf8(batch.column(1))
             owners = batch.column(0).to_numpy()

@@ -64,6 +64,7 @@ def with_fingerprints(df: DataFrame, text: str, words: int = SHINGLE_WORDS) -> D
     at = base.columns.index(text)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common.free_kept()
         for batch in batches:
             texts = common.utf8(batch.column(at))
             codes: list[int] = []
