@@ -88,15 +88,21 @@ def strict_hotness() -> Column:
     return unit_interval("artist_hotness") & unit_interval("song_hotness")
 
 
+def trimmed(text: str | Column) -> Column:
+    """Text without white space at both ends, tabs and line ends included."""
+    return F.btrim(col_of(text), F.lit(" \t\n\r\x0b\x0c"))
+
+
 def finite_double(text: str | Column) -> Column:
     """Parse trimmed text as a finite decimal number, else NULL."""
-    t = F.trim(col_of(text))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    t = trimmed(text)
+    value = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def blank_to_null(text: str | Column) -> Column:
     """Trimmed text, NULL when empty."""
-    t = F.trim(col_of(text))
+    t = trimmed(text)
     return F.when(F.length(t) > 0, t)
 
 

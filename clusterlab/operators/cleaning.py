@@ -64,13 +64,13 @@ def known_familiarity(songs: DataFrame) -> DataFrame:
 
 def clean_artist_terms(terms: DataFrame) -> DataFrame:
     """Trimmed (artist_id, term) pairs without missing terms; repeats kept."""
-    t = terms.select(F.trim("artist_id").alias("artist_id"), F.trim("term").alias("term"))
+    t = terms.select(C.trimmed("artist_id").alias("artist_id"), C.trimmed("term").alias("term"))
     return t.filter(F.col("term").isNotNull() & (F.length("term") > 0))
 
 
 def clean_similar_artists(similar: DataFrame) -> DataFrame:
     """Trimmed directed (artist_id, similar_id) pairs without a missing target; repeats kept."""
-    s = similar.select(F.trim("artist_id").alias("artist_id"), F.trim("similar_id").alias("similar_id"))
+    s = similar.select(C.trimmed("artist_id").alias("artist_id"), C.trimmed("similar_id").alias("similar_id"))
     return s.filter(F.col("similar_id").isNotNull() & (F.length("similar_id") > 0))
 
 
@@ -81,5 +81,5 @@ def drop_self_pairs(pairs: DataFrame) -> DataFrame:
 
 def normalised_terms(terms: DataFrame) -> DataFrame:
     """(artist_id, term) with the term trimmed and lower-cased; missing terms dropped."""
-    t = terms.select(F.trim("artist_id").alias("artist_id"), F.lower(F.trim("term")).alias("term"))
+    t = terms.select(C.trimmed("artist_id").alias("artist_id"), F.lower(C.trimmed("term")).alias("term"))
     return t.filter(F.col("term").isNotNull() & (F.length("term") > 0))

@@ -199,13 +199,16 @@ def final_sizes(hist: DataFrame, value_cols: list[str], cents: dict, dims: int,
 
 
 def squared_error(hist: DataFrame, group_col: str, value_cols: list[str], cents: dict,
-                  ties_to_highest: bool | None = None) -> dict:
-    """Sum of squared distances of points to their nearest centroid, per group."""
+                  ties_to_highest: bool | None = None, assigned_by: dict | None = None) -> dict:
+    """Sum of squared distances of points to their centroid, per group.
+
+    Points belong to the nearest centroid of ``assigned_by`` (default: ``cents`` themselves).
+    """
     dims = len(value_cols)
     if ties_to_highest is None:
         ties_to_highest = dims == 1
     h = hist.select(F.col(group_col).alias("grp"), *value_cols, "weight")
-    lab = _labelled(h, value_cols, cents, dims, ties_to_highest)
+    lab = _labelled(h, value_cols, assigned_by or cents, dims, ties_to_highest)
     cent_rows = []
     for g, cs in cents.items():
         for cid, c in cs.items():

@@ -11,14 +11,14 @@ from clusterlab.operators.cleaning import distinct_tracks
 from clusterlab.plans.kmeans_jobs import seeds_2d
 from clusterlab.session import reliable_checkpoint, work_dir
 from clusterlab.sources import tables
-from clusterlab.sources.tables import HOTNESS_UPDATES
 from clusterlab.streaming import hotness_feed as S
 
-FEED_FILE = "hotness_updates.parquet"
+# A pattern, so that the table is found as a file and as a folder of files.
+FEED_FILES = "hotness_updates.parque[t]"
 
 
 def _feed(spark, data_dir):
-    return S.read_feed(spark, data_dir, FEED_FILE)
+    return S.read_feed(spark, f"{data_dir.rstrip('/')}/{FEED_FILES}")
 
 
 def stream_hotness_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -29,7 +29,7 @@ def stream_hotness_ingest(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     out_dir = out_dir or work_dir(spark, "hotness_landed")
     S.run_to_end(S.land(_feed(spark, data_dir), f"{out_dir}/landed", f"{out_dir}/_checkpoints/landed"))
-    return spark.read.schema(HOTNESS_UPDATES).parquet(f"{out_dir}/landed")
+    return S.landed_rows(spark, f"{out_dir}/landed")
 
 
 STREAM_HOTNESS_INGEST_SQL = "SELECT DISTINCT * FROM hotness_updates"
@@ -88,7 +88,7 @@ def stream_assign_combined_hotness(spark: SparkSession, data_dir: str, out_dir:
     cents = seeds_2d(spark, data_dir)
     S.run_to_end(S.assign_stream(_feed(spark, data_dir), cents, f"{out_dir}/assigned",
                                  f"{out_dir}/_checkpoints/assigned"))
-    return spark.read.parquet(f"{out_dir}/assigned")
+    return spark.read.parquet(f"{out_dir}/assigned").drop("batch_id")
 
 
 STREAM_ASSIGN_COMBINED_HOTNESS_SQL = """

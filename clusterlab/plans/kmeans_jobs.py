@@ -207,17 +207,21 @@ KMEANS_COMBINED_STRICT_SQL = ("WITH " + ",\n".join(_kmeans_2d_sql(where=STRICT_H
 
 
 def kmeans_combined_cost_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Within-cluster squared error of the 2-D hotness k-means after each round."""
+    """Within-cluster squared error of the 2-D hotness k-means after each round.
+
+    A round's cost takes its own assignment and the centroids that it led to.
+    """
     points = hotness_points(tables.song_info(spark, data_dir))
     hist = _hotness_hist(points).persist()
     try:
-        res = K.lloyd(hist, "grp", ["artist_hotness", "song_hotness"],
-                      {"combined_hotness": seeds_2d(spark, data_dir)}, max_rounds=ROUNDS,
+        before = {"combined_hotness": seeds_2d(spark, data_dir)}
+        res = K.lloyd(hist, "grp", ["artist_hotness", "song_hotness"], before, max_rounds=ROUNDS,
                       on_empty="drop", keep_history=True)
         rows = []
         for r, cents in enumerate(res.history, start=1):
             c = cents["combined_hotness"]
-            cost = K.squared_error(hist, "grp", ["artist_hotness", "song_hotness"], {"combined_hotness": c})
+            cost = K.squared_error(hist, "grp", ["artist_hotness", "song_hotness"], {"combined_hotness": c}, assigned_by=before)
+            before = cents
             rows.append((r, float(cost["combined_hotness"]), len(c)))
     finally:
         hist.unpersist()

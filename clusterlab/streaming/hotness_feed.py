@@ -5,9 +5,9 @@ checkpoint folder, and writes with exactly-once semantics, so it can be stopped
 restarted at any point: a restarted query resumes from the last committed micro-batch,
 and a replayed micro-batch overwrites its own output instead of adding to it.
 
-Re-sent measurements repeat the whole row, including ``received_at``. De-duplication is
-keyed on ``update_id`` with a watermark on ``received_at``, so its state only covers a
-bounded window of receipt time; a copy arriving within the window is dropped.
+Re-sent measurements repeat the whole row, including ``received_at``. Landed rows are laid out
+by their day of receipt, and a new batch is compared with the days it touches. That finds every
+copy without stream state, and keeps rows however late or out of order their files arrive.
 """
 
 from __future__ import annotations
@@ -15,30 +15,55 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clusterlab.functions import columns as C
 from clusterlab.operators import kmeans as K
 from clusterlab.sources.tables import HOTNESS_UPDATES
 from clusterlab.session import reliable_checkpoint
 
-DEDUP_DELAY = "1 day"
 LATE_AFTER_SECONDS = 2 * 3600
 
 
-def read_feed(spark: SparkSession, folder: str, file_glob: str | None = None,
-              max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed folder as a stream (explicit schema; files picked up in arrival order)."""
+def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feed as a stream (explicit schema; files picked up in arrival order).
+
+    ``path`` is a folder or a pattern; its files may come in any order.
+    """
     reader = spark.readStream.schema(HOTNESS_UPDATES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def landed_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The landed measurements, without the columns that lay them out."""
+    if not path_exists(spark, table_dir):
+        return spark.createDataFrame([], HOTNESS_UPDATES)
+    return spark.read.schema(HOTNESS_UPDATES).parquet(table_dir).select(*HOTNESS_UPDATES.names)
+
 
+def append_new(batch: DataFrame, batch_id: int, table_dir: str) -> DataFrame:
+    """Append the measurements of a micro-batch that no earlier one had; returns what it added.
 
-def without_resent(feed: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop re-sent measurements (same ``update_id``) within a receipt-time watermark."""
-    return feed.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["update_id"])
+    A re-sent row repeats ``received_at``, so all copies of it share a day of receipt, and only
+    the days that the batch touches are looked up. Nothing is too late. A replayed batch leaves
+    its own earlier output out of the comparison and replaces it.
+    """
+    spark, own = batch.sparkSession, f"{table_dir}/batch_id={batch_id}"
+    rows = batch.dropDuplicates(["update_id"]).withColumn("received_day", F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    if path_exists(spark, table_dir) and (days := [r[0] for r in rows.select("received_day").distinct().collect()]):
+        layout = StructType([*HOTNESS_UPDATES.fields, *StructType.fromDDL("batch_id long, received_day int").fields])
+        earlier = (spark.read.schema(layout).parquet(table_dir)
+                   .where(F.col("received_day").isin(days) & (F.col("batch_id") != batch_id)).select("received_day", "update_id"))
+        rows = rows.join(earlier, ["received_day", "update_id"], "left_anti")
+    rows.select(*HOTNESS_UPDATES.names, "received_day").write.mode("overwrite").partitionBy("received_day").parquet(own)
+    return landed_rows(spark, own)
 
 
 def run_to_end(query) -> None:
@@ -49,9 +74,11 @@ def run_to_end(query) -> None:
 
 
 def land(feed: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True):
-    """Append the de-duplicated feed to a Parquet table (file sink, exactly once)."""
-    writer = (without_resent(feed).writeStream.format("parquet").option("path", table_dir)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    """Append the feed without re-sent measurements to a Parquet table, exactly once."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_new(batch, batch_id, table_dir)
+
+    writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -114,7 +141,8 @@ def keep_latest(feed: DataFrame, table_dir: str, checkpoint: str, buckets: int =
 # ------------------------------------------------------------------ hourly means per artist
 
 def hour_window(ts: str = "measured_at"):
-    start = F.date_trunc("hour", F.col(ts))
+    """The hour of UTC that holds ``ts``, whatever the session's time zone."""
+    start = F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
     return start, start + F.expr("INTERVAL 1 HOUR")
 
 
@@ -133,12 +161,10 @@ def hourly_partials(feed: DataFrame, out_dir: str, checkpoint: str,
     overwrites its own folder, so the partials are exactly once. Counts and sums add up,
     so any later reduce over the partials is exact.
     """
-    counted = without_resent(feed).filter(C.present("song_hotness"))
-
     def write(batch: DataFrame, batch_id: int) -> None:
         start, _ = hour_window()
         late = is_late(close_after_seconds)
-        batch = batch.persist()
+        batch = append_new(batch, batch_id, f"{out_dir}/landed").filter(C.present("song_hotness")).persist()
         try:
             batch.filter(late).write.mode("overwrite").parquet(f"{out_dir}/late/batch_id={batch_id}")
             (batch.filter(~late).groupBy("artist_id", start.alias("window_start"))
@@ -147,7 +173,7 @@ def hourly_partials(feed: DataFrame, out_dir: str, checkpoint: str,
         finally:
             batch.unpersist()
 
-    return (counted.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
             .trigger(availableNow=True).start())
 
 
@@ -171,10 +197,13 @@ def closed_windows(spark: SparkSession, out_dir: str, closed_by=None,
 # ------------------------------------------------------------------ nearest fixed centroid
 
 def assign_stream(feed: DataFrame, centroids: dict, table_dir: str, checkpoint: str):
-    """Label each measurement with its nearest fixed 2-D centroid (file sink, exactly once)."""
-    rows = without_resent(feed).filter(C.present("artist_hotness") & C.present("song_hotness"))
-    labelled = rows.select("update_id", "track_id",
-                           K.nearest_2d("artist_hotness", "song_hotness", centroids).cast("int").alias("cluster_id"),
-                           K.distance_to_nearest_2d("artist_hotness", "song_hotness", centroids).alias("distance"))
-    return (labelled.writeStream.format("parquet").option("path", table_dir)
-            .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
+    """Label each measurement with its nearest fixed 2-D centroid (exactly once)."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = append_new(batch, batch_id, f"{table_dir}_landed").filter(C.present("artist_hotness") & C.present("song_hotness"))
+        rows.select("update_id", "track_id",
+                    K.nearest_2d("artist_hotness", "song_hotness", centroids).cast("int").alias("cluster_id"),
+                    K.distance_to_nearest_2d("artist_hotness", "song_hotness", centroids).alias("distance")
+                    ).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+
+    return (feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+            .trigger(availableNow=True).start())

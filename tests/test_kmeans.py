@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import contextlib
 import io
 
@@ -96,3 +98,19 @@ def test_histogram_scan_is_pruned_and_partially_aggregated(spark, sf_dir):
     # the count is combined before the shuffle and no Python runs in the plan
     assert "partial_count" in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_cost_of_each_round_matches_a_plain_computation(spark, small_dir):
+    import numpy as np
+
+    from clusterlab.plans import kmeans_jobs as J
+    from clusterlab.sources import tables
+
+    points = np.array([(r["artist_hotness"], r["song_hotness"]) for r in J.hotness_points(tables.song_info(spark, small_dir)).collect()])
+    seeds = J.seeds_2d(spark, small_dir)
+    centres = np.array([seeds[k] for k in sorted(seeds)])
+    for row in sorted(J.kmeans_combined_cost_by_round(spark, small_dir).collect(), key=lambda r: r["round"]):
+        owner = np.linalg.norm(points[:, None] - centres[None], axis=2).argmin(axis=1)
+        centres = np.array([points[owner == k].mean(axis=0) for k in np.unique(owner)])
+        owner = np.unique(owner, return_inverse=True)[1]
+        assert row["cost"] == pytest.approx(((points - centres[owner]) ** 2).sum(), rel=1e-9)

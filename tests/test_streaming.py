@@ -7,8 +7,8 @@ import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
-from clusterlab.sources.tables import HOTNESS_UPDATES
 from clusterlab.streaming import hotness_feed as S
 from tests.conftest import data_root
 
@@ -23,19 +23,16 @@ def _split_feed(folder: str, parts: int = 3) -> list:
     return slices + [table.slice(cuts[1], min(50, n - cuts[1]))]
 
 
-def _landed(spark, path):
-    return spark.read.schema(HOTNESS_UPDATES).parquet(path)
-
-
-def test_landing_resumes_without_loss_or_repeats(spark):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_landing_resumes_without_loss_or_repeats(spark, newest_first):
     feed = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    slices = _split_feed("odd")
+    slices = _split_feed("odd")[::-1 if newest_first else 1]
     for i, part in enumerate(slices):
         pq.write_table(part, os.path.join(feed, f"part-{i:03d}.parquet"))
-        stream = S.read_feed(spark, feed, "*.parquet")
+        stream = S.read_feed(spark, feed)
         S.run_to_end(S.land(stream, f"{out}/landed", f"{out}/_checkpoints/landed"))
-    got = _landed(spark, f"{out}/landed")
+    got = S.landed_rows(spark, f"{out}/landed")
     want = spark.read.parquet(os.path.join(data_root(), "odd", "hotness_updates.parquet")).distinct()
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -47,7 +44,7 @@ def test_latest_per_track_after_several_batches(spark):
     slices = _split_feed("sf0.01")
     for i, part in enumerate(slices):
         pq.write_table(part, os.path.join(feed, f"part-{i:03d}.parquet"))
-        stream = S.read_feed(spark, feed, "*.parquet")
+        stream = S.read_feed(spark, feed)
         S.run_to_end(S.keep_latest(stream, f"{out}/latest", f"{out}/_checkpoints/latest"))
     table = pq.read_table(os.path.join(data_root(), "sf0.01", "hotness_updates.parquet")).to_pandas()
     table = table[table["song_hotness"].notna()]
@@ -65,3 +62,14 @@ def test_late_rows_are_those_received_over_two_hours_after(spark):
     late = {u for u, d in zip(table["update_id"].to_pylist(), lag.to_pylist()) if d.total_seconds() > 2 * 3600}
     got = {r["update_id"] for r in late_update_quarantine(spark, path).collect()}
     assert got == late
+
+
+def test_feed_is_found_as_a_folder_of_files(spark):
+    from clusterlab.plans.feed_jobs import stream_hotness_ingest
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{base}/hotness_updates.parquet")
+    slices = _split_feed("odd")
+    for i, part in enumerate(slices):
+        pq.write_table(part, f"{base}/hotness_updates.parquet/part-{i}.parquet")
+    want = {u for part in slices for u in part["update_id"].to_pylist()}
+    assert sorted(r["update_id"] for r in stream_hotness_ingest(spark, base).collect()) == sorted(want)
