@@ -27,7 +27,7 @@ from clusterlab.session import reliable_checkpoint
 
 SEQUENCE = 2048
 END_OF_DOCUMENT = 1
-_CACHED_WORDS = 700_000
+_CACHED_WORDS = 1_000_000
 # White space as the tokenizer sees it; str.split() would also cut at four control characters.
 _GAPS = re.compile("[\t-\r \x85\xa0  -     　]+")
 _SPLIT_CONTROLS = re.compile("[\x1c-\x1f]")
