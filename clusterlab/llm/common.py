@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,15 +38,19 @@ _HELD: dict[str, tuple[str, Any]] = {}
 
 
 def kept_in_worker(kind: str, key: str, make: Callable[[], Any]) -> Any:
-    """An object that a Python worker keeps between tasks: one of each kind, remade for a new key."""
+    """An object that a Python worker keeps between tasks: made anew, in place of others, for a new key."""
     if _HELD.get(kind, ("",))[0] != key:
+        free_kept()
         _HELD[kind] = (key, make())
     return _HELD[kind][1]
 
 
 def free_kept() -> None:
-    """Drop what an earlier operator left in this worker, before work that needs the memory."""
+    """Drop what an earlier operator left in this worker and hand its memory back to the system."""
     _HELD.clear()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only the GNU C library has it
+        trim(0)
 
 
 def utf8(column: pa.Array) -> list[bytes]:
@@ -64,6 +70,13 @@ def runs_by_size(sizes: list[int], most_bytes: int, most_items: int = 1 << 30) -
         yield start, len(sizes)
 
 
+def text_runs(column: pa.Array, most_bytes: int, most_items: int = 1 << 30) -> Iterator[list[bytes]]:
+    """The texts of an Arrow column as UTF-8, in runs of bounded total size; null counts as empty."""
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_pylist()
+    for a, b in runs_by_size(sizes, most_bytes, most_items):
+        yield utf8(column.slice(a, b - a))
+
+
 def word_values(data: np.ndarray) -> np.ndarray:
     """The little-endian 64-bit word that starts at every byte (the last seven are left out)."""
     if len(data) < 8:

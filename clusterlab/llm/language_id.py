@@ -95,9 +95,8 @@ def fit(labelled: DataFrame, text: str, language: str, row_id: str, centroids: i
         common.free_kept()
         total = np.zeros(BINS, np.int64)
         for batch in batches:
-            texts = common.utf8(batch.column(0))
-            for a, b in common.runs_by_size([len(t) for t in texts], 1 << 20, 128):
-                total += (trigram_counts(texts[a:b]) > 0).sum(axis=0)
+            for texts in common.text_runs(batch.column(0), 1 << 20, 128):
+                total += (trigram_counts(texts) > 0).sum(axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BINS)), pa.array(total)], ["bin", "docs"])
 
     found = (rows.select("text").mapInArrow(frequencies, "bin long, docs long")
@@ -149,7 +148,8 @@ def identify(df: DataFrame, text: str, model: LanguageModel) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common.free_kept()
         for batch in batches:
-            names, scores, rejected = shared.value.predict(common.utf8(batch.column(at)))
+            found = [shared.value.predict(texts) for texts in common.text_runs(batch.column(at), 1 << 20, 128)]
+            names, scores, rejected = ([x for part in found for x in part[i]] for i in range(3))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())],
                 schema.names)

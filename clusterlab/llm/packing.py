@@ -27,7 +27,7 @@ from clusterlab.session import reliable_checkpoint
 
 SEQUENCE = 2048
 END_OF_DOCUMENT = 1
-_CACHED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_000_000
 # White space as the tokenizer sees it; str.split() would also cut at four control characters.
 _GAPS = re.compile("[\t-\r \x85\xa0  -     　]+")
 _SPLIT_CONTROLS = re.compile("[\x1c-\x1f]")
@@ -55,10 +55,11 @@ class WordTokens:
     """Token ids of words as little-endian 32-bit numbers, remembered between texts.
 
     The tokenizer drops white space and never looks across it, so a text's ids are those of
-    its words in turn.
+    its words in turn. About ``remembered`` words are kept, at some 250 bytes each.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, remembered: int = REMEMBERED_WORDS):
+        self.remembered = remembered
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         # For plain words, which need no regular expressions to be cut apart.
         self.quick = Tokenizer.from_str(tokenizer_json)
@@ -84,7 +85,7 @@ class WordTokens:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [[w for w in _GAPS.split(t) if w] if _SPLIT_CONTROLS.search(t) else t.split() for t in texts]
-        if len(self.cache) > _CACHED_WORDS:
+        if len(self.cache) > self.remembered:
             self.cache.clear()
         parts = {w: _parts(w) for w in set(chain.from_iterable(words)).difference(self.cache)}
         unknown = set(chain.from_iterable(parts.values())).difference(self.cache)
@@ -98,10 +99,11 @@ class WordTokens:
 
 
 def token_pieces(df: DataFrame, text: str, row_id: str, tokenizer_json: str, length: int = SEQUENCE,
-                 with_ids: bool = False) -> DataFrame:
+                 with_ids: bool = False, remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """One row per piece of a document: where it starts, its length, and its ids or their checksum.
 
-    Every document ends with one end mark, so an empty or null text is a single id.
+    Every document ends with one end mark, so an empty or null text is a single id. Each Python
+    worker keeps the ids of about ``remembered`` words, which saves time and never changes results.
     """
     shared = df.sparkSession.sparkContext.broadcast(tokenizer_json)
     key = uuid.uuid4().hex
@@ -109,7 +111,7 @@ def token_pieces(df: DataFrame, text: str, row_id: str, tokenizer_json: str, len
     schema = f"{row_id} {id_type}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = common.kept_in_worker("word_tokens", key, lambda: WordTokens(shared.value))
+        words = common.kept_in_worker("word_tokens", key, lambda: WordTokens(shared.value, remembered))
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_pylist()

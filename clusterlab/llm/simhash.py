@@ -66,10 +66,9 @@ def with_fingerprints(df: DataFrame, text: str, words: int = SHINGLE_WORDS) -> D
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common.free_kept()
         for batch in batches:
-            texts = common.utf8(batch.column(at))
             codes: list[int] = []
-            for a, b in common.runs_by_size([len(t) for t in texts], 1 << 20):
-                codes += fingerprints(texts[a:b], words)
+            for texts in common.text_runs(batch.column(at), 1 << 18):
+                codes += fingerprints(texts, words)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.array(codes, np.uint64).view(np.int64))], schema.names)
 
     return base.mapInArrow(add, schema)

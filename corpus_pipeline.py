@@ -46,8 +46,11 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of each piece of a document in the training sequences."""
-    pieces = packing.token_pieces(docs, "text", "doc_id", packing.read_tokenizer())
+    """The place of each piece of a document in the training sequences.
+
+    Executors still hold what earlier stages left in their heaps, so fewer words are remembered.
+    """
+    pieces = packing.token_pieces(docs, "text", "doc_id", packing.read_tokenizer(), remembered=250_000)
     return packing.pack(reliable_checkpoint(pieces), ["doc_id", "start"])
 
 
