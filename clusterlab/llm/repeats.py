@@ -12,7 +12,8 @@ that agree in their first ``LENGTH`` bytes are copies of one run.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -91,7 +92,7 @@ def marks(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return least[first], first, np.append(first[1:], len(least)) - 1
 
 
-def _entries(texts: list[bytes], groups: np.ndarray) -> np.ndarray:
+def _entries(texts: Iterable[bytes], groups: np.ndarray) -> np.ndarray:
     """Marks with the group of their document, once for each document but twice at most."""
     found = []
     for text, group in zip(texts, groups, strict=True):
@@ -191,9 +192,8 @@ def find_repeats(df: DataFrame, text: str, row_id: str) -> DataFrame:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common.free_kept()
         for batch in batches:
-            texts = common.utf8(batch.column(1))
-            owners = batch.column(0).to_numpy()
-            entries = _entries(texts, owners)
+            texts = chain.from_iterable(common.text_runs(batch.column(1), 1 << 20))
+            entries = _entries(texts, batch.column(0).to_numpy())
             for bucket, mine in _dealt((entries >> _GROUP_BITS) % np.uint64(groups), groups):
                 yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([entries[mine].tobytes()])],
                                                  ["bucket", "entries"])
@@ -211,12 +211,15 @@ def find_repeats(df: DataFrame, text: str, row_id: str) -> DataFrame:
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1).compress
+        common.free_kept()
         for batch in batches:
-            packed = pa.array([pack(t) if t else b"" for t in common.utf8(batch.column(1 + at))], pa.binary())
+            texts = chain.from_iterable(common.text_runs(batch.column(1 + at), 1 << 20))
+            packed = pa.array([pack(t) if t else b"" for t in texts], pa.binary())
             yield pa.RecordBatch.from_arrays([packed if i == at + 1 else c for i, c in enumerate(batch.columns)], ["grp", *names])
 
     def cut(rows: pa.Table, shared: pa.Table) -> pa.Table:
         """Windows around shared marks, dealt by mark, one copy for each group of documents."""
+        common.free_kept()
         ids, texts, order = _rows(rows, text, row_id)
         wanted = np.sort(np.frombuffer(b"".join(shared["marks"].to_pylist()), np.uint64))
         held: dict[bytes, int] = {}
@@ -252,6 +255,7 @@ def find_repeats(df: DataFrame, text: str, row_id: str) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         """Spans to remove, by group of documents: (row in the group, start, length)."""
+        common.free_kept()
         sources, owners, hashes, places, windows, done = [], [], [], [], [], []
         for value in table["windows"].to_pylist():
             source, ids, marked, spots, body = _unpack(value, "i8", "i8", "u8", "i4", "u1")
@@ -306,6 +310,7 @@ def find_repeats(df: DataFrame, text: str, row_id: str) -> DataFrame:
     span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def remove(rows: pa.Table, removed: pa.Table) -> pa.Table:
+        common.free_kept()
         ids, texts, order = _rows(rows, text, row_id)
         found = [_unpack(v, "i4")[0].reshape(-1, 3) for v in removed["removed"].to_pylist()]
         spans = np.concatenate([np.empty((0, 3), np.int32), *found])
