@@ -187,7 +187,7 @@ def reach_within(edges: DataFrame, centres: list[str], max_hops: int) -> DataFra
         e.unpersist()
 
 
-def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as ``(a, b)`` links.
 
     Min-label propagation with pointer jumping: each round every vertex takes the lowest
@@ -204,7 +204,7 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
     try:
         verts = links.select(F.col("a").alias("u")).unionByName(links.select(F.col("b").alias("u"))).distinct()
         labels = reliable_checkpoint(verts.select("u", F.col("u").alias("label")))
-        for _ in range(max_rounds):
+        while True:
             offered = both.join(labels.select(F.col("u").alias("v"), F.col("label").alias("nl")), "v") \
                 .groupBy("u").agg(F.min("nl").alias("nl"))
             stepped = labels.join(offered, "u", "left").select(

@@ -51,10 +51,12 @@ def read_centroids(spark: SparkSession, text_dir: str) -> DataFrame:
 
 
 def write_index_value_folders(df: DataFrame, out_dir: str, group_col: str, idx_col: str, value_col: str) -> None:
-    """One folder per ``group_col`` value (``group_col=N``) of headerless ``idx,value`` lines."""
+    """One folder per ``group_col`` value (``group_col=N``) of headerless ``idx,value`` lines.
+
+    Every task writes its own file into each folder, so a group with most of the rows is shared out.
+    """
     (df.select(group_col, F.concat(F.col(idx_col).cast("string"), F.lit(","),
                                    F.col(value_col).cast("string")).alias("value"))
-     .repartition(group_col)
      .write.partitionBy(group_col).text(out_dir))
 
 
