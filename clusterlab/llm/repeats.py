@@ -213,8 +213,10 @@ def find_repeats(df: DataFrame, text: str, row_id: str) -> DataFrame:
         pack = zstandard.ZstdCompressor(level=1).compress
         common.free_kept()
         for batch in batches:
-            texts = chain.from_iterable(common.text_runs(batch.column(1 + at), 1 << 20))
-            packed = pa.array([pack(t) if t else b"" for t in texts], pa.binary())
+            column = batch.column(1 + at)
+            texts = chain.from_iterable(common.text_runs(column, 1 << 20))
+            known = column.is_valid().to_pylist()
+            packed = pa.array([(pack(t) if t else b"") if k else None for t, k in zip(texts, known, strict=True)], pa.binary())
             yield pa.RecordBatch.from_arrays([packed if i == at + 1 else c for i, c in enumerate(batch.columns)], ["grp", *names])
 
     def cut(rows: pa.Table, shared: pa.Table) -> pa.Table:

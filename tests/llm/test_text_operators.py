@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -91,6 +91,7 @@ def test_repeats_match_a_scan_of_all_runs(docs, rows, no_docs):
         want.append((doc_id, np.frombuffer(body, np.uint8)[~gone].tobytes()))
     found = repeats.find_repeats(docs, "text", "doc_id").collect()
     assert sorted((float("inf") if r["doc_id"] is None else r["doc_id"], bytes(r["kept"])) for r in found) == sorted(want)
+    assert Counter(r["text"] for r in found) == Counter(r[1] for r in rows)  # the text itself stays, null too
     assert repeats.find_repeats(no_docs, "text", "doc_id").count() == 0
 
 
