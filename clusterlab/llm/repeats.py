@@ -16,7 +16,6 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -175,9 +174,12 @@ def _rows(table: pa.Table, text: str, row_id: str) -> tuple[np.ndarray, list[byt
     return ids, texts, _order_of(ids, texts)
 
 
-def find_repeats(df: DataFrame, text: str, row_id: str) -> DataFrame:
+def find_repeats(df: DataFrame, text: str, row_id: str, whole_characters: bool = False) -> DataFrame:
     """Add ``kept`` (the remaining bytes) and ``spans`` (start, end of each removed run) to each row.
 
+    A removed run can begin or end inside a character. With ``whole_characters`` the parts it
+    leaves behind go too, so that ``kept`` is valid UTF-8.
+
     ``row_id`` is an integer; null ids count as the largest. Null texts count as empty, texts
     shorter than ``LENGTH`` bytes keep everything, and rows with the same id never remove each
     other's text. Columns already named like the new ones are replaced.
@@ -330,6 +332,8 @@ def find_repeats(df: DataFrame, text: str, row_id: str) -> DataFrame:
             np.add.at(change, mine[:, 1] + mine[:, 2], -1)
             gone = np.cumsum(change[:-1]) > 0
             kept[row] = np.frombuffer(body, np.uint8)[~gone].tobytes()
+            if whole_characters:
+                kept[row] = kept[row].decode("utf-8", "ignore").encode()
             cuts[row] = [{"start": a, "end": b} for a, b in zip(*(x.tolist() for x in _runs(gone)), strict=True)]
         originals = pa.array([None if c is None else t.decode("utf-8", "replace") for c, t in
                               zip(rows[text].to_pylist(), texts, strict=True)], pa.string())
@@ -346,15 +350,6 @@ def find_repeats(df: DataFrame, text: str, row_id: str) -> DataFrame:
     return packed.groupBy("grp").cogroup(removed.groupBy("grp")).applyInArrow(remove, schema)
 
 
-def whole_characters(kept: str) -> Column:
-    """Kept bytes as text, without the parts of characters that a removed passage left behind."""
-    @F.pandas_udf("string")
-    def decode(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: None if v is None else bytes(v).decode("utf-8", "ignore"))
-
-    return decode(F.col(kept))
-
-
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps once passages of earlier documents are removed from it."""
     found = find_repeats(common.table(spark, data_dir, "documents").select("doc_id", "text"), "text", "doc_id")

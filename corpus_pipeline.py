@@ -39,8 +39,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     A character that is cut in half by the end of a passage goes with it.
     """
-    found = repeats.find_repeats(docs, "text", "doc_id")
-    left = F.when(F.size("spans") == 0, F.col("text")).otherwise(repeats.whole_characters("kept"))
+    found = repeats.find_repeats(docs, "text", "doc_id", whole_characters=True)
+    left = F.when(F.size("spans") == 0, F.col("text")).otherwise(F.col("kept").cast("string"))
     return (found.withColumn("text", left).where((F.length("text") > 0) | (F.size("spans") == 0))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
 

@@ -178,3 +178,11 @@ def test_conversations_can_be_read_back(spark):
         assert [chat.unescape(w["formatted"][s["start"]:s["end"]]) for w in found for s in w["loss"]] == [r[3] or "" for r in mine if r[2] == "assistant"]
         if conversation % 2:
             assert all(chat.parse(w["formatted"])[0] == (mine[0][2], mine[0][3] or "") for w in found)
+
+
+def test_halves_of_characters_go_with_a_passage(spark):
+    passage = "one passage that both of these invented documents share "
+    docs = spark.createDataFrame([(1, passage + "é"), (2, passage + "è!")], "doc_id long, text string")  # the letters share a byte
+    for whole, left in ((False, b"\xa8!"), (True, b"!")):
+        found = repeats.find_repeats(docs, "text", "doc_id", whole_characters=whole).where("doc_id = 2").first()
+        assert bytes(found["kept"]) == left
