@@ -100,6 +100,12 @@ def finite_double(text: str | Column) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
+def whole_number(text: str | Column) -> Column:
+    """Parse trimmed text as a whole number in digits with an optional sign, else NULL."""
+    t = trimmed(text)
+    return F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast("int"))
+
+
 def blank_to_null(text: str | Column) -> Column:
     """Trimmed text, NULL when empty."""
     t = trimmed(text)

@@ -1,7 +1,7 @@
 """Approximate statistics: quantile sketches, distinct-count sketches and MinHash search.
 
 All of them are mergeable per-partition summaries (Greenwald-Khanna quantiles,
-HyperLogLog++ counts, MinHash signatures), so their cost is one pass with map-side
+theta-sketch counts, MinHash signatures), so their cost is one pass with map-side
 combining and their state does not grow with the data.
 """
 
@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from clusterlab.functions.columns import shared_count, union_count
 
-EXACT_BELOW = 200  # sketch estimates below this are replaced by exact counts
-
 
 def grouped_quantiles(points: DataFrame, group_col: str, value_col: str, probs: list[float],
                       accuracy: int = 10000) -> DataFrame:
@@ -24,19 +22,14 @@ def grouped_quantiles(points: DataFrame, group_col: str, value_col: str, probs:
     return wide.select(group_col, F.explode(entries).alias("e")).select(group_col, "e.q", "e.value")
 
 
-def distinct_counts(pairs: DataFrame, group_col: str, item_col: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct items per group, exact where the estimate is small.
+def distinct_counts(pairs: DataFrame, group_col: str, item_col: str, log_entries: int = 14) -> DataFrame:
+    """Estimated distinct items per group, in one pass.
 
-    HyperLogLog++ gives every group an estimate in one pass. Groups estimated below
-    ``EXACT_BELOW`` are recounted exactly: only their rows take part in the exact count,
-    through a join (not a broadcast) with the list of small groups.
+    A theta sketch keeps up to ``2**log_entries`` hashes per group. Its count is exact until
+    then, and within about 1 % beyond (one standard error).
     """
-    est = pairs.groupBy(group_col).agg(F.approx_count_distinct(item_col, rsd).alias("est"))
-    small = est.filter(F.col("est") < EXACT_BELOW).select(group_col)
-    exact = (pairs.join(small, group_col, "left_semi").select(group_col, item_col).distinct()
-             .groupBy(group_col).agg(F.count(F.lit(1)).alias("exact")))
-    return (est.join(exact, group_col, "left")
-            .select(group_col, F.coalesce("exact", "est").cast("bigint").alias("count")))
+    sketches = pairs.groupBy(group_col).agg(F.theta_sketch_agg(item_col, log_entries).alias("_sketch"))
+    return sketches.select(group_col, F.theta_sketch_estimate("_sketch").cast("bigint").alias("count"))
 
 
 def _hasher(salt: int):

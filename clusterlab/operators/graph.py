@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clusterlab.functions.columns import shared_count, union_count
-from clusterlab.session import persist_sized, reliable_checkpoint
+from clusterlab.session import persisted, reliable_checkpoint
 
 
 def artist_term_sets(clean_terms: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def nearest_centre_hops(edges: DataFrame, centres: DataFrame, max_hops: int | No
     which keeps the anti-join input a single scan. Returns ``(artist_id, center_id,
     hops)``; a centre gets itself at 0 hops.
     """
-    e, _, cached = persist_sized(edges.select("src", "dst"))
+    e = cached = persisted(edges.select("src", "dst"))
     try:
         codes = reliable_checkpoint(
             centres.select("artist_id").distinct()

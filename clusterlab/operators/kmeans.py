@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clusterlab.session import persist_sized
+from clusterlab.session import persisted
 
 EMPTY_CENTROID = -1.0  # centroid given to an empty 1-D cluster
 
@@ -149,7 +149,7 @@ def lloyd(hist: DataFrame, group_col: str, value_cols: list[str], start: dict,
     dims = len(value_cols)
     if ties_to_highest is None:
         ties_to_highest = dims == 1
-    hist, _, cached = persist_sized(hist.select(F.col(group_col).alias("grp"), *value_cols, "weight"))
+    hist = cached = persisted(hist.select(F.col(group_col).alias("grp"), *value_cols, "weight"))
     try:
         cents = {g: dict(c) for g, c in start.items()}
         rounds = {g: 0 for g in cents}

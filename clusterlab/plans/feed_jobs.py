@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterlab.functions import columns as C
 from clusterlab.operators.cleaning import distinct_tracks
 from clusterlab.plans.kmeans_jobs import seeds_2d
-from clusterlab.session import reliable_checkpoint, work_dir
+from clusterlab.session import work_dir
 from clusterlab.sources import tables
+from clusterlab.sources.versions import read_latest, write_next
 from clusterlab.streaming import hotness_feed as S
 
 # A pattern, so that the table is found as a file and as a folder of files.
@@ -105,61 +105,55 @@ SELECT update_id, track_id, CAST(cluster_id AS INTEGER) AS cluster_id, distance
 
 # ------------------------------------------------------------------ catalogue merge
 
+MERGED_COLUMNS = ("song_hotness", "artist_hotness")
+
+
 def latest_per_track(updates: DataFrame, value: str) -> DataFrame:
-    """Per track, the value and time of its latest update with that value present."""
+    """Per track, the value, time and id of its latest update with that value present."""
     best = (updates.filter(C.present(value)).groupBy("track_id")
             .agg(F.max(F.struct("measured_at", "update_id", value)).alias("b")))
     return best.select("track_id", F.col(f"b.{value}").alias(f"new_{value}"),
-                       F.col("b.measured_at").alias(f"{value}_at"))
+                       F.struct(F.col("b.measured_at").alias("measured_at"), F.col("b.update_id").alias("update_id"))
+                       .alias(f"new_{value}_from"))
 
 
 def merge_hotness(catalogue: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply the latest valid hotness updates to the catalogue rows (one per track).
 
-    A value changes only when its latest update is at least as recent as the row's
-    ``hotness_updated_at``, so merging the same (or older) updates again changes nothing.
-    Re-sent updates need no de-duplication: the latest one wins either way.
+    Each value keeps the (measured_at, update_id) it came from, and only a later update
+    replaces it. So updates may be merged in any order, in parts and repeatedly.
     """
-    song = latest_per_track(updates, "song_hotness")
-    artist = latest_per_track(updates, "artist_hotness")
-    j = catalogue.join(song, "track_id", "left").join(artist, "track_id", "left")
-    prev = F.col("hotness_updated_at")
-
-    def applies(at):
-        return F.col(at).isNotNull() & (prev.isNull() | (F.col(at) >= prev))
-
-    return j.select(
-        "track_id",
-        F.when(applies("song_hotness_at"), F.col("new_song_hotness")).otherwise(F.col("song_hotness")).alias("song_hotness"),
-        F.when(applies("artist_hotness_at"), F.col("new_artist_hotness")).otherwise(F.col("artist_hotness"))
-        .alias("artist_hotness"),
-        F.greatest(prev, F.when(applies("song_hotness_at"), F.col("song_hotness_at")),
-                   F.when(applies("artist_hotness_at"), F.col("artist_hotness_at"))).alias("hotness_updated_at"))
+    merged = catalogue
+    for value in MERGED_COLUMNS:
+        newer = F.col(f"new_{value}_from").isNotNull() & (
+            F.col(f"{value}_from").isNull() | (F.col(f"new_{value}_from") > F.col(f"{value}_from")))
+        merged = (merged.join(latest_per_track(updates, value), "track_id", "left")
+                  .withColumns({value: F.when(newer, F.col(f"new_{value}")).otherwise(F.col(value)),
+                                f"{value}_from": F.when(newer, F.col(f"new_{value}_from")).otherwise(F.col(f"{value}_from"))}))
+    return merged.select(*catalogue.columns)
 
 
 def upsert_song_hotness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the latest valid hotness measurements into a catalogue table, in place.
+    """Merge the latest valid hotness measurements into a catalogue table.
 
-    The catalogue table at ``out_dir/catalogue`` (created from song_info, one row per
-    track, on first use) is read, merged and overwritten; the merged rows are checkpointed
-    first so the overwrite never reads the files it replaces. Updates for unknown tracks
-    go to ``out_dir/quarantine``. Running it again with the same updates leaves the table
-    unchanged.
+    The catalogue at ``out_dir/catalogue`` starts from song_info, one row per track. Each run
+    writes its next version, so a run that stops midway changes nothing. Updates for unknown
+    tracks are added to ``out_dir/quarantine`` once. Running again with the same updates
+    leaves both unchanged.
     """
     out_dir = out_dir or work_dir(spark, "hotness_catalogue")
-    table = f"{out_dir}/catalogue"
-    try:
-        catalogue = spark.read.parquet(table)
-    except AnalysisException:  # first run: start from the catalogue
-        catalogue = (distinct_tracks(tables.song_info(spark, data_dir), "song_hotness", "artist_hotness")
-                     .withColumn("hotness_updated_at", F.lit(None).cast("timestamp")))
+    catalogue = read_latest(spark, f"{out_dir}/catalogue")
+    if catalogue is None:
+        source = "struct<measured_at: timestamp, update_id: bigint>"
+        catalogue = (distinct_tracks(tables.song_info(spark, data_dir), *MERGED_COLUMNS)
+                     .withColumns({f"{value}_from": F.lit(None).cast(source) for value in MERGED_COLUMNS}))
     updates = tables.hotness_updates(spark, data_dir)
-    known = catalogue.select("track_id")
-    updates.join(known, "track_id", "left_anti").dropDuplicates(["update_id"]) \
-        .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    merged = reliable_checkpoint(merge_hotness(catalogue, updates))
-    merged.write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    unknown = updates.join(catalogue.select("track_id"), "track_id", "left_anti").select(*updates.columns)
+    earlier = read_latest(spark, f"{out_dir}/quarantine")
+    write_next((unknown if earlier is None else earlier.unionByName(unknown)).dropDuplicates(["update_id"]), f"{out_dir}/quarantine")
+    merged = write_next(merge_hotness(catalogue, updates), f"{out_dir}/catalogue")
+    return merged.select("track_id", *MERGED_COLUMNS, F.greatest(*[F.col(f"{value}_from.measured_at") for value in MERGED_COLUMNS])
+                         .alias("hotness_updated_at"))
 
 
 UPSERT_SONG_HOTNESS_SQL = """

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clusterlab.functions.columns import DECIMAL_PATTERN
+from clusterlab.operators.cleaning import distinct_tracks
 from clusterlab.session import work_dir
 from clusterlab.sources import landing as L
 from clusterlab.sources import tables
+from clusterlab.sources.versions import read_latest, write_next
 
 
 def drop_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,18 +49,52 @@ def parse_song_files(spark: SparkSession, data_dir: str):
 
 
 def ingest_song_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse landing files into typed rows, set malformed lines aside, write both as tables.
+    """Parse landing files into typed rows, set malformed lines aside, and merge both into tables.
 
-    ``out_dir/catalogue`` receives one row per track and ``out_dir/quarantine`` the
-    malformed lines with a reason. ``out_dir`` defaults to a new folder under the
-    checkpoint folder; tables that already exist there are refused, never replaced.
-    Returns the catalogue table as written.
+    ``out_dir/catalogue`` holds one row per track with the line it came from, and
+    ``out_dir/quarantine`` the malformed lines with a reason. Each run writes the next version
+    of both. Running again on the same files leaves them unchanged. ``out_dir`` defaults to a
+    new folder under the checkpoint folder.
     """
     out_dir = out_dir or work_dir(spark, "ingest")
     rows, bad = parse_song_files(spark, data_dir)
-    rows.write.parquet(f"{out_dir}/catalogue")
-    bad.write.parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/catalogue")
+    known, set_aside = read_latest(spark, f"{out_dir}/catalogue"), read_latest(spark, f"{out_dir}/quarantine")
+    write_next(bad if set_aside is None else set_aside.unionByName(bad).distinct(), f"{out_dir}/quarantine")
+    merged = rows if known is None else L.one_row_per_track(known.unionByName(rows))
+    return write_next(merged, f"{out_dir}/catalogue").select(*L.CATALOGUE_COLUMNS)
+
+
+def refresh_catalogue(songs: DataFrame, delivered: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the tracks of delivered text files into the song catalogue.
+
+    A delivered track replaces the whole row of the catalogue. The catalogue starts as ``songs``
+    and is kept in versions at ``out_dir/catalogue``, with bad lines at ``out_dir/quarantine``.
+    Loading the same files again changes neither.
+    """
+    spark = songs.sparkSession
+    out_dir = out_dir or work_dir(spark, "catalogue")
+    parsed = L.parse_lines(L.read_delivered(spark, delivered))
+    known, set_aside = read_latest(spark, f"{out_dir}/catalogue"), read_latest(spark, f"{out_dir}/quarantine")
+    bad = L.quarantine(parsed)
+    write_next((bad if set_aside is None else set_aside.unionByName(bad)).distinct(), f"{out_dir}/quarantine")
+    current = distinct_tracks(songs, *[c for c in songs.columns if c != "track_id"]) if known is None else known
+    tracks = L.delivered_tracks(parsed)
+    return write_next(current.join(tracks, "track_id", "left_anti").unionByName(tracks), f"{out_dir}/catalogue")
+
+
+def load_artist_files(spark: SparkSession, terms: str, similar: str, out_dir: str | None = None) -> DataFrame:
+    """Read delivered artist-tag and similar-artist text files into a table each.
+
+    ``out_dir/terms`` and ``out_dir/similar`` hold each distinct pair with its number of lines,
+    as the files now say; lines without a second field go to ``*_quarantine``.
+    """
+    out_dir = out_dir or work_dir(spark, "artist_files")
+    loaded = []
+    for source, path in (("terms", terms), ("similar", similar)):
+        rows, bad = L.split_values(L.read_delivered(spark, path))
+        write_next(bad, f"{out_dir}/{source}_quarantine")
+        loaded.append(write_next(rows, f"{out_dir}/{source}").select(F.lit(source).alias("source"), "*"))
+    return loaded[0].unionByName(loaded[1])
 
 
 def _ingest_sql() -> str:

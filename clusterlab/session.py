@@ -72,24 +72,13 @@ def reliable_checkpoint(df):
     return df.checkpoint(eager=True)
 
 
-ROWS_PER_PARTITION = 2_000_000
+def persisted(df):
+    """Cache ``df`` for a loop that scans it once per round, and fill the cache now.
 
-
-def persist_sized(df, rows_per_partition: int = ROWS_PER_PARTITION):
-    """Persist ``df`` for repeated use, read with a partition count that fits its row count.
-
-    Loops scan their input once per round. The frame is cached and counted once; when it
-    holds fewer rows than its partitions warrant, the returned view coalesces the cached
-    partitions (a narrow read, no shuffle and no second cache), so a round does not pay
-    for many near-empty tasks, while large inputs keep one partition per
-    ``rows_per_partition`` rows or more. Returns ``(view, rows, cached)``; the caller
-    unpersists ``cached``.
+    Adaptive execution sizes the cached partitions by their bytes.
     """
     from pyspark import StorageLevel
 
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = cached.count()
-    have = cached.rdd.getNumPartitions()
-    want = max(1, min(have, -(-rows // rows_per_partition)))
-    view = cached if want >= have else cached.coalesce(want)
-    return view, rows, cached
+    cached.count()
+    return cached

@@ -6,10 +6,11 @@ column expressions: split, trim, position lookups and number checks, all JVM-sid
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterlab.functions.columns import blank_to_null, finite_double
+from clusterlab.functions.columns import blank_to_null, finite_double, trimmed, whole_number
+from clusterlab.sources.tables import SONG_INFO
 
 HEADER_TOKEN = "track_id"
 FIELDS = 26
@@ -20,10 +21,24 @@ POSITIONS = {
 }
 TEXT_FIELDS = ("track_id", "artist_id", "artist_name")
 NUMBER_FIELDS = ("duration", "loudness", "tempo", "artist_familiarity", "artist_hotness", "song_hotness")
+# The further positions that make up a whole row of the catalogue.
+MORE_POSITIONS = {"song_id": 1, "title": 2, "release": 3, "year": 4, "key": 8, "mode": 10, "time_signature": 12,
+                  "artist_location": 18}
 CATALOGUE_COLUMNS = ("track_id", "artist_id", "artist_name", "duration", "loudness", "tempo",
                      "artist_familiarity", "artist_hotness", "song_hotness")
 
 
+def read_delivered(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of delivered text files as (file_name, line).
+
+    ``path`` holds plain files, or a folder of part files for each, named or ending in ``=`` and
+    the name of the file.
+    """
+    name = F.regexp_extract(F.col("_metadata.file_path"), "([^/=]+)(/part-[^/]*)?$", 1)
+    return (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+            .select(name.alias("file_name"), F.col("value").alias("line")))
+
+
 def fields(line: str = "line"):
     """The line split on ``;`` (no quote handling), every field trimmed."""
     return F.transform(F.split(F.col(line), ";"), lambda x: F.trim(x))
@@ -67,9 +82,8 @@ def column_by_header(lines: DataFrame, name: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Split data lines into fields; adds ``n_fields`` and the ``fields`` array."""
-    return data_lines(lines).select("file_name", "line_no", "line", fields().alias("fields")) \
-        .withColumn("n_fields", F.size("fields"))
+    """Split data lines into fields; adds the ``fields`` array and its size, ``n_fields``."""
+    return data_lines(lines).withColumn("fields", fields()).withColumn("n_fields", F.size("fields"))
 
 
 def typed_rows(parsed: DataFrame) -> DataFrame:
@@ -87,7 +101,7 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     missing = blank_to_null(F.get("fields", 0)).isNull()
     reason = (F.when(wrong, F.concat(F.lit(f"expected {FIELDS} fields, found "), F.col("n_fields").cast("string")))
               .otherwise(F.lit("missing track_id")))
-    return parsed.filter(wrong | missing).select("file_name", "line_no", "line", reason.alias("reason"))
+    return parsed.filter(wrong | missing).withColumn("reason", reason).drop("fields", "n_fields")
 
 
 def one_row_per_track(typed: DataFrame) -> DataFrame:
@@ -96,7 +110,30 @@ def one_row_per_track(typed: DataFrame) -> DataFrame:
     The choice is a per-key ``min_by`` aggregate, combined map-side, so repeated lines of
     a track never gather in one task.
     """
-    values = F.struct(*[F.col(c) for c in CATALOGUE_COLUMNS if c != "track_id"])
-    order = F.struct("file_name", "line_no")
-    best = typed.filter(F.col("track_id").isNotNull()).groupBy("track_id").agg(F.min_by(values, order).alias("v"))
-    return best.select("track_id", *[F.col(f"v.{c}").alias(c) for c in CATALOGUE_COLUMNS if c != "track_id"])
+    others = [c for c in typed.columns if c != "track_id"]
+    best = typed.filter(F.col("track_id").isNotNull()).groupBy("track_id").agg(
+        F.min_by(F.struct(*others), F.struct("file_name", "line_no")).alias("v"))
+    return best.select("track_id", *[F.col(f"v.{c}").alias(c) for c in others])
+
+
+def delivered_tracks(parsed: DataFrame) -> DataFrame:
+    """Whole catalogue rows, one per track; the last file wins, then the greatest line."""
+    columns = []
+    for field in SONG_INFO.fields:
+        raw = F.get("fields", {**POSITIONS, **MORE_POSITIONS}[field.name])
+        kind = field.dataType.typeName()
+        value = {"string": blank_to_null, "double": finite_double, "integer": whole_number}[kind](raw)
+        columns.append((F.nullif(value, F.lit("NA")) if field.name == "artist_location" else value).alias(field.name))
+    rows = parsed.filter(F.col("n_fields") == FIELDS).select("file_name", "line", F.struct(*columns).alias("row"))
+    return (rows.filter(F.col("row.track_id").isNotNull()).groupBy("row.track_id")
+            .agg(F.max_by("row", F.struct("file_name", "line")).alias("row")).select("row.*"))
+
+
+def split_values(lines: DataFrame, header: str = "artist_id") -> tuple[DataFrame, DataFrame]:
+    """(artist_id, value) with the number of lines that hold it, and the lines without a value."""
+    parts = F.split("line", ";")
+    rows = lines.select("file_name", "line", trimmed(F.get(parts, 0)).alias("artist_id"),
+                        trimmed(F.get(parts, 1)).alias("value")).filter(F.col("artist_id") != header)
+    empty = F.coalesce(F.length("value"), F.lit(0)) == 0
+    counted = rows.filter(~empty).groupBy("artist_id", "value").agg(F.count(F.lit(1)).alias("lines"))
+    return counted, rows.filter(empty).select("file_name", "line", F.lit("no second field").alias("reason"))
