@@ -7,6 +7,10 @@ The windows of text around all other marks meet at the task of their mark, where
 difference-cover suffix sort orders them: triples at two of three positions are sorted and
 named, the names are sorted recursively, the remaining suffixes are merged in, and neighbours
 that agree in their first ``LENGTH`` bytes are copies of one run.
+
+A passage that very many documents share between differing neighbours would bring all their
+windows to one task. The runs of such a heavy mark are dealt one by one instead, by a digest of the
+whole run: copies still meet, and no task or sort grows with the number of documents that share it.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,16 +34,21 @@ GRAM = 24
 GROUP_BYTES = 8 << 20
 _GROUP_BITS = np.uint64(24)
 _SORTED_AT_ONCE = 1 << 18
+_WINDOW = 2 * LENGTH - GRAM + 1  # most bytes around a mark that does not recur there, with a separator
+_HEAVY = np.uint64(1 << 40)  # flag above the 40 bits kept of a mark's hash
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """Start positions of all suffixes in order, by the difference cover {1, 2} modulo 3.
 
-    Symbols are integers from 1; fewer than two million, so that three fit in one sort key.
+    Symbols are integers from 1. Three symbols or ranks share one sort key, so each must stay below
+    2**21; larger symbols, or more than about 3.1 million of them, raise an error.
     """
     n = len(symbols)
     if n < 2:
         return np.arange(n)
+    if max(int(symbols.max()), 2 * n // 3 + 1) >= 1 << 21:
+        raise ValueError(f"{n} symbols up to {symbols.max()} are too many for one suffix array")
     s = np.concatenate([symbols.astype(np.int64), np.zeros(4, np.int64)])
     ones = np.arange(1, n + (n % 3 == 1), 3)
     sample = np.concatenate([ones, np.arange(2, n, 3)])
@@ -91,15 +101,28 @@ def marks(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return least[first], first, np.append(first[1:], len(least)) - 1
 
 
-def _entries(texts: Iterable[bytes], groups: np.ndarray) -> np.ndarray:
-    """Marks with the group of their document, once for each document but twice at most."""
-    found = []
+def _entries(texts: Iterable[bytes], groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks with the group of their document, once for each document but twice at most.
+
+    The second array has the marks with more windows or longer ones than these entries stand for,
+    each with the number of further windows in place of the group.
+    """
+    low = np.uint64((1 << 24) - 1)
+    found, more = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
     for text, group in zip(texts, groups, strict=True):
-        found.append(np.unique(marks(text)[0]) & ~np.uint64((1 << 24) - 1) | np.uint64(group))
-    all_ = np.sort(np.concatenate(found)) if found else np.empty(0, np.uint64)
+        hashes, first, last = marks(text)
+        hashes = hashes & ~low | np.uint64(group)
+        more.append(np.repeat(hashes, (last - first) // (LENGTH - GRAM + 1)))
+        hashes.sort()
+        again = np.zeros(len(hashes), bool)
+        again[1:] = hashes[1:] == hashes[:-1]
+        found.append(hashes[~again])
+        more.append(hashes[again])
+    all_ = np.sort(np.concatenate(found))
     keep = np.ones(len(all_), bool)
     keep[2:] = all_[2:] != all_[:-2]
-    return all_[keep]
+    further, counts = np.unique(np.concatenate([*more, all_[~keep]]) & ~low, return_counts=True)
+    return all_[keep], further | np.minimum(counts.astype(np.uint64), low)
 
 
 def _pack(*arrays: np.ndarray) -> bytes:
@@ -156,6 +179,34 @@ def _copied_starts(windows: list[bytes], owners: np.ndarray) -> np.ndarray:
     return copied
 
 
+def _single_runs(windows: list[bytes], rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Digests of all runs in the windows, in order, and their places (row, start, length).
+
+    Copies of a run that overlap or touch in one row share a place, so periodic text stays short.
+    """
+    digest = xxhash.xxh3_128_digest
+    digests = np.frombuffer(b"".join(digest(w[i:i + LENGTH]) for w in windows for i in range(len(w) - LENGTH + 1)), np.uint64).reshape(-1, 2)
+    counts = np.array([len(w) for w in windows]) - LENGTH + 1
+    row = np.repeat(rows, counts)
+    start = np.arange(len(row)) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+    order = np.lexsort((start, row, digests[:, 1], digests[:, 0]))
+    digests, row, start = digests[order], row[order], start[order]
+    joined = (digests[1:] == digests[:-1]).all(axis=1) & (row[1:] == row[:-1]) & (np.diff(start) <= LENGTH)
+    first = np.flatnonzero(np.append(True, ~joined))
+    last = np.append(first[1:], len(row)) - 1
+    return digests[first], np.stack([row[first], start[first], start[last] - start[first] + LENGTH], axis=1)
+
+
+def _copied_runs(digests: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Which runs a smaller owner has too."""
+    order = np.lexsort((owners, digests[:, 1], digests[:, 0]))
+    ordered, mine = digests[order], owners[order]
+    first = np.flatnonzero(np.append(True, (ordered[1:] != ordered[:-1]).any(axis=1)))[:len(order)]
+    copied = np.zeros(len(order), bool)
+    copied[order] = mine > np.repeat(mine[first], np.diff(np.append(first, len(order))))
+    return copied
+
+
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(np.concatenate(([0], flags.astype(np.int8), [0]))))
     return edges[::2], edges[1::2]
@@ -195,21 +246,27 @@ def find_repeats(df: DataFrame, text: str, row_id: str, whole_characters: bool =
         common.free_kept()
         for batch in batches:
             texts = chain.from_iterable(common.text_runs(batch.column(1), 1 << 20))
-            entries = _entries(texts, batch.column(0).to_numpy())
+            entries, further = _entries(texts, batch.column(0).to_numpy())
+            more = {i: further[mine].tobytes() for i, mine in _dealt((further >> _GROUP_BITS) % np.uint64(groups), groups)}
             for bucket, mine in _dealt((entries >> _GROUP_BITS) % np.uint64(groups), groups):
-                yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([entries[mine].tobytes()])],
-                                                 ["bucket", "entries"])
+                yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([entries[mine].tobytes()]),
+                                                  pa.array([more.get(bucket, b"")])], ["bucket", "entries", "further"])
 
     def repeated(table: pa.Table) -> pa.Table:
         found = np.sort(np.frombuffer(b"".join(table["entries"].to_pylist()), np.uint64))
+        further = np.frombuffer(b"".join(table["further"].to_pylist()), np.uint64)
+        low = np.uint64((1 << 24) - 1)
         hashes = found >> _GROUP_BITS
-        again = np.zeros(len(found), bool)
-        again[1:] = hashes[1:] == hashes[:-1]
-        again[:-1] |= again[1:]
-        found = np.unique(found[again])
-        parts = list(_dealt(found & np.uint64((1 << 24) - 1), groups))
+        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))[:len(found)]
+        counts = np.diff(np.append(first, len(found)))
+        windows = counts + np.bincount(np.searchsorted(hashes[first], further >> _GROUP_BITS), further & low, len(first))
+        heavy = hashes[first[windows * _WINDOW > _SORTED_AT_ONCE]]
+        found = np.unique(found[np.repeat(counts > 1, counts)])
+        hashes = found >> _GROUP_BITS
+        hashes |= np.isin(hashes, heavy) * _HEAVY
+        parts = list(_dealt(found & low, groups))
         return pa.table({"grp": pa.array([i for i, _ in parts], pa.int32()),
-                         "marks": pa.array([(found[mine] >> _GROUP_BITS).tobytes() for _, mine in parts], pa.binary())})
+                         "marks": pa.array([hashes[mine].tobytes() for _, mine in parts], pa.binary())})
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1).compress
@@ -222,14 +279,20 @@ def find_repeats(df: DataFrame, text: str, row_id: str, whole_characters: bool =
             yield pa.RecordBatch.from_arrays([packed if i == at + 1 else c for i, c in enumerate(batch.columns)], ["grp", *names])
 
     def cut(rows: pa.Table, shared: pa.Table) -> pa.Table:
-        """Windows around shared marks, dealt by mark, one copy for each group of documents."""
+        """Windows around shared marks, dealt by mark, one copy for each group of documents.
+
+        Windows around heavy marks are taken apart into runs, dealt by digest.
+        """
         common.free_kept()
         ids, texts, order = _rows(rows, text, row_id)
-        wanted = np.sort(np.frombuffer(b"".join(shared["marks"].to_pylist()), np.uint64))
+        wanted = np.frombuffer(b"".join(shared["marks"].to_pylist()), np.uint64)
+        heavy = set((wanted[wanted >= _HEAVY] ^ _HEAVY).tolist())
+        wanted = np.sort(wanted & (_HEAVY - np.uint64(1)))
         held: dict[bytes, int] = {}
         place: list[tuple[int, int, int, int]] = []  # row, start, length, mark
         windows: list[bytes] = []
         settled: list[tuple[int, int, int]] = []
+        apart: list[tuple[int, int, int]] = []
         for i, row in enumerate(order.tolist() if len(wanted) else []):
             body = texts[row]
             hashes, first, last = marks(body)
@@ -240,13 +303,26 @@ def find_repeats(df: DataFrame, text: str, row_id: str, whole_characters: bool =
                 earlier = held.setdefault(window, int(ids[row]))
                 if earlier < ids[row]:  # rows come by ascending id
                     settled.append((i, a, b - a))
+                elif h in heavy:
+                    apart.append((i, a, b))
                 else:
                     place.append((i, a, b - a, h))
                     windows.append(window)
-        out_buckets, out_values = [], []
+        out_buckets, out_values, out_runs = [], [], []
         if len(rows):
             own = rows["grp"][0].as_py()
             spans = np.array(settled, np.int32).reshape(-1, 3)
+            for a, b in common.runs_by_size([end - start for _, start, end in apart], 1 << 20):
+                part = np.array(apart[a:b])
+                digests, spots = _single_runs([texts[order[i]][start:end] for i, start, end in apart[a:b]], part[:, 0], part[:, 1])
+                owners = ids[order[spots[:, 0]]]
+                copied = _copied_runs(digests, owners)
+                spans = np.concatenate([spans, spots[copied].astype(np.int32)])
+                digests, owners, spots = digests[~copied], owners[~copied], spots[~copied].astype(np.int32)
+                for bucket, mine in _dealt(digests[:, 0] % np.uint64(groups), groups):
+                    out_buckets.append(bucket)
+                    out_runs.append(_pack(np.array([own], np.int64), owners[mine], digests[mine], spots[mine]))
+            out_values += [None] * len(out_runs)
             out_buckets.append(own)
             out_values.append(_pack(np.array([own], np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), spans, np.empty(0, np.uint8)))
             spots = np.array(place, np.int64).reshape(-1, 4)
@@ -255,13 +331,22 @@ def find_repeats(df: DataFrame, text: str, row_id: str, whole_characters: bool =
                 out_values.append(_pack(np.array([own], np.int64), ids[order[spots[mine, 0]]], spots[mine, 3].astype(np.uint64),
                                         spots[mine, :3].astype(np.int32),
                                         np.frombuffer(b"".join(map(windows.__getitem__, mine.tolist())), np.uint8)))
-        return pa.table({"bucket": pa.array(out_buckets, pa.int32()), "windows": pa.array(out_values, pa.binary())})
+        out_runs += [None] * (len(out_values) - len(out_runs))
+        return pa.table({"bucket": pa.array(out_buckets, pa.int32()), "windows": pa.array(out_values, pa.binary()),
+                         "runs": pa.array(out_runs, pa.binary())})
 
     def compare(table: pa.Table) -> pa.Table:
         """Spans to remove, by group of documents: (row in the group, start, length)."""
         common.free_kept()
         sources, owners, hashes, places, windows, done = [], [], [], [], [], []
-        for value in table["windows"].to_pylist():
+        single = [_unpack(value, "i8", "i8", "u8", "i4") for value in table["runs"].drop_null().to_pylist()]
+        if single:
+            source = np.concatenate([np.full(len(ids), own[0]) for own, ids, _, _ in single])
+            owner, digests, spots = (np.concatenate([x[i] for x in single]) for i in (1, 2, 3))
+            copied = _copied_runs(digests.reshape(-1, 2), owner)
+            source, spots = source[copied], spots.reshape(-1, 3)[copied]
+            done += [(g, spots[at_]) for g, at_ in _dealt(source, groups)]
+        for value in table["windows"].drop_null().to_pylist():
             source, ids, marked, spots, body = _unpack(value, "i8", "i8", "u8", "i4", "u1")
             spots = spots.reshape(-1, 3)
             if not len(ids):
@@ -343,9 +428,9 @@ def find_repeats(df: DataFrame, text: str, row_id: str, whole_characters: bool =
     packed_schema = StructType([StructField("grp", IntegerType())] + [
         StructField(f.name, BinaryType()) if f.name == text else f for f in base.schema.fields])
     packed = base.select(group.alias("grp"), *names).mapInArrow(compress, packed_schema)
-    shared = (base.select(group.alias("grp"), F.col(text)).mapInArrow(mark, "bucket int, entries binary")
+    shared = (base.select(group.alias("grp"), F.col(text)).mapInArrow(mark, "bucket int, entries binary, further binary")
               .groupBy("bucket").applyInArrow(repeated, "grp int, marks binary"))
-    windows = packed.groupBy("grp").cogroup(shared.groupBy("grp")).applyInArrow(cut, "bucket int, windows binary")
+    windows = packed.groupBy("grp").cogroup(shared.groupBy("grp")).applyInArrow(cut, "bucket int, windows binary, runs binary")
     removed = windows.groupBy("bucket").applyInArrow(compare, "grp int, removed binary")
     return packed.groupBy("grp").cogroup(removed.groupBy("grp")).applyInArrow(remove, schema)
 

@@ -75,9 +75,15 @@ def test_suffix_array_matches_sorting():
         assert repeats.suffix_array(symbols).tolist() == sorted(range(len(symbols)), key=lambda i: symbols[i:].tolist())
 
 
-def test_repeats_match_a_scan_of_all_runs(docs, rows, no_docs):
+def test_suffix_array_refuses_more_than_its_sort_keys_hold():
+    for symbols in (np.ones(3_200_000, np.int64), np.array([1, 1 << 21])):
+        with pytest.raises(ValueError, match="too many"):
+            repeats.suffix_array(symbols)
+
+
+def kept_by_scan(order: list[tuple[float, bytes]]) -> list[tuple[float, bytes]]:
+    """What each text keeps, found by looking at every run of every text."""
     first: dict[bytes, float] = {}
-    order = [(float("inf") if r[0] is None else r[0], (r[1] or "").encode()) for r in rows]
     for doc_id, body in order:
         for i in range(len(body) - repeats.LENGTH + 1):
             run = body[i:i + repeats.LENGTH]
@@ -89,6 +95,22 @@ def test_repeats_match_a_scan_of_all_runs(docs, rows, no_docs):
             if first[body[i:i + repeats.LENGTH]] < doc_id:
                 gone[i:i + repeats.LENGTH] = True
         want.append((doc_id, np.frombuffer(body, np.uint8)[~gone].tobytes()))
+    return want
+
+
+def test_repeats_of_a_passage_with_very_many_neighbours(spark):
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    passage = letters(50)
+    rows = [(i, letters(20) + passage + letters(20)) for i in range(60_000)]
+    rows += [(60_000 + i, letters(9) + "ab " * (40_000 + i) + letters(9)) for i in range(3)]  # one long window each
+    found = repeats.find_repeats(spark.createDataFrame(rows, "doc_id long, text string"), "text", "doc_id").select("doc_id", "kept").collect()
+    assert sorted((r["doc_id"], bytes(r["kept"])) for r in found) == kept_by_scan([(i, t.encode()) for i, t in rows])
+
+
+def test_repeats_match_a_scan_of_all_runs(docs, rows, no_docs):
+    order = [(float("inf") if r[0] is None else r[0], (r[1] or "").encode()) for r in rows]
+    want = kept_by_scan(order)
     found = repeats.find_repeats(docs, "text", "doc_id").collect()
     assert sorted((float("inf") if r["doc_id"] is None else r["doc_id"], bytes(r["kept"])) for r in found) == sorted(want)
     assert Counter(r["text"] for r in found) == Counter(r[1] for r in rows)  # the text itself stays, null too
