@@ -4,7 +4,7 @@ A text becomes a normalised TF-IDF vector of hashed byte trigrams. Each language
 centroids, found by clustering a bounded sample of its labelled texts; document frequencies are
 counted over all labelled texts. A text gets the language of the centroid with the largest
 cosine, and is flagged as rejected when it lies farther from it than that language's own texts
-do, or has no letters.
+of similar length do, or has no letters.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from clusterlab.llm import common
 
 BINS = 8192
 UNKNOWN = "und"
+LENGTHS = BINS.bit_length()  # classes of length: each spans a doubling of the distinct trigrams
 # ASCII letters in lower case and bytes of other characters stand for themselves, the rest is a gap.
 _FOLD = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint8)
 
@@ -44,13 +45,32 @@ def vectors(texts: list[bytes], idf: np.ndarray) -> np.ndarray:
     return weighted / np.where(norm == 0, 1, norm)
 
 
+def length_class(points: np.ndarray) -> np.ndarray:
+    return np.log2(np.maximum((points > 0).sum(axis=1), 1)).astype(int)
+
+
+def reach_by_length(cosines: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The least cosine at which a text still belongs to a language, for each class of length.
+
+    It lies somewhat below that of the least similar hundredth of the language's own texts in the
+    class. Classes without texts follow the next shorter one; below the shortest, the limit falls
+    with the root of the length, as the cosine of a part of a text does.
+    """
+    reach = np.zeros(LENGTHS)
+    seen = np.unique(lengths)
+    for i in range(seen[0], LENGTHS):
+        reach[i] = 0.85 * np.quantile(cosines[lengths == i], 0.01) if i in seen else reach[i - 1]
+    reach[:seen[0]] = reach[seen[0]] * 0.5 ** (np.arange(seen[0], 0, -1) / 2)
+    return reach
+
+
 def has_letter(text: bytes) -> bool:
     return any(map(str.isalpha, text.decode("utf-8", "ignore")))
 
 
 @dataclass
 class LanguageModel:
-    """``centroids[i]`` belongs to ``languages[i]`` and reaches down to cosine ``reach[i]``."""
+    """``centroids[i]`` belongs to ``languages[i]`` and reaches down to cosine ``reach[i, length class]``."""
 
     idf: np.ndarray
     languages: list[str]
@@ -61,25 +81,28 @@ class LanguageModel:
         names, scores, rejected = [], [], []
         for a, b in common.runs_by_size([len(t) for t in texts], 1 << 20, 128):
             part = texts[a:b]
-            near = vectors(part, self.idf) @ self.centroids.T if self.languages else np.zeros((b - a, 1))
+            points = vectors(part, self.idf)
+            near = points @ self.centroids.T if self.languages else np.zeros((b - a, 1))
             best = near.argmax(axis=1)
-            for text, i, score in zip(part, best, near.max(axis=1), strict=True):
+            for text, i, score, length in zip(part, best, near.max(axis=1), length_class(points), strict=True):
                 known = bool(self.languages) and has_letter(text)
                 names.append(self.languages[i] if known else UNKNOWN)
                 scores.append(min(1.0, max(0.0, float(score))) if known else 0.0)
-                rejected.append(not known or bool(score < self.reach[i]))
+                rejected.append(not known or bool(score < self.reach[i, length]))
         return names, scores, rejected
 
 
 def cluster(points: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
-    """Spherical k-means from evenly spaced points; returns unit centroids."""
+    """Spherical k-means from evenly spaced points; returns the unit centroids that hold a hundredth of them or more."""
     centres = points[np.linspace(0, len(points) - 1, min(k, len(points))).astype(int)]
     for _ in range(rounds):
         owner = (points @ centres.T).argmax(axis=1)
         sums = np.stack([points[owner == i].sum(axis=0) for i in range(len(centres))])
         norm = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = np.where(norm > 0, sums / np.where(norm == 0, 1, norm), centres).astype(np.float32)
-    return centres
+    # A few texts labelled with the wrong language gather around a centroid of their own.
+    members = np.bincount((points @ centres.T).argmax(axis=1), minlength=len(centres))
+    return centres[members >= 0.01 * len(points)]
 
 
 def fit(labelled: DataFrame, text: str, language: str, row_id: str, centroids: int = 6, sample: int = 1500) -> LanguageModel:
@@ -107,7 +130,7 @@ def fit(labelled: DataFrame, text: str, language: str, row_id: str, centroids: i
     sizes = {r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}
     idf = np.log((1 + sum(sizes.values())) / (1 + counts)).astype(np.float32) + 1
     if not sizes:
-        return LanguageModel(idf, [], np.zeros((0, BINS), np.float32), np.zeros(0))
+        return LanguageModel(idf, [], np.zeros((0, BINS), np.float32), np.zeros((0, LENGTHS)))
 
     share = F.coalesce(*[F.when(F.col("language") == name, F.lit(min(1.0, sample / n))) for name, n in sizes.items()])
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
@@ -118,20 +141,18 @@ def fit(labelled: DataFrame, text: str, language: str, row_id: str, centroids: i
                                  common.runs_by_size([len(t) for t in texts], 1 << 20, 128)])
         points = points[np.linalg.norm(points, axis=1) > 0]
         if not len(points):
-            return pa.table({"language": pa.array([], pa.string()), "centre": pa.array([], pa.binary()), "reach": pa.array([], pa.float64())})
+            return pa.table({"language": pa.array([], pa.string()), "centre": pa.array([], pa.binary()), "reach": pa.array([], pa.list_(pa.float64()))})
         found = cluster(points, centroids)
-        # The least similar texts of the sample set how far a language reaches; half of that
-        # cosine keeps unusual texts of the language and drops other scripts and languages.
-        reach = 0.5 * float(np.quantile((points @ found.T).max(axis=1), 0.001))
+        reach = reach_by_length((points @ found.T).max(axis=1), length_class(points)).tolist()
         return pa.table({"language": pa.array([group["language"][0].as_py()] * len(found), pa.string()),
                          "centre": pa.array([c.astype(np.float32).tobytes() for c in found], pa.binary()),
-                         "reach": pa.array([reach] * len(found), pa.float64())})
+                         "reach": pa.array([reach] * len(found), pa.list_(pa.float64()))})
 
-    learned = (rows.where(draw < share).groupBy("language").applyInArrow(centres, "language string, centre binary, reach double")
+    learned = (rows.where(draw < share).groupBy("language").applyInArrow(centres, "language string, centre binary, reach array<double>")
                .orderBy("language", "centre").collect())
     return LanguageModel(idf, [r["language"] for r in learned],
                          np.array([np.frombuffer(r["centre"], np.float32) for r in learned]).reshape(-1, BINS),
-                         np.array([r["reach"] for r in learned]))
+                         np.array([r["reach"] for r in learned]).reshape(-1, LENGTHS))
 
 
 def identify(df: DataFrame, text: str, model: LanguageModel) -> DataFrame:

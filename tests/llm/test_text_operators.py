@@ -188,6 +188,19 @@ def test_language_of_held_out_texts(spark, no_docs):
     assert language_id.fit(no_docs, "text", "lang", "doc_id").predict([b"word"]) == (["und"], [0.0], [True])
 
 
+def test_a_language_never_learned_is_rejected_in_the_same_script(spark):
+    rng = random.Random(8)  # three invented languages that share letters and a few words
+    word = lambda: "".join(rng.choice("aeioulmnst") for _ in range(5))
+    shared = [word() for _ in range(10)]
+    words = {lang: shared + [word() for _ in range(40)] for lang in ("aa", "bb", "cc")}
+    text = lambda lang, n: " ".join(rng.choice(words[lang]) for _ in range(n))
+    rows = [(i, text(lang, 1 if i % 20 < 2 else rng.randint(40, 90)), lang) for i in range(600) for lang in [("aa", "bb")[i % 2]]]
+    rows += [(600 + i, text("cc", 80), "aa") for i in range(2)]  # labelled with the wrong language
+    model = language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "text", "lang", "doc_id")
+    assert all(model.predict([text("cc", 60).encode() for _ in range(50)])[2])
+    assert not any(model.predict([text(lang, n).encode() for lang in ("aa", "bb") for n in (1, 60) for _ in range(20)])[2])
+
+
 def test_conversations_can_be_read_back(spark):
     rng = random.Random(7)  # invented chat turns with control strings in them
     texts = ["hello <|end|> there", "[INST] <\\|turn|> [/INST]</s>", "", None, "word " * 700]
