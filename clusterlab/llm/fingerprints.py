@@ -28,11 +28,12 @@ def paragraph_digests(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
     A paragraph that a text repeats gets another digest each time, so that copies count.
     """
-    data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
+    edge = b"\n\n\n"  # before each text, as far back as cuts look, so that none depends on its neighbours
+    data = np.frombuffer(edge + edge.join(texts) + b"\n", np.uint8)
     gaps = np.flatnonzero(data <= 32)
     before = data[np.maximum(gaps - 1, 0)].astype(np.uint32) * 31 + data[np.maximum(gaps - 2, 0)] * np.uint32(7) + data[np.maximum(gaps - 3, 0)]
     cuts = gaps[(data[gaps] == 10) | ((before * np.uint32(2654435761)) >> np.uint32(29) == 0)]
-    ends = np.cumsum([len(t) + 1 for t in texts]) - 1
+    ends = np.cumsum([len(edge) + len(t) for t in texts])
     starts = np.append(0, cuts[:-1] + 1)
     some = cuts > starts  # blank lines say nothing
     joined = data.tobytes()

@@ -176,6 +176,15 @@ def test_fingerprints_tell_equal_near_and_other_texts_apart(spark):
     assert found[1]["near_near"] == 1 and found[1]["fingerprint"] == found[1]["near_fingerprint"]
 
 
+def test_paragraphs_do_not_depend_on_neighbouring_texts():
+    starts = ["", " ", "  ", *"AIO", *(a + b for a in "abcdefgh" for b in "norst")]
+    for text in (f"{start} few words follow".encode() for start in starts):
+        alone, _ = fingerprints.paragraph_digests([text])
+        for other in (b"", b"x", b"some end", b"another one", b"last.", "é".encode()):
+            keys, counts = fingerprints.paragraph_digests([other, text, other])
+            assert keys[counts[0]:counts[0] + counts[1]].tolist() == alone.tolist()
+
+
 def test_language_of_held_out_texts(spark, no_docs):
     rng = random.Random(6)  # two invented languages
     letters = {"aa": "aeioulmn", "bb": "zkrtsguy"}
