@@ -77,6 +77,14 @@ def text_runs(column: pa.Array, most_bytes: int, most_items: int = 1 << 30) -> I
         yield utf8(column.slice(a, b - a))
 
 
+def batch_runs(batch: pa.RecordBatch, column: int, most_bytes: int) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Consecutive rows of a batch with their texts as UTF-8, in runs of bounded total size; null counts as empty."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
+    for a, b in runs_by_size(sizes, most_bytes):
+        part = batch.slice(a, b - a)
+        yield part, utf8(part.column(column))
+
+
 def word_values(data: np.ndarray) -> np.ndarray:
     """The little-endian 64-bit word that starts at every byte (the last seven are left out)."""
     if len(data) < 8:
