@@ -8,7 +8,7 @@ count. Pieces then find their place by their rank among pieces of the same lengt
 
 from __future__ import annotations
 
-import re
+import json
 import uuid
 import zlib
 from collections import Counter, defaultdict
@@ -17,85 +17,94 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Tokenizer
 
 from clusterlab.llm import common
+from clusterlab.llm.word_table import WordTable, ranges
 from clusterlab.session import reliable_checkpoint
 
 SEQUENCE = 2048
 END_OF_DOCUMENT = 1
 REMEMBERED_WORDS = 1_000_000
-# White space as the tokenizer sees it; str.split() would also cut at four control characters.
-_GAPS = re.compile("[\t-\r \x85\xa0  -     　]+")
-_SPLIT_CONTROLS = re.compile("[\x1c-\x1f]")
+_RUN_BYTES = 4 << 20
+_END = "\x01"  # marks the end of a piece while it is merged; plain words hold no control characters
+# What the tokenizer merges separately, in lower-case text.
+_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
-def _stable(letter: str) -> bool:
-    """Whether a letter stays one letter when normalised: all Latin ones but the dotted capital I."""
-    return letter < "\u0250"
+def _gaps(data: np.ndarray) -> None:
+    """Turn all white space of the tokenizer into spaces, in place, in UTF-8 text."""
+    data[(data >= 9) & (data <= 13)] = 32
+    lead = np.flatnonzero(data[:-1] >= 0xC2)
+    lead = lead[np.isin(data[lead], [0xC2, 0xE1, 0xE2, 0xE3])]
+    second, third = data[lead + 1], data[np.minimum(lead + 2, len(data) - 1)]
+    code = np.where(data[lead] == 0xC2, second, (data[lead] & 15).astype(np.int64) << 12 | (second & 63).astype(np.int64) << 6 | third & 63)
+    for character in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000):
+        found = lead[code == character]
+        for i in range(len(chr(character).encode())):
+            data[found + i] = 32
 
 
-def _parts(word: str) -> tuple[str, ...]:
-    """A word as parts with the same ids that more words share: lower case, closing mark apart.
+def _plain(word: str) -> bool:
+    """Whether lower-casing is all that the tokenizer does to a word before it cuts it into pieces."""
+    return word.isprintable() and max(word) < "\u0250" and "\u0130" not in word and "<|" not in word
 
-    The tokenizer ignores case and never joins a letter to a mark after it. Its own control
-    strings do depend on case.
+
+def _letters() -> dict[str, int]:
+    """The byte for each character in which byte-level vocabularies write bytes.
+
+    Printable Latin-1 characters stand for themselves, the other bytes for characters from 256 on.
     """
-    if word.isascii() and "<|" not in word:
-        word = word.lower()
-    before = word[-2:-1]
-    apart = word[-1] in ",." and before.isalpha() and _stable(before) and before != "\u0130"
-    return (word[:-1], word[-1]) if apart else (word,)
+    own = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(own)))}
 
 
 class WordTokens:
-    """Token ids of words as little-endian 32-bit numbers, remembered between texts.
+    """Token ids of texts, from a table of distinct words.
 
-    The tokenizer drops white space and never looks across it, so a text's ids are those of
-    its words in turn. About ``remembered`` words are kept, at some 250 bytes each.
+    The tokenizer drops white space and never looks across it, so a text's ids are those of its
+    words in turn.
     """
 
     def __init__(self, tokenizer_json: str, remembered: int = REMEMBERED_WORDS):
-        self.remembered = remembered
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        # For plain words, which need no regular expressions to be cut apart.
-        self.quick = Tokenizer.from_str(tokenizer_json)
-        self.quick.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
-        self.quick.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-        self.cache: dict[str, bytes] = {}
-
-    def _split(self, words: list[str], plain: bool) -> list[bytes]:
-        """The ids of each word; plain words end at their only closing token."""
-        if plain:
-            found = self.quick.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
-            ids = np.array(found, "<u4")
-            ends = np.append(0, np.flatnonzero(self.closes[ids]) + 1)
-        else:
-            found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4")
-            ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1))
-        cuts, joined = (4 * ends).tolist(), ids.tobytes()
-        return [joined[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [[w for w in _GAPS.split(t) if w] if _SPLIT_CONTROLS.search(t) else t.split() for t in texts]
-        if len(self.cache) > self.remembered:
-            self.cache.clear()
-        parts = {w: _parts(w) for w in set(chain.from_iterable(words)).difference(self.cache)}
-        unknown = set(chain.from_iterable(parts.values())).difference(self.cache)
-        for plain in (True, False):
-            chosen = [w for w in unknown if (w.isalpha() and _stable(max(w)) and "\u0130" not in w) == plain]
-            for at in range(0, len(chosen), 2048):
-                part = chosen[at:at + 2048]
-                self.cache.update(zip(part, self._split(part, plain), strict=True))
-        self.cache.update((w, b"".join(map(self.cache.__getitem__, p))) for w, p in parts.items() if p != (w,))
-        return [b"".join(map(self.cache.__getitem__, found)) for found in words]
+        letters = _letters()
+        ranks = {}
+        for token, i in json.loads(tokenizer_json)["model"]["vocab"].items():
+            body = token.removesuffix("</w>")
+            if all(c in letters for c in body):
+                ranks[bytes(map(letters.__getitem__, body)) + _END.encode() * (body != token)] = i
+        # Ids follow the order of merges, and the end mark joins the last byte before all else.
+        self.merge = tiktoken.Encoding("words", pat_str=f"[^{_END} ]+{_END}| ", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.gap = ranks[b" "]
+        self.table = WordTable(self._segment, remembered)
+
+    def _segment(self, marked: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of marked words, and the number of ids of each; spaces alone have none."""
+        words = [w.lstrip(b" ").decode() for w in marked]
+        plain = np.array([bool(w) and _plain(w) for w in words], bool)
+        sizes = np.zeros(len(words), np.int64)
+        quick = " ".join([w for w, p in zip(words, plain, strict=True) if p])
+        merged = np.array(self.merge(_PIECES.sub(rf"\g<0>{_END}", quick.lower())) if quick else [], np.int64)
+        cuts = np.flatnonzero(np.append(merged, self.gap) == self.gap)
+        if quick:
+            sizes[plain] = np.diff(np.append(-1, cuts)) - 1
+        other = [i for i, (w, p) in enumerate(zip(words, plain, strict=True)) if w and not p]
+        found = self.tokenizer.encode_batch([words[i] for i in other], add_special_tokens=False)
+        sizes[other] = [len(f.ids) for f in found]
+        out = np.empty(int(sizes.sum()), np.uint32)
+        starts = np.cumsum(sizes) - sizes
+        out[ranges(starts[plain], sizes[plain])] = merged[merged != self.gap]
+        out[ranges(starts[other], sizes[other])] = list(chain.from_iterable(f.ids for f in found))
+        return out, sizes
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all UTF-8 texts one after another, and the number of ids of each."""
+        return self.table.encode(texts, _gaps)
 
 
 def token_pieces(df: DataFrame, text: str, row_id: str, tokenizer_json: str, length: int = SEQUENCE,
@@ -109,25 +118,29 @@ def token_pieces(df: DataFrame, text: str, row_id: str, tokenizer_json: str, len
     key = uuid.uuid4().hex
     id_type = df.schema[row_id].dataType.simpleString()
     schema = f"{row_id} {id_type}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids
+    names = [row_id, "start", "length", "ids_crc32", "doc_tokens", *["ids"] * with_ids]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = common.kept_in_worker("word_tokens", key, lambda: WordTokens(shared.value, remembered))
-        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
-            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_pylist()
-            for a, b in common.runs_by_size(sizes, 2 << 20):
-                rows = []
-                texts = [t or "" for t in batch.column(1).slice(a, b - a).to_pylist()]
-                for i, ids in enumerate(words.encode(texts), a):
-                    ids += end
-                    for at in range(0, len(ids), 4 * length):
-                        piece = ids[at:at + 4 * length]
-                        rows.append((i, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece))
-                owner, *values = zip(*rows, strict=True)
-                arrays = [batch.column(0).take(pa.array(owner)), *(pa.array(v, pa.int64()) for v in values[:4])]
-                names = [row_id, "start", "length", "ids_crc32", "doc_tokens"]
+            for part, texts in common.batch_runs(batch, 1, _RUN_BYTES):
+                ids, sizes = words.encode(texts)
+                sizes += 1
+                ends = np.cumsum(sizes)
+                full = np.full(ends[-1], END_OF_DOCUMENT, "<u4")
+                inner = np.ones(len(full), bool)
+                inner[ends - 1] = False
+                full[inner] = ids
+                owner = np.repeat(np.arange(len(sizes)), -(-sizes // length))
+                start = length * (np.arange(len(owner)) - np.searchsorted(owner, owner))
+                lengths = np.minimum(sizes[owner] - start, length)
+                first = 4 * ((ends - sizes)[owner] + start)
+                data = memoryview(full.tobytes())
+                pieces = [data[a:b] for a, b in zip(first.tolist(), (first + 4 * lengths).tolist(), strict=True)]
+                arrays = [part.column(0).take(pa.array(owner)), pa.array(start), pa.array(lengths),
+                          pa.array(map(zlib.crc32, pieces), pa.int64()), pa.array(sizes[owner])]
                 if with_ids:
-                    arrays, names = [*arrays, pa.array(values[4], pa.binary())], [*names, "ids"]
+                    arrays.append(pa.array(map(bytes, pieces), pa.binary()))
                 yield pa.RecordBatch.from_arrays(arrays, names)
 
     return df.select(row_id, text).mapInArrow(cut, schema)

@@ -47,8 +47,9 @@ def test_encoded_rows_keep_ids_and_piece_ends(spark, docs, no_docs):
 
 def test_word_tokens_match_the_whole_text(odd_texts):
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    for text, ids in zip(odd_texts, packing.WordTokens(packing.read_tokenizer()).encode(odd_texts), strict=True):
-        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    ids, sizes = packing.WordTokens(packing.read_tokenizer()).encode([t.encode() for t in odd_texts])
+    for text, found in zip(odd_texts, np.split(ids, np.cumsum(sizes)[:-1]), strict=True):
+        assert found.tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
 def test_packing_places_every_token_once(docs, no_docs):
