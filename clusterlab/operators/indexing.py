@@ -48,12 +48,15 @@ def dense_index(df: DataFrame, order_cols: list[str], idx_col: str = "idx",
     return indexed.select((F.col("_offset") + position).alias(idx_col), *out_cols)
 
 
-def value_buckets(df: DataFrame, value_col: str, buckets: int, rel_error: float = 0.001) -> list[float]:
-    """Split points that cut ``value_col`` into about ``buckets`` ranges of similar row counts."""
+def value_buckets(df: DataFrame, value_col: str, buckets: int, rel_error: float | None = None) -> list[float]:
+    """Split points that cut ``value_col`` into about ``buckets`` ranges of similar row counts.
+
+    The ranks of the points are off by a quarter of a range at most, unless ``rel_error`` is given.
+    """
     if buckets <= 1:
         return []
     probs = [i / buckets for i in range(1, buckets)]
-    qs = df.approxQuantile(value_col, probs, rel_error)
+    qs = df.approxQuantile(value_col, probs, rel_error or 0.25 / buckets)
     return sorted(set(q for q in qs if q is not None))
 
 

@@ -80,6 +80,8 @@ def distance_to_nearest_2d(x_col: str, y_col: str, centroids: dict[int, tuple[fl
 
 
 def _by_group_sql(group_col: str, per_group: dict, make) -> str:
+    if not per_group:  # no cluster is left
+        return "NULL"
     whens = " ".join(f"WHEN {group_col} = '{g}' THEN {make(c)}" for g, c in per_group.items())
     return f"CASE {whens} END"
 

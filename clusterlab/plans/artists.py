@@ -13,6 +13,7 @@ from clusterlab.operators import ranking as R
 from clusterlab.plans.catalogue import KNOWN_FAMILIARITY_SQL
 from clusterlab.session import checkpoint_dir, reliable_checkpoint, work_dir
 from clusterlab.sources import tables
+from clusterlab.sources.versions import path_exists
 
 SEEDS = 30
 MAX_UPDATES = 11
@@ -237,10 +238,7 @@ def _content_hash(df: DataFrame) -> str:
 
 def _saved_rounds(spark: SparkSession, state: str):
     """Last completed round and its centres, from the job's state folder (or None)."""
-    try:
-        rows = spark.read.parquet(state).collect()
-    except Exception:  # no state written yet
-        return None
+    rows = spark.read.parquet(state).collect() if path_exists(spark, state) else []
     if not rows:
         return None
     last = max(r["round"] for r in rows)

@@ -17,7 +17,8 @@ from clusterlab.streaming import hotness_feed as S
 FEED_FILES = "hotness_updates.parque[t]"
 
 
-def _feed(spark, data_dir):
+def feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measurements as a stream."""
     return S.read_feed(spark, f"{data_dir.rstrip('/')}/{FEED_FILES}")
 
 
@@ -28,7 +29,7 @@ def stream_hotness_ingest(spark: SparkSession, data_dir: str, out_dir: str | Non
     and the stream checkpoint; running again with the same ``out_dir`` resumes.
     """
     out_dir = out_dir or work_dir(spark, "hotness_landed")
-    S.run_to_end(S.land(_feed(spark, data_dir), f"{out_dir}/landed", f"{out_dir}/_checkpoints/landed"))
+    S.run_to_end(S.land(feed(spark, data_dir), f"{out_dir}/landed", f"{out_dir}/_checkpoints/landed"))
     return S.landed_rows(spark, f"{out_dir}/landed")
 
 
@@ -38,7 +39,9 @@ STREAM_HOTNESS_INGEST_SQL = "SELECT DISTINCT * FROM hotness_updates"
 def stream_track_hotness_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per track, the latest valid song-hotness measurement, kept as the feed streams in."""
     out_dir = out_dir or work_dir(spark, "hotness_latest")
-    S.run_to_end(S.keep_latest(_feed(spark, data_dir), f"{out_dir}/latest", f"{out_dir}/_checkpoints/latest"))
+    S.run_to_end(S.keep_latest(feed(spark, data_dir), f"{out_dir}/latest", f"{out_dir}/_checkpoints/latest"))
+    if not S.path_exists(spark, f"{out_dir}/latest"):  # no valid measurement yet
+        return S.latest_valid_song_hotness(S.landed_rows(spark, f"{out_dir}/latest"))
     return spark.read.parquet(f"{out_dir}/latest").select("track_id", "song_hotness", "measured_at", "update_id")
 
 
@@ -52,7 +55,7 @@ SELECT track_id, song_hotness, measured_at, update_id FROM (
 def stream_hourly_artist_hotness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly mean song hotness per artist; rows received over two hours after the hour are set aside."""
     out_dir = out_dir or work_dir(spark, "hotness_hourly")
-    S.run_to_end(S.hourly_partials(_feed(spark, data_dir), out_dir, f"{out_dir}/_checkpoints/hourly"))
+    S.run_to_end(S.hourly_partials(feed(spark, data_dir), out_dir, f"{out_dir}/_checkpoints/hourly"))
     return S.closed_windows(spark, out_dir)
 
 
@@ -86,7 +89,7 @@ def stream_assign_combined_hotness(spark: SparkSession, data_dir: str, out_dir:
     """Each streamed measurement labelled with its nearest fixed hotness centroid."""
     out_dir = out_dir or work_dir(spark, "hotness_assigned")
     cents = seeds_2d(spark, data_dir)
-    S.run_to_end(S.assign_stream(_feed(spark, data_dir), cents, f"{out_dir}/assigned",
+    S.run_to_end(S.assign_stream(feed(spark, data_dir), cents, f"{out_dir}/assigned",
                                  f"{out_dir}/_checkpoints/assigned"))
     return spark.read.parquet(f"{out_dir}/assigned").drop("batch_id")
 

@@ -41,15 +41,15 @@ def read_delivered(spark: SparkSession, path: str) -> DataFrame:
 
 def fields(line: str = "line"):
     """The line split on ``;`` (no quote handling), every field trimmed."""
-    return F.transform(F.split(F.col(line), ";"), lambda x: F.trim(x))
+    return F.transform(F.split(F.col(line), ";"), trimmed)
 
 
 def first_field(line: str = "line"):
-    return F.trim(F.get(F.split(F.col(line), ";"), 0))
+    return trimmed(F.get(F.split(F.col(line), ";"), 0))
 
 
 def is_blank(line: str = "line"):
-    return F.length(F.trim(F.col(line))) == 0
+    return F.length(trimmed(line)) == 0
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ copy without stream state, and keeps rows however late or out of order their fil
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +19,7 @@ from pyspark.sql.types import StructType
 from clusterlab.functions import columns as C
 from clusterlab.operators import kmeans as K
 from clusterlab.sources.tables import HOTNESS_UPDATES
+from clusterlab.sources.versions import path_exists
 from clusterlab.session import reliable_checkpoint
 
 LATE_AFTER_SECONDS = 2 * 3600
@@ -36,11 +36,6 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
-
-
 def landed_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """The landed measurements, without the columns that lay them out."""
     if not path_exists(spark, table_dir):
@@ -115,11 +110,10 @@ def upsert_by_key(batch: DataFrame, table_dir: str, key: str, order_cols: list[s
     if not touched:
         return
     cols = [c for c in incoming.columns if c != "bucket"]
-    try:
+    both = incoming.select(*cols, "bucket")
+    if path_exists(spark, table_dir):
         current = spark.read.parquet(table_dir).filter(F.col("bucket").isin(touched))
-        both = current.select(*cols, "bucket").unionByName(incoming.select(*cols, "bucket"))
-    except AnalysisException:  # first batch: the table does not exist yet
-        both = incoming.select(*cols, "bucket")
+        both = current.select(*cols, "bucket").unionByName(both)
     order = F.struct(*[F.col(c) for c in order_cols], *[F.col(c) for c in cols if c not in order_cols and c != key])
     merged = (both.groupBy("bucket", key).agg(F.max(order).alias("_w"))
               .select("bucket", key, *[F.col(f"_w.{c}").alias(c) for c in cols if c != key]))
