@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterlab.llm import common
+from clusterlab.operators.hot_keys import spread_join
 from clusterlab.session import reliable_checkpoint
 
 SHINGLE_WORDS = 4
@@ -234,10 +235,10 @@ def near_duplicates(df: DataFrame, text: str, row_id: str, words: int = SHINGLE_
     coded = reliable_checkpoint(with_fingerprints(df.select(row_id, text), text, words).select(row_id, "simhash"))
     nodes = coded.groupBy("simhash").agg(F.min(row_id).alias("_first"))
     found = components(links(nodes, most_bits)).withColumnRenamed("node", "simhash")
-    rooted = nodes.join(found, "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
+    rooted = reliable_checkpoint(nodes.join(found, "simhash", "left").withColumn("root", F.coalesce("root", "simhash")))
     smallest = rooted.groupBy("root").agg(F.min("_first").alias("component_id"))
-    named = rooted.join(smallest, "root").select("simhash", "component_id", "root")
-    return coded.join(named, "simhash").select(row_id, "simhash", "component_id", "root")
+    named = spread_join(rooted, smallest, "root", "simhash").select("simhash", "component_id", "root")
+    return spread_join(coded, named, "simhash", row_id).select(row_id, "simhash", "component_id", "root")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

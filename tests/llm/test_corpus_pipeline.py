@@ -30,3 +30,15 @@ def test_stages_keep_clean_documents_and_one_of_each_copy(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     docs.write.parquet(f"{folder}/documents.parquet")
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, folder).collect()} == set(found["repeats"])
+
+
+def test_columns_named_like_results_keep_their_values(spark):
+    rng = random.Random(9)
+    text = sentence(rng, 80)
+    names = ("score", "simhash", "lang_pred", "rejected", "kept", "spans", "root", "component_id")
+    rows = [(i, t, "xx", "s", len(t), *(f"{n}{i}" for n in names)) for i, t in enumerate([text, text, f"{sentence(rng, 80)} {text}"])]
+    docs = spark.createDataFrame(rows, f"{SCHEMA}, " + ", ".join(f"{n} string" for n in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns
+        assert all(r[n] == f"{n}{r['doc_id']}" for r in found.collect() for n in names)
