@@ -6,7 +6,7 @@ can be run again by itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -14,10 +14,21 @@ from clusterlab.llm import language_id, packing, repeats, simhash
 from clusterlab.session import reliable_checkpoint, work_dir
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """Documents with all but id and text in one column, safe from operators that add columns."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("_others"))
+
+
+def restored(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, some of them changed."""
+    own = {c: F.col(c) if c in ("doc_id", "text") else F.col("_others")[c] for c in docs.columns}
+    return rows.select(*[value.alias(name) for name, value in (own | changed).items()])
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in one of the languages of the labelled ones; null and letterless texts go."""
     model = language_id.fit(docs, "text", "lang", "doc_id")
-    return language_id.identify(docs, "text", model).where(~F.col("rejected")).select(*docs.columns)
+    return restored(language_id.identify(set_aside(docs), "text", model).where(~F.col("rejected")), docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,13 +36,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null id comes after all others. Of rows that repeat the kept id and text, one stays.
     """
-    groups = simhash.near_duplicates(docs, "text", "doc_id")
-    first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "simhash")).alias("first"))
-    kept = first.select(F.col("first.doc_id").alias("kept_id"), F.col("first.simhash").alias("kept_code"))
-    coded = simhash.with_fingerprints(docs, "text")
-    rows = coded.join(kept, coded["doc_id"].eqNullSafe(kept["kept_id"]) & (coded["simhash"] == kept["kept_code"]), "left_semi")
-    number = F.row_number().over(Window.partitionBy("doc_id", "simhash").orderBy("text"))
-    return rows.withColumn("_copy", number).where(F.col("_copy") == 1).select(*docs.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    rows = docs.withColumn("_row", row)
+    kept = simhash.near_duplicates(rows, "text", "_row").select(F.col("component_id").alias("_row")).distinct()
+    number = F.row_number().over(Window.partitionBy("_row").orderBy("text"))
+    return rows.join(kept, "_row", "left_semi").withColumn("_copy", number).where(F.col("_copy") == 1).select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,10 +48,11 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     A character that is cut in half by the end of a passage goes with it.
     """
-    found = repeats.find_repeats(docs, "text", "doc_id", whole_characters=True)
-    left = F.when(F.size("spans") == 0, F.col("text")).otherwise(F.col("kept").cast("string"))
-    return (found.withColumn("text", left).where((F.length("text") > 0) | (F.size("spans") == 0))
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
+    found = repeats.find_repeats(set_aside(docs), "text", "doc_id", whole_characters=True)
+    whole = F.size("spans") == 0
+    text = F.when(whole, F.col("text")).otherwise(F.col("kept").cast("string"))
+    return restored(found.where(whole | (F.length(text) > 0)), docs, text=text,
+                    n_chars=F.length(text).cast(docs.schema["n_chars"].dataType))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
