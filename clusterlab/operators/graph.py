@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clusterlab.functions.columns import shared_count, union_count
+from clusterlab.operators.hot_keys import copy, deal, hot_keys
 from clusterlab.session import persisted, reliable_checkpoint
 
 
@@ -80,7 +81,36 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+class SearchLinks:
+    """Edges laid out for searches: dealt by ``dst`` once and cached for every hop of every search.
+
+    A hop then moves only the artists it has reached. Edges of an artist that lists very many
+    others are dealt into parts. Use it in a ``with`` block, which frees the cache at its end.
+    """
+
+    def __init__(self, edges: DataFrame):
+        partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.hot = reliable_checkpoint(hot_keys(edges, "dst"))
+        self.placed = persisted(deal(edges.select("src", "dst"), self.hot, "dst", "src").repartition(partitions, "dst", "_part"))
+
+    def __enter__(self) -> SearchLinks:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.placed.unpersist()
+
+    def into(self, reached: DataFrame) -> DataFrame:
+        """The rows of ``reached`` (``artist_id`` and others) once for each edge into them, with its ``src``."""
+        return self.placed.join(copy(reached.withColumnRenamed("artist_id", "dst"), self.hot, "dst"), ["dst", "_part"])
+
+
 def nearest_centre_hops(edges: DataFrame, centres: DataFrame, max_hops: int | None = None) -> DataFrame:
+    """:func:`search_from_centres` over edges that are searched once."""
+    with SearchLinks(edges) as links:
+        return search_from_centres(links, centres, max_hops)
+
+
+def search_from_centres(links: SearchLinks, centres: DataFrame, max_hops: int | None = None) -> DataFrame:
     """For every artist that reaches a centre along ``src -> dst``, the nearest centre.
 
     Multi-source search run backwards from the centres: hop ``h`` takes the artists first
@@ -90,39 +120,34 @@ def nearest_centre_hops(edges: DataFrame, centres: DataFrame, max_hops: int | No
     already reached. Centres travel as dense integer codes in id order, so the minimum is
     a hash aggregate combined map-side before the shuffle on the artist, and the anti-join
     reuses that partitioning; the search stops when a hop's checkpoint is empty (a scan of
-    the files just written). ``centres`` is a short list (its codes are
+    the files just written). The hop number is read from the rows, so that Spark compiles a
+    hop once and not anew for each number. ``centres`` is a short list (its codes are
     numbered in one task and broadcast back at the end). Each hop's new artists are a
     reliable checkpoint, so every plan stays short and a lost executor costs at most the
     current hop; every few hops the layers reached so far are merged into one checkpoint,
     which keeps the anti-join input a single scan. Returns ``(artist_id, center_id,
     hops)``; a centre gets itself at 0 hops.
     """
-    e = cached = persisted(edges.select("src", "dst"))
-    try:
-        codes = reliable_checkpoint(
-            centres.select("artist_id").distinct()
-            .withColumn("code", F.dense_rank().over(Window.orderBy("artist_id")).cast("int")))
-        start = codes.select("artist_id", "code", F.lit(0).alias("hops"))
-        done = reliable_checkpoint(start)
-        frontier, layers, hop = done, [], 0
-        while max_hops is None or hop < max_hops:
-            hop += 1
-            reached = _union([done] + layers)
-            step = (e.join(frontier.select(F.col("artist_id").alias("dst"), "code"), "dst")
-                    .groupBy(F.col("src").alias("artist_id")).agg(F.min("code").alias("code"))
-                    .join(reached.select("artist_id"), "artist_id", "left_anti")
-                    .withColumn("hops", F.lit(hop)))
-            frontier = reliable_checkpoint(step)
-            if frontier.isEmpty():
-                break
-            layers.append(frontier)
-            if len(layers) >= CHECKPOINT_EVERY:
-                done = reliable_checkpoint(_union([done] + layers))
-                layers = []
-        names = codes.select(F.col("artist_id").alias("center_id"), "code")
-        return _union([done] + layers).join(F.broadcast(names), "code").select("artist_id", "center_id", "hops")
-    finally:
-        cached.unpersist()
+    codes = reliable_checkpoint(
+        centres.select("artist_id").distinct()
+        .withColumn("code", F.dense_rank().over(Window.orderBy("artist_id")).cast("int")))
+    done = frontier = codes.select("artist_id", "code", F.lit(0).alias("hops"))
+    layers, hop = [], 0
+    while max_hops is None or hop < max_hops:
+        hop += 1
+        reached = _union([done] + layers)
+        step = (links.into(frontier).groupBy(F.col("src").alias("artist_id"))
+                .agg(F.min("code").alias("code"), (F.min("hops") + 1).alias("hops"))
+                .join(reached.select("artist_id"), "artist_id", "left_anti"))
+        frontier = reliable_checkpoint(step)
+        if frontier.isEmpty():
+            break
+        layers.append(frontier)
+        if len(layers) >= CHECKPOINT_EVERY:
+            done = reliable_checkpoint(_union([done] + layers))
+            layers = []
+    names = codes.select(F.col("artist_id").alias("center_id"), "code")
+    return _union([done] + layers).join(F.broadcast(names), "code").select("artist_id", "center_id", "hops")
 
 
 def assign_vertices(vertices: DataFrame, hops: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +9,9 @@ from clusterlab.operators import cleaning as CL
 from clusterlab.operators import graph as G
 from clusterlab.operators import ranking as R
 from clusterlab.plans.catalogue import KNOWN_FAMILIARITY_SQL
-from clusterlab.session import checkpoint_dir, reliable_checkpoint, work_dir
+from clusterlab.session import reliable_checkpoint, work_dir
 from clusterlab.sources import tables
-from clusterlab.sources.versions import path_exists
+from clusterlab.sources.versions import read_latest, read_or_write, write_next
 
 SEEDS = 30
 MAX_UPDATES = 11
@@ -115,15 +113,14 @@ def graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.commonality_edges(edges_with_terms(spark, data_dir))
 
 
-def commonality_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The artist graph, persisted as a Parquet edge table for reuse by graph jobs.
+def commonality_graph(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
+    """The artist graph, kept as an edge table that the other graph jobs can read.
 
-    The table goes to ``out_dir`` (by default a new folder under the checkpoint folder;
-    an existing folder is refused, never replaced); the job returns the table as written.
+    Each run writes the table's next version in ``graph_dir`` (by default a new folder under the
+    checkpoint folder) and returns it as written. Give the jobs below the same ``graph_dir`` and
+    they read its newest version instead of building the graph again.
     """
-    out_dir = out_dir or work_dir(spark, "commonality_graph")
-    graph_edges(spark, data_dir).write.parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    return write_next(graph_edges(spark, data_dir), graph_dir or work_dir(spark, "commonality_graph"))
 
 
 COMMONALITY_GRAPH_SQL = (f"SELECT similar_id AS src, artist_id AS dst, "
@@ -178,14 +175,19 @@ def artist_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 ARTIST_VERTICES_SQL = "SELECT DISTINCT trim(artist_id) AS artist_id FROM song_info WHERE length(trim(artist_id)) > 0"
 
 
-def seed_outgoing_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def _edges(spark: SparkSession, data_dir: str, graph_dir: str | None) -> DataFrame:
+    """Edges for a job that reads them once: saved ones if there is a folder for them."""
+    return saved_graph(spark, data_dir, graph_dir) if graph_dir else graph_edges(spark, data_dir)
+
+
+def seed_outgoing_edges(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Graph edges leaving any trendsetter."""
-    return G.edges_from(graph_edges(spark, data_dir), seed_ids(spark, data_dir))
+    return G.edges_from(_edges(spark, data_dir, graph_dir), seed_ids(spark, data_dir))
 
 
-def seed_incident_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_incident_edges(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Graph edges touching any trendsetter at either end."""
-    return G.edges_touching(graph_edges(spark, data_dir), seed_ids(spark, data_dir))
+    return G.edges_touching(_edges(spark, data_dir, graph_dir), seed_ids(spark, data_dir))
 
 
 SEED_OUTGOING_EDGES_SQL = (f"SELECT * FROM ({COMMONALITY_GRAPH_SQL}) WHERE src IN "
@@ -195,101 +197,81 @@ SEED_INCIDENT_EDGES_SQL = (f"SELECT * FROM ({COMMONALITY_GRAPH_SQL}) WHERE src I
                            f"(SELECT artist_id FROM ({TRENDSETTERS_SQL}))")
 
 
-def strongest_edge(spark: SparkSession, data_dir: str) -> DataFrame:
+def strongest_edge(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Per artist, its outgoing edge with the most shared terms (ties to the lowest dst)."""
-    return G.strongest_edges(graph_edges(spark, data_dir))
+    return G.strongest_edges(_edges(spark, data_dir, graph_dir))
 
 
 STRONGEST_EDGE_SQL = (f"SELECT src, dst, commonality FROM (SELECT *, row_number() OVER (PARTITION BY src "
                       f"ORDER BY commonality DESC, dst) AS rn FROM ({COMMONALITY_GRAPH_SQL})) WHERE rn = 1")
 
 
-def _graph(spark, data_dir) -> DataFrame:
-    """The commonality graph, written once to the checkpoint folder and read back."""
-    return reliable_checkpoint(graph_edges(spark, data_dir))
+def saved_graph(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
+    """The newest edge table in ``graph_dir``, written there first if there is none."""
+    return read_or_write(spark, graph_dir or work_dir(spark, "commonality_graph"), lambda: graph_edges(spark, data_dir))
+
+
+def _centres(spark: SparkSession, ids: list[str]) -> DataFrame:
+    return spark.createDataFrame([(i,) for i in ids], "artist_id string")
 
 
-def nearest_seed_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_seed_hops(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Every catalogue artist with the trendsetter it reaches in the fewest hops."""
-    edges = _graph(spark, data_dir)
-    seeds = spark.createDataFrame([(s,) for s in seed_ids(spark, data_dir)], "artist_id string")
-    hops = G.nearest_centre_hops(edges, seeds)
+    hops = G.nearest_centre_hops(saved_graph(spark, data_dir, graph_dir), _centres(spark, seed_ids(spark, data_dir)))
     return G.assign_vertices(artist_vertices(spark, data_dir), hops)
 
 
-def cluster_medoids(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_medoids(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
     """One clustering update: each trendsetter cluster's best-connected member."""
-    edges = _graph(spark, data_dir)
-    seeds = spark.createDataFrame([(s,) for s in seed_ids(spark, data_dir)], "artist_id string")
-    assigned = G.assign_vertices(artist_vertices(spark, data_dir), G.nearest_centre_hops(edges, seeds))
-    return G.cluster_medoids(assigned, edges)
-
-
-def _state_dir(spark: SparkSession, data_dir: str, name: str, params: str) -> str:
-    key = hashlib.sha1(f"{data_dir}|{params}".encode()).hexdigest()[:16]
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{key}"
-
-
-def _content_hash(df: DataFrame) -> str:
-    """Row count and an order-independent sum of row hashes: one aggregate, no sort."""
-    r = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
-    return f"{r['n']}:{r['h']}"
-
-
-def _saved_rounds(spark: SparkSession, state: str):
-    """Last completed round and its centres, from the job's state folder (or None)."""
-    rows = spark.read.parquet(state).collect() if path_exists(spark, state) else []
-    if not rows:
-        return None
-    last = max(r["round"] for r in rows)
-    done = any(r["round"] == last and r["final"] for r in rows)
-    return last, sorted(r["artist_id"] for r in rows if r["round"] == last), done
+    edges = saved_graph(spark, data_dir, graph_dir)
+    hops = G.nearest_centre_hops(edges, _centres(spark, seed_ids(spark, data_dir)))
+    return G.cluster_medoids(G.assign_vertices(artist_vertices(spark, data_dir), hops), edges)
 
 
 def graph_clusters(spark: SparkSession, edges: DataFrame, vertices: DataFrame, seeds: list[str],
-                   max_updates: int = MAX_UPDATES, state: str | None = None) -> DataFrame:
+                   max_updates: int = MAX_UPDATES, rounds_dir: str | None = None) -> DataFrame:
     """Cluster vertices around centres, moving each centre to its cluster's medoid.
 
     Rounds assign every vertex to its nearest centre and move each centre to the best
-    connected member, until the centre set repeats or ``max_updates`` updates are made;
-    a last assignment gives the result. With ``state`` each completed round appends its
-    centres there, and a rerun resumes after the last completed round.
+    connected member, until the centre set repeats or ``max_updates`` updates are made. If
+    the centres still moved in the last update, the vertices are assigned once more. With
+    ``rounds_dir`` the centres of each completed round are written there, and a later call
+    goes on after the last one.
     """
-    centres, rounds, done = sorted(seeds), 0, False
-    if state:
-        saved = _saved_rounds(spark, state)
-        if saved:
-            rounds, centres, done = saved
-    while not done and rounds < max_updates:
-        cdf = spark.createDataFrame([(c,) for c in centres], "artist_id string")
-        assigned = G.assign_vertices(vertices, G.nearest_centre_hops(edges, cdf))
-        moved = sorted(r["new_center_id"] for r in G.cluster_medoids(assigned, edges).collect())
-        rounds += 1
-        done = moved == centres or rounds >= max_updates
-        centres = moved
-        if state:
-            rows = [(rounds, c, done) for c in centres]
-            spark.createDataFrame(rows, "round int, artist_id string, final boolean") \
-                .coalesce(1).write.mode("append").parquet(state)
-    cdf = spark.createDataFrame([(c,) for c in centres], "artist_id string")
-    final = G.assign_vertices(vertices, G.nearest_centre_hops(edges, cdf))
-    return final.withColumn("rounds", F.lit(rounds).cast("int"))
-
-
-def artist_graph_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    centres, rounds, settled, assigned = sorted(seeds), 0, False, None
+    saved = read_latest(spark, rounds_dir) if rounds_dir else None
+    if saved is not None:
+        rows = saved.collect()  # one row for each centre
+        centres, rounds, settled = sorted(r["artist_id"] for r in rows), rows[0]["round"], rows[0]["settled"]
+    with G.SearchLinks(edges) as links:
+        def assign() -> DataFrame:
+            return reliable_checkpoint(G.assign_vertices(vertices, G.search_from_centres(links, _centres(spark, centres))))
+
+        while not settled and rounds < max_updates:
+            assigned = assign()
+            moved = sorted(r["new_center_id"] for r in G.cluster_medoids(assigned, edges).collect())
+            rounds, settled, centres = rounds + 1, moved == centres, moved
+            if rounds_dir and moved:
+                write_next(spark.createDataFrame([(rounds, c, settled) for c in centres],
+                                                 "round int, artist_id string, settled boolean").coalesce(1), rounds_dir)
+        if assigned is None or not settled:
+            assigned = assign()
+    return assigned.withColumn("rounds", F.lit(rounds).cast("int"))
+
+
+def artist_graph_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Artists clustered around the 30 most popular ones over the shared-term graph.
 
-    The graph and the vertex list are checkpointed once and reused by every round;
-    progress is kept in a state folder under the checkpoint folder, keyed by the input
-    folder, the seeds and a hash of the graph's content, so a rerun over the same data
-    resumes from the last completed round and a rerun over changed data starts afresh.
+    The graph, the artists to cluster, the first centres and those of each completed round are
+    tables in ``out_dir`` (by default a new folder under the checkpoint folder). A job that was
+    stopped goes on after its last completed round when it is run again with the same
+    ``out_dir``, in the same application or another one. Take a new folder for new data.
     """
-    edges = _graph(spark, data_dir)
-    seeds = seed_ids(spark, data_dir)
-    vertices = reliable_checkpoint(artist_vertices(spark, data_dir))
-    fingerprint = f"{SEEDS}|{MAX_UPDATES}|{','.join(seeds)}|{_content_hash(edges)}|{_content_hash(vertices)}"
-    state = _state_dir(spark, data_dir, "artist_graph_clusters", fingerprint)
-    return graph_clusters(spark, edges, vertices, seeds, state=state)
+    out_dir = out_dir or work_dir(spark, "artist_graph_clusters")
+    edges = saved_graph(spark, data_dir, f"{out_dir}/graph")
+    vertices = read_or_write(spark, f"{out_dir}/vertices", lambda: artist_vertices(spark, data_dir))
+    seeds = read_or_write(spark, f"{out_dir}/seeds", lambda: _centres(spark, seed_ids(spark, data_dir)).coalesce(1))
+    return graph_clusters(spark, edges, vertices, [r["artist_id"] for r in seeds.collect()], rounds_dir=f"{out_dir}/rounds")
 
 
 def cluster_stability(spark: SparkSession, edges: DataFrame, vertices: DataFrame, seeds: list[str],
@@ -304,10 +286,14 @@ def cluster_stability(spark: SparkSession, edges: DataFrame, vertices: DataFrame
     ``artists_reassigned`` counts artists whose assigned centre differs from the previous
     round's (NULL in round 1).
     """
+    with G.SearchLinks(edges) as links:
+        return _stability(spark, edges, links, vertices, seeds, max_updates)
+
+
+def _stability(spark, edges, links, vertices, seeds, max_updates) -> DataFrame:
     centres, prev, rows = sorted(seeds), None, []
     for rnd in range(1, max_updates + 1):
-        cdf = spark.createDataFrame([(c,) for c in centres], "artist_id string")
-        assigned = reliable_checkpoint(G.assign_vertices(vertices, G.nearest_centre_hops(edges, cdf)))
+        assigned = reliable_checkpoint(G.assign_vertices(vertices, G.search_from_centres(links, _centres(spark, centres))))
         moved = sorted(r["new_center_id"] for r in G.cluster_medoids(assigned, edges).collect())
         unreached = F.count(F.when(F.col("center_id").isNull(), 1)).alias("unreached")
         if prev is None:
@@ -327,7 +313,7 @@ def cluster_stability(spark: SparkSession, edges: DataFrame, vertices: DataFrame
 
 def artist_cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per medoid update of the artist graph clustering: centres moved and artists reassigned."""
-    edges = _graph(spark, data_dir)
+    edges = saved_graph(spark, data_dir)
     vertices = reliable_checkpoint(artist_vertices(spark, data_dir))
     return cluster_stability(spark, edges, vertices, seed_ids(spark, data_dir))
 
@@ -357,7 +343,7 @@ def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_reach_within_hops(spark: SparkSession, data_dir: str, h: int = 3) -> DataFrame:
     """Per trendsetter, the artists that reach it within ``h`` hops."""
-    return G.reach_within(_graph(spark, data_dir), seed_ids(spark, data_dir), h)
+    return G.reach_within(saved_graph(spark, data_dir), seed_ids(spark, data_dir), h)
 
 
 def term_artist_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ may be reading is replaced. A version is whole once Spark's ``_SUCCESS`` marker
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,3 +33,9 @@ def write_next(df: DataFrame, table_dir: str) -> DataFrame:
     path = f"{table_dir}/version={max(_versions(df.sparkSession, table_dir), default=0) + 1}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def read_or_write(spark: SparkSession, table_dir: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The newest whole version of a table; without one, the rows of ``make`` written as the first."""
+    found = read_latest(spark, table_dir)
+    return write_next(make(), table_dir) if found is None else found

@@ -14,6 +14,8 @@ import pytest
 
 from clusterlab.operators import graph as G
 from clusterlab.plans import artists as AR
+from clusterlab.plans.graph_updates import deliver_tags, save_tagged_graph
+from clusterlab.sources.versions import read_latest, write_next
 from tests.conftest import data_root, duck_for
 
 
@@ -176,3 +178,36 @@ def test_hops_prefer_fewer_hops_then_lower_centre(spark):
     centres = spark.createDataFrame([("X",), ("Y",)], "artist_id string")
     got = {r["artist_id"]: (r["center_id"], r["hops"]) for r in G.nearest_centre_hops(edges, centres).collect()}
     assert got == {"X": ("X", 0), "Y": ("Y", 0), "a": ("X", 1), "b": ("Y", 1), "c": ("X", 1)}
+
+
+def test_clustering_goes_on_after_the_last_completed_round(spark, tmp_out):
+    links = [(f"v{i:02d}", f"v{(i * 7 + j) % 24:02d}", i * j % 5) for i in range(24) for j in (1, 2, 3)]
+    edges = spark.createDataFrame(links, "src string, dst string, commonality int")
+    vertices = edges.select(edges.src.alias("artist_id")).distinct()
+    AR.graph_clusters(spark, edges, vertices, ["v00", "v01", "v02"], max_updates=1, rounds_dir=tmp_out)
+    assert read_latest(spark, tmp_out).first()["round"] == 1
+    # An unknown seed would change the result if the saved centres weren't used.
+    resumed = AR.graph_clusters(spark, edges, vertices, ["nobody"], max_updates=2, rounds_dir=tmp_out)
+    at_once = AR.graph_clusters(spark, edges, vertices, ["v00", "v01", "v02"], max_updates=2)
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, at_once.collect()))
+
+
+def test_graph_jobs_read_the_saved_edges(spark, sf_dir, tmp_out):
+    write_next(spark.createDataFrame([("a", "b", 3), ("a", "c", 5)], "src string, dst string, commonality int"), tmp_out)
+    assert [tuple(r) for r in AR.strongest_edge(spark, sf_dir, graph_dir=tmp_out).collect()] == [("a", "c", 5)]
+
+
+def test_delivered_tags_update_the_saved_graph(spark, tmp_out):
+    pairs = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "c"), ("a", "b"), ("d", "a")], "artist_id string, similar_id string")
+    first = [("a", "rock"), ("b", "rock"), ("b", "pop"), ("c", "jazz")]
+    later = [("a", "pop"), ("a", "rock"), ("d", "soul"), ("a", "pop")]
+
+    def tags(rows):
+        return spark.createDataFrame(rows, "artist_id string, term string")
+
+    save_tagged_graph(tags(first), pairs, tmp_out)
+    changed = deliver_tags(spark, tags(later), pairs, tmp_out)
+    assert {tuple(r) for r in changed.collect()} == {("b", "a", 1, 2), ("a", "d", None, 0)}
+    rebuilt = save_tagged_graph(tags(first + later), pairs, f"{tmp_out}/rebuilt")
+    assert {tuple(r) for r in read_latest(spark, f"{tmp_out}/graph").collect()} == {tuple(r) for r in rebuilt.collect()}
+    assert deliver_tags(spark, tags(later), pairs, tmp_out).count() == 0
