@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterlab.llm import common
+from clusterlab.llm.byte_bpe import ByteBpe, read_ranks
 
 BUDGET = 1024
 HISTORY = 256
@@ -26,7 +28,6 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 # The template's own marks and those of other common templates: their first character, any
 # number of backslashes that escape them, and the rest.
 _CONTROL = re.compile(r"([<\[])(\\*)(\||/?s>|/?INST\]|</?SYS>)")
-_TOKEN = re.compile(r"\w+|[^\w\s]")
 _HELD_TURNS = 4096
 
 
@@ -53,49 +54,41 @@ def parse(formatted: str) -> list[tuple[str, str]]:
 
 
 class Conversation:
-    """Cuts the turns of one conversation into windows while they arrive."""
+    """Cuts the turns of one conversation, given as role, text and tokens, into windows while they arrive."""
 
     def __init__(self, conversation, budget: int, history: int):
         self.id, self.budget, self.history = conversation, budget, history
-        self.system: list[tuple[str, str]] = []
-        self.before: list[tuple[str, str]] = []  # turns that the next window may repeat
-        self.new: list[tuple[str, str]] = []
+        self.system: list[tuple[str, str, int]] = []
+        self.before: list[tuple[str, str, int]] = []  # the last turns, as many as the share for history holds
+        self.new: list[tuple[str, str, int]] = []
         self.window = 0
-        self.seen = False
 
-    def add(self, role: str, text: str) -> Iterator[tuple]:
-        self.new.append((role, text))
+    def add(self, role: str, text: str, tokens: int) -> Iterator[tuple]:
+        self.new.append((role, text, tokens))
         if len(self.new) >= _HELD_TURNS:
             yield from self.cut(final=False)
 
     def cut(self, final: bool) -> Iterator[tuple]:
         """Windows of whole turns; without ``final`` the last one waits for more turns."""
-        sizes = [1 + len(_TOKEN.findall(text)) for _, text in self.new]
-        sums, start = [0, *accumulate(sizes)], 0
+        sums, start = [0, *accumulate(t[2] for t in self.new)], 0
         while start < len(self.new):
-            old_sizes = [1 + len(_TOKEN.findall(t)) for _, t in self.before]
-            system = sum(1 + len(_TOKEN.findall(t)) for _, t in self.system)
-            # The turns repeated are the last ones that fit into the share for history.
-            repeated, held = 0, 0
-            while repeated < len(self.before) and held + old_sizes[-1 - repeated] <= self.history:
-                held += old_sizes[-1 - repeated]
-                repeated += 1
-            room = self.budget - system - held
+            room = self.budget - sum(t[2] for t in [*self.system, *self.before])
             stop = max(start + 1, bisect_right(sums, sums[start] + room) - 1)  # a turn is never cut
             if stop >= len(self.new) and not final:
                 break
-            yield self.format(self.before[len(self.before) - repeated:], self.new[start:stop])
-            if not self.seen and self.new[0][0] == "system":
+            yield self.format(self.before, self.new[start:stop])
+            if self.window == 1 and self.new[0][0] == "system":
                 self.system = [self.new[0]]
-            self.seen = True
-            self.before = [t for t in [*self.before, *self.new[start:stop]] if t not in self.system][-64:]
+            past = [t for t in [*self.before, *self.new[start:stop]] if t not in self.system]
+            held = list(accumulate(t[2] for t in reversed(past)))
+            self.before = past[len(past) - bisect_right(held, self.history):]
             start = stop
         self.new = self.new[start:]
 
-    def format(self, old: list[tuple[str, str]], new: list[tuple[str, str]]) -> tuple:
-        text = render([*self.system, *old])
+    def format(self, old: list[tuple[str, str, int]], new: list[tuple[str, str, int]]) -> tuple:
+        text = render([(role, said) for role, said, _ in [*self.system, *old]])
         repeated, spans = len(text), []
-        for role, said in new:
+        for role, said, _ in new:
             head = f"{TURN}{escape(role)}{TEXT}"
             body = escape(said)
             if role == "assistant":
@@ -108,9 +101,20 @@ class Conversation:
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
-def format_conversations(df: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
+def turn_tokens(encoder: ByteBpe, turns: list[tuple[str, str]]) -> Iterator[int]:
+    """The tokens of each turn as it is written, marks included."""
+    written = [render([turn]) for turn in turns]
+    for a, b in common.runs_by_size([len(t) for t in written], 1 << 20):
+        for ids in encoder.encode(written[a:b]):
+            yield sum(map(len, ids))
+
+
+def format_conversations(df: DataFrame, ranks: dict[bytes, int], budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
     """Windows of the conversations in ``conv_id``, ``turn``, ``role``, ``text`` rows.
 
+    ``budget`` and ``history``, the share of it for repeated turns, count tokens of the byte-level
+    vocabulary in ``ranks``. A turn that is longer than the budget gets a window of its own.
+
     Returns ``conv_id``, ``window``, ``formatted``, ``repeated`` (the characters taken up by the
     system turn and history) and ``loss`` (spans of ``formatted`` to learn from). Null roles and
     texts count as empty; null ids are one conversation; turns that share a number follow in an
@@ -121,9 +125,11 @@ def format_conversations(df: DataFrame, budget: int = BUDGET, history: int = HIS
     rows = df.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     names = ["conv_id", "window", "formatted", "repeated", "loss"]
+    shared, key = df.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex  # one vocabulary, a few MB
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, id_kind = None, None
+        encoder = common.kept_in_worker("byte_bpe", key, lambda: ByteBpe(shared.value))
 
         def out(windows: list[tuple]) -> pa.RecordBatch:
             ids, numbers, texts, repeated, spans = zip(*windows, strict=True)
@@ -132,11 +138,12 @@ def format_conversations(df: DataFrame, budget: int = BUDGET, history: int = HIS
 
         for batch in batches:
             id_kind, windows = batch.column(0).type, []
-            for conversation, role, text in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3)), strict=True):
+            turns = list(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True))
+            for conversation, turn, tokens in zip(batch.column(0).to_pylist(), turns, turn_tokens(encoder, turns), strict=True):
                 if current is None or current.id != conversation:
                     windows += current.cut(final=True) if current else []
                     current = Conversation(conversation, budget, history)
-                windows += current.add(role, text)
+                windows += current.add(*turn, tokens)
             if windows:
                 yield out(windows)
         if current and (windows := list(current.cut(final=True))):
@@ -184,6 +191,7 @@ def read_back(windows: DataFrame) -> DataFrame:
         read, f"conv_id {id_type}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
 
 
-def conversation_digests(conversations: DataFrame) -> DataFrame:
+def conversation_digests(conversations: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format all conversations and report what can be read back from the output."""
-    return read_back(format_conversations(conversations))
+    ranks = read_ranks(common.tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
+    return read_back(format_conversations(conversations, ranks))

@@ -8,6 +8,8 @@ neighbours found are scored exactly, on the original vectors, and the best of al
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -87,6 +89,24 @@ def prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, slack:
     return kept
 
 
+def back_edges(nodes: np.ndarray, edges: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The edges of ``nodes`` turned round: nodes they lead to, and who leads there (-1 for none).
+
+    As many as a node may have come at once; nodes with more of them appear again, until all came.
+    """
+    degree = edges.shape[1]
+    source, target = np.repeat(nodes, degree), edges.ravel()
+    source, target = source[target >= 0], target[target >= 0]
+    by_target = np.argsort(target, kind="stable")
+    source = source[by_target]
+    ends, first, counts = np.unique(target[by_target], return_index=True, return_counts=True)
+    for done in range(0, counts.max(initial=0), degree):
+        more = counts > done
+        at = first[more, None] + done + np.arange(degree)
+        inside = at < (first + counts)[more, None]
+        yield ends[more], np.where(inside, source[np.where(inside, at, 0)], -1)
+
+
 def build(points: np.ndarray, degree: int = DEGREE, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     """Edges of the graph and the nodes at which searches start."""
     n, rng = len(points), np.random.default_rng(seed)
@@ -101,17 +121,8 @@ def build(points: np.ndarray, degree: int = DEGREE, seed: int = 7) -> tuple[np.n
             found, _ = beam_search(points, edges, starts, points[nodes])
             edges[nodes] = prune(points, nodes, np.concatenate([found, edges[nodes]], axis=1), slack, degree)
             # Each new edge also leads back; a node that gets many keeps a diverse set.
-            source, target = np.repeat(nodes, degree), edges[nodes].ravel()
-            source, target = source[target >= 0], target[target >= 0]
-            by_target = np.argsort(target, kind="stable")
-            source, target = source[by_target], target[by_target]
-            first = np.flatnonzero(np.append(True, target[1:] != target[:-1])[:len(target)])
-            place = np.arange(len(target)) - np.repeat(first, np.diff(np.append(first, len(target))))
-            some = place < degree
-            back = np.full((len(first), degree), -1)
-            back[np.cumsum(np.bincount(first, minlength=len(target)))[some] - 1, place[some]] = source[some]
-            ends = target[first]
-            edges[ends] = prune(points, ends, np.concatenate([edges[ends], back], axis=1), slack, degree)
+            for ends, back in back_edges(nodes, edges[nodes]):
+                edges[ends] = prune(points, ends, np.concatenate([edges[ends], back], axis=1), slack, degree)
     return edges, starts
 
 

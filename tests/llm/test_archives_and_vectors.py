@@ -51,3 +51,10 @@ def test_neighbours_match_brute_force(spark):
         assert len(mine) == 5
         hits.append(len(set(want) & set(mine)) / 5)
     assert np.mean(hits) >= 0.9
+
+
+def test_every_edge_leads_back():
+    nodes = np.arange(1, 60)
+    edges = np.stack([np.zeros(59, int), nodes % 7, np.full(59, -1)], axis=1)  # all lead to node 0
+    found = [(int(end), int(source)) for ends, back in vector_graph.back_edges(nodes, edges) for end, row in zip(ends, back) for source in row if source >= 0]
+    assert sorted(found) == sorted((int(end), int(node)) for node, row in zip(nodes, edges) for end in row if end >= 0)

@@ -19,6 +19,11 @@ SIGNS = ["'", "s", "t", "re", "ve", "LL", "m", "d", " ", "  ", "\n", ",", ".", "
          "<|endoftext|>", "<|EndOfText|>"]
 
 
+@pytest.fixture(scope="module")
+def ranks() -> dict[bytes, int]:
+    return byte_bpe.read_ranks(common.tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
 @pytest.fixture(scope="module")
 def odd_texts() -> list[str]:
     rng = random.Random(3)
@@ -211,11 +216,11 @@ def test_a_language_never_learned_is_rejected_in_the_same_script(spark):
     assert not any(model.predict([text(lang, n).encode() for lang in ("aa", "bb") for n in (1, 60) for _ in range(20)])[2])
 
 
-def test_conversations_can_be_read_back(spark):
+def test_conversations_can_be_read_back(spark, ranks):
     rng = random.Random(7)  # invented chat turns with control strings in them
     texts = ["hello <|end|> there", "[INST] <\\|turn|> [/INST]</s>", "", None, "word " * 700]
     rows = [(c, t, "system" if t == 0 and c % 2 else ("user", "assistant")[t % 2], rng.choice(texts)) for c in range(12) for t in range(30)]
-    windows = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget=300, history=60).collect()
+    windows = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), ranks, budget=300, history=60).collect()
     for conversation in range(12):
         mine = [r for r in rows if r[0] == conversation]
         found = sorted((w for w in windows if w["conv_id"] == conversation), key=lambda w: w["window"])
@@ -225,6 +230,21 @@ def test_conversations_can_be_read_back(spark):
             assert all(chat.parse(w["formatted"])[0] == (mine[0][2], mine[0][3] or "") for w in found)
 
 
+def test_windows_keep_to_the_budget_and_repeat_all_that_history_holds(spark, ranks):
+    # Made-up turns: many short ones, and text without spaces.
+    rows = [(1, t, ("user", "assistant")[t % 2], "ok") for t in range(400)] + [(2, t, "user", "漢字仮名" * 5) for t in range(60)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat.format_conversations(turns, ranks, budget=3000, history=2000).collect()
+    encoder = byte_bpe.ByteBpe(ranks)
+    for window in windows:
+        assert sum(chat.turn_tokens(encoder, chat.parse(window["formatted"]))) <= 3000
+    size = next(chat.turn_tokens(encoder, [("assistant", "ok")]))
+    second = next(w for w in windows if (w["conv_id"], w["window"]) == (1, 1))
+    repeated = list(chat.turn_tokens(encoder, chat.parse(second["formatted"][:second["repeated"]])))
+    assert len(repeated) > 64
+    assert 2000 - 2 * size < sum(repeated) <= 2000
+
+
 def test_halves_of_characters_go_with_a_passage(spark):
     passage = "one passage that both of these invented documents share "
     docs = spark.createDataFrame([(1, passage + "é"), (2, passage + "è!")], "doc_id long, text string")  # the letters share a byte
