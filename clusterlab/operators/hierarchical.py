@@ -141,14 +141,17 @@ def merge_log(groups: DataFrame, value_col: str, weight_col: str, bucket_size: i
               fan_in: int = 16) -> DataFrame:
     """All merges of centroid-linkage clustering, from distinct values down to one cluster.
 
-    ``groups`` holds one row per distinct value with its weight. Returns unnumbered rows
+    ``groups`` holds one row per distinct value with its weight. It is cut into at least as many
+    ranges as the session has shuffle partitions, so that all tasks merge from the first level on,
+    and into more where a range would hold over ``bucket_size`` values. Returns unnumbered rows
     ``(left_min, right_min, height, size)``; see :func:`number_merges`.
     """
     clusters = groups.select(F.col(value_col).alias("lo"), F.col(value_col).alias("hi"),
                              (F.col(value_col) * F.col(weight_col)).alias("total"),
                              F.col(weight_col).cast("long").alias("size"))
     n = clusters.count()
-    buckets = max(1, math.ceil(n / bucket_size))
+    partitions = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(1, min(n, partitions), math.ceil(n / bucket_size))
     splits = value_buckets(clusters, "lo", buckets)
     clusters = bucketize(clusters, "lo", splits)
     live_buckets = len(splits) + 1

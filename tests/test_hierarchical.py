@@ -165,3 +165,9 @@ def test_written_clusters_read_back(spark, sf_dir, tmp_out):
     assert got.exceptAll(direct).count() == 0 and direct.exceptAll(got).count() == 0
     assert sorted(r[0] for r in got.select("cluster_id").distinct().collect()) == [1, 2, 3]
     assert got.agg(F.countDistinct("idx")).first()[0] == got.count()
+
+
+def test_sampled_bands_come_with_their_counts(spark, sf_dir, tmp_out):
+    bands = HJ.hac_sampled_loudness(spark, sf_dir, out_dir=f"{tmp_out}/sampled")
+    n = bands.count()
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_out}/sampled/counts").collect()] == [(n, n * (n - 1) // 2)]
