@@ -34,7 +34,8 @@ def deliver_tags(spark: SparkSession, delivered: DataFrame, pairs: DataFrame, ou
     carried over. Returns the edges that are new or stronger: ``src``, ``dst``, ``previous``
     (null if new) and ``commonality``. Tags delivered again change nothing and return no rows.
     Both tables get a new version, the tags last, so that a delivery that stopped midway is
-    applied in full when it is repeated.
+    applied in full when it is repeated. If it stopped after the graph was written, the repeated
+    one returns no rows; the report of the first is the newest but one version of ``changed``.
     """
     tags, graph = read_latest(spark, f"{out_dir}/tags"), read_latest(spark, f"{out_dir}/graph")
     new = write_next(delivered.select("artist_id", "term").distinct().join(tags, ["artist_id", "term"], "left_anti"), f"{out_dir}/delivered")
