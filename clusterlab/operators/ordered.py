@@ -8,17 +8,19 @@ task, and a chunk as many rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def _with_chunks(df: DataFrame, keys: list[str], chunk: Column, carried: Column, add: Column) -> DataFrame:
-    """Each row with ``_before``: ``carried`` (an aggregate of a chunk) over all earlier chunks of its group."""
+def _with_chunks(df: DataFrame, keys: list[str], chunk: Column, carried: Column, add: Callable[[WindowSpec], Column]) -> DataFrame:
+    """Each row with ``_before``: ``carried`` (an aggregate of a chunk, then named ``_held``) over all earlier chunks of its group."""
     parted = df.withColumn("_chunk", chunk)
     chunks = parted.groupBy(*keys, "_chunk").agg(carried.alias("_held"))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     before = chunks.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_chunk").alias("_c"),
-                           add.over(earlier).alias("_before"))
+                           add(earlier).alias("_before"))
     match = F.col("_chunk").eqNullSafe(F.col("_c"))
     for i, k in enumerate(keys):
         match = match & F.col(k).eqNullSafe(F.col(f"_k{i}"))
@@ -34,7 +36,7 @@ def carry_forward(df: DataFrame, keys: list[str], chunk: Column, order: list[str
     """
     rows = df.withColumn("_value", value)
     place = F.when(F.col("_value").isNotNull(), F.struct(*order))
-    found = _with_chunks(rows, keys, chunk, F.max_by("_value", place), F.last("_held", ignorenulls=True))
+    found = _with_chunks(rows, keys, chunk, F.max_by("_value", place), lambda w: F.last("_held", ignorenulls=True).over(w))
     local = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if current else -1)
     return (found.withColumn(name, F.coalesce(F.last("_value", ignorenulls=True).over(local), "_before"))
             .drop("_value", "_before", "_chunk"))
@@ -44,7 +46,25 @@ def running_total(df: DataFrame, keys: list[str], chunk: Column, order: list[str
                   weight: Column | None = None) -> DataFrame:
     """Add the sum of ``weight`` up to and with each row of its group; without a weight, the row's number from 1."""
     rows = df.withColumn("_weight", F.lit(1) if weight is None else weight)
-    found = _with_chunks(rows, keys, chunk, F.sum("_weight"), F.sum("_held"))
+    found = _with_chunks(rows, keys, chunk, F.sum("_weight"), lambda w: F.sum("_held").over(w))
     local = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (found.withColumn(name, (F.sum("_weight").over(local) + F.coalesce("_before", F.lit(0))).cast("long"))
             .drop("_weight", "_before", "_chunk"))
+
+
+def running_sums(df: DataFrame, keys: list[str], chunk: Column, order: list[str | Column], sums: dict[str, Column]) -> DataFrame:
+    """Add several sums, by name, over the rows of each row's group up to and with the row itself; null adds nothing."""
+    names = list(sums)
+    rows = df.withColumns({f"_of_{n}": F.coalesce(value, F.lit(0)) for n, value in sums.items()})
+    held = F.struct(*[F.sum(f"_of_{n}").alias(n) for n in names])
+    found = _with_chunks(rows, keys, chunk, held, lambda w: F.struct(*[F.sum(f"_held.{n}").over(w).alias(n) for n in names]))
+    local = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (found.withColumns({n: F.sum(f"_of_{n}").over(local) + F.coalesce(f"_before.{n}", F.lit(0)) for n in names})
+            .drop("_before", "_chunk", *[f"_of_{n}" for n in names]))
+
+
+def running_max(df: DataFrame, keys: list[str], chunk: Column, order: list[str | Column], value: Column, name: str) -> DataFrame:
+    """Add the greatest ``value`` of the rows of each row's group up to and with the row itself, as ``name``."""
+    found = _with_chunks(df.withColumn("_value", value), keys, chunk, F.max("_value"), lambda w: F.max("_held").over(w))
+    local = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return found.withColumn(name, F.greatest(F.max("_value").over(local), "_before")).drop("_value", "_before", "_chunk")

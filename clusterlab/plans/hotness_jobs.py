@@ -1,20 +1,26 @@
-"""Jobs over the popularity feed in the order of time: jumps, dated versions, weekly charts."""
+"""Jobs over the popularity feed in the order of time: jumps, versions, charts, cluster moves, training rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clusterlab.functions import columns as C
+from clusterlab.operators.cleaning import distinct_tracks
+from clusterlab.operators.hot_keys import spread_join
 from clusterlab.operators.indexing import bucketize, value_buckets
-from clusterlab.operators.ordered import running_total
+from clusterlab.operators.kmeans import nearest_2d
+from clusterlab.operators.ordered import running_max, running_sums, running_total
 from clusterlab.plans.feed_jobs import feed
+from clusterlab.plans.kmeans_jobs import ROUNDS, combined_hotness_model, kmeans_2d_sql
 from clusterlab.session import reliable_checkpoint, work_dir
 from clusterlab.sources import tables
+from clusterlab.sources.versions import write_next
 from clusterlab.streaming import corrected as K
 from clusterlab.streaming.hotness_feed import run_to_end
 
 CHART_LENGTH = 40
+MEMORY_DAYS = 7
 _VALID = "song_hotness IS NOT NULL AND NOT isnan(song_hotness)"
 
 
@@ -93,3 +99,102 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY week_start ORDER BY score D
 SELECT r.week_start, r.rank, r.artist_id, r.tracks, r.score, b.rank AS previous_rank
 FROM r LEFT JOIN r b ON b.artist_id = r.artist_id AND b.week_start = r.week_start - INTERVAL 7 DAY WHERE r.rank <= {CHART_LENGTH}
 """
+
+
+def cluster_moves(updates: DataFrame, centroids: dict[int, tuple[float, float]]) -> DataFrame:
+    """Tracks per week, by their nearest centroid in that week and in the last earlier week with a measurement.
+
+    A track's latest measurement of a week decides. Without centroids there are no rows.
+    """
+    if not centroids:
+        return updates.sparkSession.createDataFrame([], "week_start date, from_cluster int, to_cluster int, tracks bigint")
+    latest = (updates.where(C.present("artist_hotness") & C.present("song_hotness"))
+              .groupBy(week_start().alias("week_start"), "track_id")
+              .agg(F.max_by(F.struct("artist_hotness", "song_hotness"), F.struct("measured_at", "update_id")).alias("m"))
+              .select("week_start", "track_id", "m.*"))
+    weeks = Window.partitionBy("track_id").orderBy("week_start")  # one row for each week of a track
+    placed = latest.withColumn("to_cluster", nearest_2d("artist_hotness", "song_hotness", centroids).cast("int"))
+    return (placed.withColumn("from_cluster", F.lag("to_cluster").over(weeks))
+            .groupBy("week_start", "from_cluster", "to_cluster").agg(F.count(F.lit(1)).alias("tracks")))
+
+
+def weekly_cluster_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tracks move between the catalogue's combined-hotness clusters from week to week."""
+    _, model = combined_hotness_model(spark, data_dir)
+    return cluster_moves(tables.hotness_updates(spark, data_dir), model.centroids["combined_hotness"])
+
+
+WEEKLY_CLUSTER_MOVES_SQL = f"""
+WITH {", ".join(kmeans_2d_sql())},
+l AS (SELECT CAST(date_trunc('week', measured_at) AS DATE) AS week_start, track_id,
+             arg_max(artist_hotness, (measured_at, update_id)) AS ax, arg_max(song_hotness, (measured_at, update_id)) AS ay
+      FROM hotness_updates WHERE {_VALID} AND artist_hotness IS NOT NULL AND NOT isnan(artist_hotness) GROUP BY ALL),
+n AS (SELECT week_start, track_id, CAST(cluster_id AS INTEGER) AS to_cluster
+      FROM (SELECT *, row_number() OVER (PARTITION BY week_start, track_id
+                                         ORDER BY sqrt((ax - cx) * (ax - cx) + (ay - cy) * (ay - cy)), cluster_id) AS rn
+            FROM l, c{ROUNDS}) WHERE rn = 1),
+m AS (SELECT *, lag(to_cluster) OVER (PARTITION BY track_id ORDER BY week_start) AS from_cluster FROM n)
+SELECT week_start, from_cluster, to_cluster, count(*) AS tracks FROM m GROUP BY ALL
+"""
+
+
+def training_rows(updates: DataFrame, tracks: DataFrame, memory_days: int = MEMORY_DAYS) -> DataFrame:
+    """Each valid measurement of a known track with what had been received before it was taken.
+
+    ``tracks`` holds track_id, loudness, tempo and duration, one row per track. Measurements and the
+    moments at which others become known, or too old to count, are put in one order of time, and
+    running values are read off at each measurement. So no measurement is paired with its past.
+    """
+    valid = updates.where(C.unit_interval("song_hotness")).dropDuplicates(["update_id"])
+    valid = reliable_checkpoint(valid.select("update_id", "track_id", "artist_id", "song_hotness", "measured_at",
+                                             F.greatest("measured_at", "received_at").alias("known_at")))
+    features = tracks.select("track_id", *[F.when(C.valid_feature(f) & (F.abs(f) < float("inf")), F.col(f)).alias(f)
+                                           for f in ("loudness", "tempo", "duration")])
+    # Rows at the same moment: measurements first, since only what was known earlier counts for them.
+    asked = (spread_join(valid, features, "track_id", "update_id").drop("known_at")
+             .withColumns({"at": F.col("measured_at"), "event": F.lit(0)}))
+    hour, order = F.floor(F.unix_seconds("at") / 3600), ["at", "event"]
+
+    learned = valid.select("track_id", F.col("known_at").alias("at"), F.lit(1).alias("event"),
+                           F.struct("measured_at", "update_id", "song_hotness").alias("value"))
+    with_last = running_max(asked.unionByName(learned, allowMissingColumns=True), ["track_id"], hour, order, F.col("value"), "last")
+    asked = with_last.where("event = 0").withColumn("last_hotness", F.col("last.song_hotness")).drop("last", "value")
+
+    expires = F.col("measured_at") + F.expr(f"INTERVAL {memory_days} DAYS")
+    exact = F.col("song_hotness").cast("decimal(28,18)")  # sums of decimals leave nothing behind when values expire
+    counted = (valid.where(F.col("known_at") < expires)
+               .select("artist_id", F.explode(F.array(F.struct(F.col("known_at").alias("at"), F.lit(1).alias("n"), exact.alias("total")),
+                                                      F.struct(expires.alias("at"), F.lit(-1).alias("n"), (-exact).alias("total")))).alias("e"))
+               .select("artist_id", "e.*", F.lit(1).alias("event")))
+    summed = running_sums(asked.unionByName(counted, allowMissingColumns=True), ["artist_id"], hour, order,
+                          {"artist_measurements": F.col("n"), "artist_total": F.col("total")})
+    mean = F.when(F.col("artist_measurements") > 0, F.col("artist_total").cast("double") / F.col("artist_measurements"))
+    return (summed.where("event = 0").withColumn("artist_mean", mean)
+            .select("update_id", "track_id", "measured_at", "song_hotness", "loudness", "tempo", "duration", "last_hotness",
+                    "artist_measurements", "artist_mean"))
+
+
+def hotness_training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A table for learning to predict song hotness without looking into the future.
+
+    Each run writes the table's next version in ``out_dir``, by default a new folder under the
+    checkpoint folder.
+    """
+    tracks = distinct_tracks(tables.song_info(spark, data_dir), "loudness", "tempo", "duration")
+    return write_next(training_rows(tables.hotness_updates(spark, data_dir), tracks), out_dir or work_dir(spark, "hotness_training"))
+
+
+HOTNESS_TRAINING_SET_SQL = f"""
+WITH m AS MATERIALIZED (SELECT DISTINCT * FROM hotness_updates WHERE {_VALID} AND song_hotness > 0 AND song_hotness <= 1),
+s AS (SELECT DISTINCT track_id, CASE WHEN isfinite(loudness) AND loudness < 0 THEN loudness END AS loudness,
+             CASE WHEN isfinite(tempo) AND tempo > 0 THEN tempo END AS tempo,
+             CASE WHEN isfinite(duration) AND duration > 0 THEN duration END AS duration FROM song_info),
+t AS (SELECT m.update_id, arg_max(k.song_hotness, (k.measured_at, k.update_id)) AS last_hotness FROM m
+      JOIN m k ON k.track_id = m.track_id AND k.measured_at < m.measured_at AND k.received_at < m.measured_at GROUP BY ALL),
+a AS (SELECT m.update_id, count(*) AS n, avg(k.song_hotness) AS mean FROM m
+      JOIN m k ON k.artist_id = m.artist_id AND k.measured_at < m.measured_at AND k.received_at < m.measured_at
+                  AND k.measured_at >= m.measured_at - INTERVAL {MEMORY_DAYS} DAY GROUP BY ALL)
+SELECT m.update_id, m.track_id, m.measured_at, m.song_hotness, s.loudness, s.tempo, s.duration, t.last_hotness,
+       coalesce(a.n, 0) AS artist_measurements, a.mean AS artist_mean
+FROM m JOIN s USING (track_id) LEFT JOIN t USING (update_id) LEFT JOIN a USING (update_id)
+"""

@@ -162,7 +162,7 @@ def kmeans_combined_hotness(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.read.parquet(f"{out_dir}/assignments_table")
 
 
-def _kmeans_2d_sql(rounds: int = ROUNDS, where: str = VALID_SQL["song_hotness"]) -> list[str]:
+def kmeans_2d_sql(rounds: int = ROUNDS, where: str = VALID_SQL["song_hotness"]) -> list[str]:
     pts = distinct_tracks_sql("artist_hotness AS x, song_hotness AS y", where)
     parts = [f"pts AS MATERIALIZED ({pts})",
              "c0 AS MATERIALIZED (SELECT cluster_id, x AS cx, y AS cy FROM cluster_seeds "
@@ -179,7 +179,7 @@ def _kmeans_2d_sql(rounds: int = ROUNDS, where: str = VALID_SQL["song_hotness"])
     return parts
 
 
-KMEANS_COMBINED_HOTNESS_SQL = ("WITH " + ",\n".join(_kmeans_2d_sql()) +
+KMEANS_COMBINED_HOTNESS_SQL = ("WITH " + ",\n".join(kmeans_2d_sql()) +
                                f"\nSELECT track_id, x AS artist_hotness, y AS song_hotness, "
                                f"CAST(cluster_id AS INTEGER) AS cluster_id FROM a{ROUNDS + 1}")
 
@@ -199,7 +199,7 @@ def kmeans_combined_strict(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "size bigint, rounds int")
 
 
-KMEANS_COMBINED_STRICT_SQL = ("WITH " + ",\n".join(_kmeans_2d_sql(where=STRICT_HOTNESS_SQL)) +
+KMEANS_COMBINED_STRICT_SQL = ("WITH " + ",\n".join(kmeans_2d_sql(where=STRICT_HOTNESS_SQL)) +
                               f"\nSELECT CAST(c.cluster_id AS INTEGER) AS cluster_id, c.cx AS artist_hotness, "
                               f"c.cy AS song_hotness, CAST(coalesce(z.n, 0) AS BIGINT) AS size, {ROUNDS} AS rounds "
                               f"FROM c{ROUNDS} c LEFT JOIN (SELECT cluster_id, count(*) AS n FROM a{ROUNDS + 1} "

@@ -28,11 +28,11 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(f"{table_dir}/version={max(whole)}") if whole else None
 
 
-def write_next(df: DataFrame, table_dir: str) -> DataFrame:
+def write_next(df: DataFrame, table_dir: str, file_format: str = "parquet") -> DataFrame:
     """Write ``df`` as the next version and return it as read back; it may read the current one."""
     path = f"{table_dir}/version={max(_versions(df.sparkSession, table_dir), default=0) + 1}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.format(file_format).save(path)
+    return df.sparkSession.read.schema(df.schema).format(file_format).load(path)
 
 
 def read_or_write(spark: SparkSession, table_dir: str, make: Callable[[], DataFrame]) -> DataFrame:
