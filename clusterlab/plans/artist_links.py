@@ -1,4 +1,4 @@
-"""Jobs over the similarity list as a web of links: suggestions and importance of artists."""
+"""Jobs over the similarity list as a web of links: suggestions, importance and merging of artists."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from clusterlab.operators import cleaning as CL
 from clusterlab.operators.hot_keys import deal, hot_keys, spread_join
-from clusterlab.plans.artists import DISTINCT_SIMILAR_PAIRS_SQL, distinct_similar_pairs
+from clusterlab.operators.merging import merging_links
+from clusterlab.plans.artists import DISTINCT_SIMILAR_PAIRS_SQL, distinct_similar_pairs, saved_graph
 from clusterlab.session import persisted, reliable_checkpoint
 
 SUGGESTIONS = 10
@@ -104,3 +105,15 @@ SELECT v.id AS artist_id, v.links_in, r.value AS pagerank FROM v JOIN r{ROUNDS}
 
 
 ARTIST_PAGERANK_SQL = _pagerank_sql()
+
+
+def agglomerate_artists(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
+    """Agglomerative clustering of all artists by shared tags: the links that merge groups, by strength.
+
+    All links of a row's strength or more, taken from this result alone, connect the same artists as
+    in the whole graph, so one run gives the groups for every strength. ``graph_dir`` holds the saved
+    graph, as for the other graph jobs.
+    """
+    edges = saved_graph(spark, data_dir, graph_dir).where("src <> dst AND commonality >= 1")
+    pairs = edges.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(F.max("commonality").alias("weight"))
+    return merging_links(pairs).toDF("artist_a", "artist_b", "commonality")

@@ -53,10 +53,14 @@ SELECT track_id, song_hotness, measured_at, update_id FROM (
 
 
 def stream_hourly_artist_hotness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Hourly mean song hotness per artist; rows received over two hours after the hour are set aside."""
+    """Hourly mean song hotness per artist; rows received over two hours after the hour are set aside.
+
+    ``out_dir/hours`` gets each hour once, when it closes. Running again with the same ``out_dir``
+    takes in new files. The result also holds the hours that are still open at the end of the feed.
+    """
     out_dir = out_dir or work_dir(spark, "hotness_hourly")
-    S.run_to_end(S.hourly_partials(feed(spark, data_dir), out_dir, f"{out_dir}/_checkpoints/hourly"))
-    return S.closed_windows(spark, out_dir)
+    S.run_to_end(S.emit_hours(feed(spark, data_dir), out_dir))
+    return S.hours_so_far(spark, out_dir)
 
 
 STREAM_HOURLY_ARTIST_HOTNESS_SQL = """

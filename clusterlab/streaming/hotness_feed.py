@@ -140,52 +140,69 @@ def hour_window(ts: str = "measured_at"):
     return start, start + F.expr("INTERVAL 1 HOUR")
 
 
-def is_late(close_after_seconds: int = LATE_AFTER_SECONDS):
-    """A row is late when it was received after its hour's end plus the allowed delay."""
-    _, end = hour_window()
-    return F.col("received_at") > end + F.expr(f"INTERVAL {close_after_seconds} SECONDS")
+HOUR_SUMS = "artist_id string, window_start timestamp, updates long, total double, closes long, batch_id long"
+HOURS = "artist_id string, window_start timestamp, updates long, mean_song_hotness double, batch_id long"
 
 
-def hourly_partials(feed: DataFrame, out_dir: str, checkpoint: str,
-                    close_after_seconds: int = LATE_AFTER_SECONDS):
-    """Stream per-batch partial sums of song hotness per (artist, hour).
+def _kept(spark: SparkSession, path: str, shape: str) -> DataFrame:
+    return spark.read.schema(shape).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], shape)
 
-    Each micro-batch writes its late rows to ``late/batch_id=N`` and its partial
-    ``(updates, total)`` per artist and hour to ``partials/batch_id=N``; a replayed batch
-    overwrites its own folder, so the partials are exactly once. Counts and sums add up,
-    so any later reduce over the partials is exact.
+
+def _received_until(spark: SparkSession, out_dir: str, before_batch: int | None = None) -> int:
+    """The latest moment of receipt in the batches so far, in microseconds; far in the past without any."""
+    clock = _kept(spark, f"{out_dir}/clock", "received_until long, batch_id long")
+    if before_batch is not None:
+        clock = clock.where(F.col("batch_id") < before_batch)
+    return clock.agg(F.coalesce(F.max("received_until"), F.lit(-2**62))).first()[0]
+
+
+def _hourly_means(sums: DataFrame) -> DataFrame:
+    return (sums.groupBy("artist_id", "window_start").agg(F.sum("updates").alias("updates"), F.sum("total").alias("total"))
+            .select("artist_id", "window_start", "updates", (F.col("total") / F.col("updates")).alias("mean_song_hotness")))
+
+
+def add_hourly(batch: DataFrame, batch_id: int, out_dir: str, close_after_seconds: int = LATE_AFTER_SECONDS) -> None:
+    """Add a batch to the sums per artist and hour, and emit the hours that have closed since the last one.
+
+    The feed's own moments of receipt are the clock: an hour closes once a row is received later
+    than its end plus the allowed delay. It is then written to ``hours`` once and never again. Late
+    rows go to ``late``, as do rows from files that come out of order, after their hour was emitted.
+    Each batch writes folders of its own, which a replay replaces.
     """
+    spark = batch.sparkSession
+    start, end = hour_window()
+    before = _received_until(spark, out_dir, batch_id)
+    rows = (append_new(batch, batch_id, f"{out_dir}/landed")
+            .withColumns({"window_start": start, "closes": F.unix_micros(end) + close_after_seconds * 1_000_000}).persist())
+    try:
+        latest = rows.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        clock = before if latest is None else max(before, latest)
+        late = (F.unix_micros("received_at") > F.col("closes")) | (F.col("closes") < before)
+        valid = rows.where(C.present("song_hotness"))
+        valid.where(late).select(*HOTNESS_UPDATES.names).write.mode("overwrite").parquet(f"{out_dir}/late/batch_id={batch_id}")
+        (valid.where(~late).groupBy("artist_id", "window_start", "closes")
+         .agg(F.count(F.lit(1)).alias("updates"), F.sum("song_hotness").alias("total"))
+         .write.mode("overwrite").parquet(f"{out_dir}/sums/batch_id={batch_id}"))
+    finally:
+        rows.unpersist()
+    closed = _kept(spark, f"{out_dir}/sums", HOUR_SUMS).where((F.col("closes") >= before) & (F.col("closes") < clock) & (F.col("batch_id") <= batch_id))
+    _hourly_means(closed).write.mode("overwrite").parquet(f"{out_dir}/hours/batch_id={batch_id}")
+    spark.range(1).select(F.lit(clock).alias("received_until")).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/clock/batch_id={batch_id}")
+
+
+def emit_hours(feed: DataFrame, out_dir: str, close_after_seconds: int = LATE_AFTER_SECONDS):
+    """Stream the feed through :func:`add_hourly`; started again, it goes on where it stopped."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        start, _ = hour_window()
-        late = is_late(close_after_seconds)
-        batch = append_new(batch, batch_id, f"{out_dir}/landed").filter(C.present("song_hotness")).persist()
-        try:
-            batch.filter(late).write.mode("overwrite").parquet(f"{out_dir}/late/batch_id={batch_id}")
-            (batch.filter(~late).groupBy("artist_id", start.alias("window_start"))
-             .agg(F.count(F.lit(1)).alias("updates"), F.sum("song_hotness").alias("total"))
-             .write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}"))
-        finally:
-            batch.unpersist()
+        add_hourly(batch, batch_id, out_dir, close_after_seconds)
 
-    return (feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (feed.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoints/hourly").foreachBatch(write)
             .trigger(availableNow=True).start())
 
 
-def closed_windows(spark: SparkSession, out_dir: str, closed_by=None,
-                   close_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
-    """Hourly means per artist from the partials.
-
-    With ``closed_by`` (a timestamp) only windows whose end plus the allowed delay is at
-    or before it are returned, each final; without it, every window (end of input).
-    """
-    parts = spark.read.parquet(f"{out_dir}/partials")
-    sums = parts.groupBy("artist_id", "window_start").agg(F.sum("updates").alias("updates"),
-                                                          F.sum("total").alias("total"))
-    if closed_by is not None:
-        close = F.col("window_start") + F.expr(f"INTERVAL {3600 + close_after_seconds} SECONDS")
-        sums = sums.filter(close <= F.lit(closed_by))
-    return sums.select("artist_id", "window_start", F.col("updates").cast("bigint").alias("updates"),
-                       (F.col("total") / F.col("updates")).alias("mean_song_hotness"))
+def hours_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The emitted hours, and as they stand now those that are still open."""
+    still_open = _kept(spark, f"{out_dir}/sums", HOUR_SUMS).where(F.col("closes") >= _received_until(spark, out_dir))
+    return _kept(spark, f"{out_dir}/hours", HOURS).drop("batch_id").unionByName(_hourly_means(still_open))
 
 
 # ------------------------------------------------------------------ nearest fixed centroid

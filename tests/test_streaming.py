@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from clusterlab.streaming import hotness_feed as S
-from tests.conftest import data_root
+from tests.compare import assert_same
+from tests.conftest import data_root, duck_for
 
 
 def _split_feed(folder: str, parts: int = 3) -> list:
@@ -73,3 +74,43 @@ def test_feed_is_found_as_a_folder_of_files(spark):
         pq.write_table(part, f"{base}/hotness_updates.parquet/part-{i}.parquet")
     want = {u for part in slices for u in part["update_id"].to_pylist()}
     assert sorted(r["update_id"] for r in stream_hotness_ingest(spark, base).collect()) == sorted(want)
+
+
+def test_each_hour_is_emitted_once_after_it_closes(spark, tmp_path):
+    from clusterlab.plans.feed_jobs import STREAM_HOURLY_ARTIST_HOTNESS_SQL, stream_hourly_artist_hotness
+    (tmp_path / "hotness_updates.parquet").mkdir()
+    out, emitted = str(tmp_path / "out"), 0
+    for i, part in enumerate(_split_feed("sf0.001")):
+        pq.write_table(part, tmp_path / f"hotness_updates.parquet/part-{i}.parquet")
+        found = stream_hourly_artist_hotness(spark, str(tmp_path), out)
+        hours = spark.read.parquet(f"{out}/hours")
+        assert hours.select("artist_id", "window_start").distinct().count() == hours.count() >= emitted
+        emitted = hours.count()
+    assert emitted > 0
+    assert_same(found, duck_for(os.path.join(data_root(), "sf0.001")), STREAM_HOURLY_ARTIST_HOTNESS_SQL, [])
+
+
+def test_hours_by_the_clock_of_the_feed(spark, tmp_path):
+    def batch(*rows):
+        shape = "update_id long, song_hotness double, measured string, received string"
+        return spark.createDataFrame(rows, shape).selectExpr(
+            "update_id", "'t' AS track_id", "'a' AS artist_id", "song_hotness", "0.5D AS artist_hotness", "0.5D AS artist_familiarity",
+            "timestamp(measured) AS measured_at", "timestamp(received) AS received_at")
+
+    def ids(part):
+        return sorted(r["update_id"] for r in spark.read.parquet(f"{tmp_path}/late/batch_id={part}").collect())
+
+    def emitted(part):
+        hours = spark.read.parquet(f"{tmp_path}/hours/batch_id={part}")
+        return [tuple(r) for r in hours.selectExpr("hour(window_start)", "updates", "mean_song_hotness").collect()]
+
+    day = "2026-03-01 "
+    S.add_hourly(batch((1, 0.2, day + "00:10", day + "00:11"), (2, 0.4, day + "00:59", day + "03:00")), 0, str(tmp_path))
+    assert emitted(0) == []  # a row received at 03:00 still counts, and so would another one
+    second = batch((3, 0.9, day + "00:20", day + "03:00"), (4, 0.7, day + "00:30", day + "03:01"), (5, float("nan"), day + "03:02", day + "03:02"))
+    for _ in range(2):  # a replayed batch changes nothing
+        S.add_hourly(second, 1, str(tmp_path))
+        assert emitted(1) == [(0, 3, pytest.approx(0.5))] and ids(1) == [4]
+    S.add_hourly(batch((6, 0.1, day + "00:40", day + "00:41")), 2, str(tmp_path))  # its file came out of order
+    assert emitted(2) == [] and ids(2) == [6]
+    assert S.hours_so_far(spark, str(tmp_path)).count() == 1
