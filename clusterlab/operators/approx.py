@@ -7,11 +7,15 @@ combining and their state does not grow with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clusterlab.functions.columns import shared_count, union_count
 
+SKETCH_WORDS = 4
+
 
 def grouped_quantiles(points: DataFrame, group_col: str, value_col: str, probs: list[float],
                       accuracy: int = 10000) -> DataFrame:
@@ -44,6 +48,50 @@ def minhash_signatures(sets: DataFrame, set_col: str, num_hashes: int, seed: int
     return sets.withColumn("_sig", F.array(*sigs))
 
 
+def set_sketch(set_col: str) -> list[Column]:
+    """The elements of a set hashed onto ``64 * SKETCH_WORDS`` bits, as longs.
+
+    The bits of two sets differ in at most as many places as there are elements in only one of them.
+    """
+    places = F.transform(set_col, lambda e: F.pmod(F.xxhash64(e), F.lit(64 * SKETCH_WORDS)).cast("int"))
+
+    def word(i: int) -> Column:
+        return F.aggregate(F.filter(places, lambda p: F.floor(p / 64) == i), F.lit(0).cast("long"),
+                           lambda bits, p: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), p % 64)))
+
+    return [word(i) for i in range(SKETCH_WORDS)]
+
+
+def candidate_pairs(uniq: DataFrame, id_col: str, set_col: str, threshold: float, bands: int = 10,
+                    rows: int = 5, seed: int = 17) -> DataFrame:
+    """Pairs ``(sa, sb)`` of ids of distinct sets that may have Jaccard similarity ``threshold``.
+
+    Both sets' MinHash signatures agree in a band. Sets of a band meet only if their sizes are near
+    enough, and the join itself drops those whose sketches differ in more elements than the
+    threshold allows: the many sets that share just a band, often by one frequent element, never
+    leave the join.
+    """
+    sig = minhash_signatures(uniq, set_col, bands * rows, seed)
+    band_keys = [F.struct(F.lit(b).alias("band"),
+                          F.xxhash64(*[F.col("_sig")[b * rows + r] for r in range(rows)]).alias("h"))
+                 for b in range(bands)]
+    # Sizes in one class differ by less than a factor of 1 / threshold, so similar sets are in one class or in adjacent ones.
+    factor = 1 / min(max(threshold, 1e-6), 1 - 1e-6)
+    size_class = F.floor(F.log(F.greatest(F.size(set_col), F.lit(1))) / math.log(factor) + 1e-9)
+    bits = [f"w{i}" for i in range(SKETCH_WORDS)]
+    buckets = (sig.select(F.col(id_col).alias("id"), F.size(set_col).alias("n"), size_class.alias("class"), F.array(*band_keys).alias("bks"),
+                          *[w.alias(name) for name, w in zip(bits, set_sketch(set_col))])
+               .select("id", "n", "class", *bits, F.explode("bks").alias("bk")))
+    a = buckets.select("bk.band", "bk.h", "class", *[F.col(c).alias(f"{c}_a") for c in ["id", "n", *bits]])
+    b = buckets.select("bk.band", "bk.h", F.explode(F.array(F.col("class"), F.col("class") - 1)).alias("class"),
+                       F.col("class").alias("own"), *[F.col(c).alias(f"{c}_b") for c in ["id", "n", *bits]])
+    differing = sum((F.bit_count(F.col(f"{w}_a").bitwiseXOR(F.col(f"{w}_b"))) for w in bits), F.lit(0))
+    allowed = (F.col("n_a") + F.col("n_b")) * ((1 - threshold) / (1 + threshold)) + 1e-6
+    return (a.join(b, ["band", "h", "class"])
+            .filter(((F.col("own") > F.col("class")) | (F.col("id_a") < F.col("id_b"))) & (differing <= allowed))
+            .select(F.col("id_a").alias("sa"), F.col("id_b").alias("sb")).distinct())
+
+
 def similar_sets(sets: DataFrame, key_col: str, set_col: str, threshold: float, bands: int = 10,
                  rows: int = 5, seed: int = 17) -> DataFrame:
     """Pairs of keys whose sets have Jaccard similarity at least ``threshold``.
@@ -57,23 +105,16 @@ def similar_sets(sets: DataFrame, key_col: str, set_col: str, threshold: float,
     """
     keyed = sets.select(key_col, set_col, F.xxhash64(F.concat_ws("\u0001", set_col)).alias("_sid"))
     uniq = keyed.groupBy("_sid").agg(F.first(set_col).alias(set_col))
-    sig = minhash_signatures(uniq, set_col, bands * rows, seed)
-    band_keys = [F.struct(F.lit(b).alias("band"),
-                          F.xxhash64(*[F.col("_sig")[b * rows + r] for r in range(rows)]).alias("h"))
-                 for b in range(bands)]
-    buckets = sig.select("_sid", F.explode(F.array(*band_keys)).alias("bk")).select("_sid", "bk.band", "bk.h")
-    a = buckets.select(F.col("_sid").alias("sa"), "band", "h")
-    b = buckets.select(F.col("_sid").alias("sb"), "band", "h")
-    cand = a.join(b, ["band", "h"]).filter(F.col("sa") < F.col("sb")).select("sa", "sb").distinct()
+    cand = candidate_pairs(uniq, "_sid", set_col, threshold, bands, rows, seed)
     sa = uniq.select(F.col("_sid").alias("sa"), F.col(set_col).alias("set_a"))
     sb = uniq.select(F.col("_sid").alias("sb"), F.col(set_col).alias("set_b"))
     scored = (cand.join(sa, "sa").join(sb, "sb")
               .select("sa", "sb", (shared_count("set_a", "set_b") / union_count("set_a", "set_b")).alias("jaccard"))
               .filter(F.col("jaccard") >= threshold))
     same = uniq.select(F.col("_sid").alias("sa"), F.col("_sid").alias("sb"), F.lit(1.0).alias("jaccard"))
-    set_pairs = scored.unionByName(same)
-    ka = keyed.select(F.col(key_col).alias("key_a"), F.col("_sid").alias("sa"))
-    kb = keyed.select(F.col(key_col).alias("key_b"), F.col("_sid").alias("sb"))
-    both_ways = set_pairs.unionByName(set_pairs.select(F.col("sb").alias("sa"), F.col("sa").alias("sb"), "jaccard"))
-    return (both_ways.join(ka, "sa").join(kb, "sb").filter(F.col("key_a") < F.col("key_b"))
-            .select("key_a", "key_b", "jaccard").distinct())
+    ka = keyed.select(F.col(key_col).alias("ka"), F.col("_sid").alias("sa"))
+    kb = keyed.select(F.col(key_col).alias("kb"), F.col("_sid").alias("sb"))
+    # Keys of equal sets meet in both orders, those of different sets in one.
+    return (scored.unionByName(same).join(ka, "sa").join(kb, "sb")
+            .filter((F.col("ka") < F.col("kb")) | ((F.col("sa") != F.col("sb")) & (F.col("ka") > F.col("kb"))))
+            .select(F.least("ka", "kb").alias("key_a"), F.greatest("ka", "kb").alias("key_b"), "jaccard").distinct())

@@ -84,6 +84,19 @@ def test_similar_sets_on_made_up_sets(spark):
     assert not any("d" in p for p in got)
 
 
+def test_sets_sharing_only_a_band_are_no_candidates(spark):
+    from clusterlab.operators.approx import candidate_pairs
+    # Made-up sets that all hold one element; hundreds of their pairs agree in a band by that element alone.
+    rng = np.random.default_rng(5)
+    sets = [{"common", *(f"t{i}" for i in rng.choice(60, size=3 + n % 8, replace=False))} for n in range(400)]
+    sets += [s | {"more"} for s in sets if len(s) > 9]
+    rows = [(i, sorted(s)) for i, s in enumerate(sets)]
+    got = {tuple(sorted(r)) for r in candidate_pairs(spark.createDataFrame(rows, "k long, s array<string>"), "k", "s", 0.8).collect()}
+    alike = {(i, j) for i, j in combinations(range(len(sets)), 2) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    assert len(alike) >= 50 and len(got & alike) >= 0.95 * len(alike)
+    assert len(got - alike) <= 5
+
+
 def test_regression_matches_numpy(spark, sf_dir):
     rows = ST._training_rows(spark, sf_dir).collect()
     x = np.array([[1.0] + [r[f] for f in ST.REGRESSORS] for r in rows])
