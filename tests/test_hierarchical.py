@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import random
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from clusterlab.operators import hierarchical as H
+from clusterlab.operators import ranked_pairs as R
 from clusterlab.plans import hierarchical_jobs as HJ
 from tests.compare import assert_same
 
@@ -158,6 +163,34 @@ def test_closest_pair_with_and_without_ties(spark):
     assert (r["id_a"], r["id_b"], r["distance"]) == ("a", "e", 0.0)
 
 
+@pytest.mark.parametrize("values", [[-1.5], [-0.1, -0.2, -0.3, -0.7], None, [-2.0, -3.5, float("-inf")]])
+def test_ranked_pairs_equal_sorted_pairs_in_many_shares(spark, monkeypatch, values):
+    monkeypatch.setattr(R, "COPIES", 5)
+    rng = random.Random(4)
+    points = [(f"k{i * 37 % 101:03}", rng.choice(values) if values else -rng.random()) for i in range(60)]
+    df = spark.createDataFrame(points, "k string, v double")
+    want = sorted((abs(x - y) if x != y else 0.0 if math.isfinite(x) else math.inf, x == y and math.isinf(x), min(a, b), max(a, b))
+                  for (a, x), (b, y) in combinations(points, 2))
+    # Two infinite values have no distance; such pairs come after all others.
+    want.sort(key=lambda r: (r[1], r[0], r[2], r[3]))
+    got = sorted(map(tuple, R.ranked_pairs(df, "k", "v").collect()), key=lambda r: r[3])
+    assert [(r[0], r[1], r[3]) for r in got] == [(r[2], r[3], i + 1) for i, r in enumerate(want)]
+    assert all(math.isnan(g[2]) if w[1] else g[2] == w[0] for g, w in zip(got, want))
+
+
+def test_pairs_of_one_share_are_made_some_at_a_time(monkeypatch):
+    monkeypatch.setattr(R, "PAIRS_TOGETHER", 50)
+    rng = random.Random(6)
+    values = [-rng.choice([0.1, 0.2, 0.3, rng.random()]) for _ in range(80)]
+    keys = [f"k{i * 37 % 101:03}" for i in range(80)]
+    want = sorted((abs(x - y), min(a, b), max(a, b)) for (a, x), (b, y) in combinations(zip(keys, values), 2))
+    points, names, got = R.SortedPoints(pa.array(keys), np.array(values)), sorted(keys), []
+    for a, b, distance, rank in points.between(0.0, 1.0, 0, 1):
+        assert rank == len(got) + 1 and len(a) <= 50 + 80
+        got += [(d, names[i], names[j]) for i, j, d in zip(a, b, distance.tolist())]
+    assert got == want
+
+
 def test_written_clusters_read_back(spark, sf_dir, tmp_out):
     got = HJ.write_loudness_clusters(spark, sf_dir, out_dir=f"{tmp_out}/bands")
     pts = HJ.dense_index(HJ._points(spark, sf_dir), ["track_id"], "idx")
