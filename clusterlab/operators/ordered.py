@@ -1,9 +1,10 @@
 """Work along an order inside groups of any size.
 
-A window over a whole group sorts it in one task. Here a group is cut into chunks along its
+A window over a whole group sorts it in one task. So a large group is cut into chunks along its
 order: each chunk has its own window, and one small row per chunk carries over what the chunks
 before it hold. ``chunk`` must rise with the order; a group may have as many chunks as fit one
-task, and a chunk as many rows.
+task, and a chunk as many rows. Carrying over costs several shuffles of the rows, so for groups
+that fit one task pass None as ``chunk``; :func:`large_apart` tells the two kinds of groups apart.
 """
 
 from __future__ import annotations
@@ -13,6 +14,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from clusterlab.operators.hot_keys import hot_keys
+
+
+def large_apart(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of groups that fit one window, and the rows of larger groups.
+
+    Rows are counted by a hash of their keys, which is short; a small group with the hash of a
+    large one goes with it. ``df`` is read three times, so pass it as written or cached.
+    """
+    coded = df.withColumn("_code", F.xxhash64(*keys))
+    large = F.broadcast(hot_keys(coded, "_code"))
+    return coded.join(large, "_code", "left_anti").drop("_code"), coded.join(large, "_code", "left_semi").drop("_code")
+
 
 def _with_chunks(df: DataFrame, keys: list[str], chunk: Column, carried: Column, add: Callable[[WindowSpec], Column]) -> DataFrame:
     """Each row with ``_before``: ``carried`` (an aggregate of a chunk, then named ``_held``) over all earlier chunks of its group."""
@@ -27,17 +41,20 @@ def _with_chunks(df: DataFrame, keys: list[str], chunk: Column, carried: Column,
     return parted.join(before, match).drop("_c", *[f"_k{i}" for i in range(len(keys))])
 
 
-def carry_forward(df: DataFrame, keys: list[str], chunk: Column, order: list[str | Column], value: Column, name: str,
+def carry_forward(df: DataFrame, keys: list[str], chunk: Column | None, order: list[str | Column], value: Column, name: str,
                   current: bool = False) -> DataFrame:
     """Add the last non-null ``value`` of the rows before each row in its group, as ``name``.
 
     With ``current``, the row's own value comes first. ``order`` must be unique in a group, and
     rises; pass negated columns to look the other way.
     """
-    rows = df.withColumn("_value", value)
+    rows, end = df.withColumn("_value", value), 0 if current else -1
+    if chunk is None:
+        group = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+        return rows.withColumn(name, F.last("_value", ignorenulls=True).over(group)).drop("_value")
     place = F.when(F.col("_value").isNotNull(), F.struct(*order))
     found = _with_chunks(rows, keys, chunk, F.max_by("_value", place), lambda w: F.last("_held", ignorenulls=True).over(w))
-    local = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if current else -1)
+    local = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     return (found.withColumn(name, F.coalesce(F.last("_value", ignorenulls=True).over(local), "_before"))
             .drop("_value", "_before", "_chunk"))
 

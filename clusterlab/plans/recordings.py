@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clusterlab.functions import columns as C
@@ -10,7 +10,7 @@ from clusterlab.operators.cleaning import distinct_tracks, valid_loudness, valid
 from clusterlab.operators.hot_keys import spread_join
 from clusterlab.operators.indexing import bucketize, value_buckets
 from clusterlab.operators.neighbours import nearest_neighbours
-from clusterlab.operators.ordered import carry_forward, running_total
+from clusterlab.operators.ordered import carry_forward, large_apart, running_total
 from clusterlab.plans.sqltext import VALID_SQL, distinct_tracks_sql
 from clusterlab.session import reliable_checkpoint
 from clusterlab.sources import tables
@@ -36,13 +36,20 @@ def recordings(tracks: DataFrame, gap: float = SAME_LENGTH_SECONDS) -> DataFrame
     ``tracks`` for recordings of two tracks and more.
     """
     keys, order, minute = ["artist", "title"], ["duration", "track_id"], F.floor(F.col("duration") / 60)
-    follows = carry_forward(tracks, keys, minute, order, F.col("duration"), "previous")
-    starts = F.col("previous").isNull() | (F.col("duration") - F.col("previous") > gap)
-    marked = carry_forward(follows, keys, minute, order, F.when(starts, F.col("track_id")), "first_track", current=True)
-    marked = reliable_checkpoint(marked.select("track_id", "first_track"))
-    groups = (marked.groupBy("first_track").agg(F.min("track_id").alias("recording_id"), F.count(F.lit(1)).alias("tracks"))
-              .where(F.col("tracks") > 1))
-    return spread_join(marked, groups, "first_track", "track_id").select("track_id", "recording_id", "tracks")
+
+    def followers(rows: DataFrame, chunk: Column | None) -> DataFrame:
+        """The tracks that don't start a recording, each with the one that starts theirs."""
+        follows = carry_forward(rows, keys, chunk, order, F.col("duration"), "previous")
+        starts = F.col("previous").isNull() | (F.col("duration") - F.col("previous") > gap)
+        marked = carry_forward(follows, keys, chunk, order, F.when(starts, F.col("track_id")), "first_track", current=True)
+        return marked.where(F.col("first_track").isNotNull() & ~F.col("track_id").eqNullSafe(F.col("first_track"))).select("track_id", "first_track")
+
+    usual, large = large_apart(reliable_checkpoint(tracks), keys)
+    later = reliable_checkpoint(followers(usual, None).unionByName(followers(large, minute)))
+    groups = later.groupBy("first_track").agg(F.min("track_id").alias("least"), F.count(F.lit(1)).alias("followers")).select(
+        "first_track", F.least("first_track", "least").alias("recording_id"), (F.col("followers") + 1).alias("tracks"))
+    return (spread_join(later, groups, "first_track", "track_id").select("track_id", "recording_id", "tracks")
+            .unionByName(groups.withColumnRenamed("first_track", "track_id")))
 
 
 def duplicate_recordings(spark: SparkSession, data_dir: str) -> DataFrame:

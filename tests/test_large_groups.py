@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clusterlab.operators import hot_keys
 from clusterlab.operators.neighbours import nearest_neighbours
-from clusterlab.operators.ordered import carry_forward, running_total
+from clusterlab.operators.ordered import carry_forward, large_apart, running_total
 from clusterlab.plans import artist_links, recordings
 
 
@@ -34,6 +34,49 @@ def test_values_and_totals_carry_over_chunks(spark):
         last[g] = v if v is not None else last.get(g)
 
 
+def test_groups_that_fit_one_window_are_shuffled_once(spark):
+    rows = [(i % 9 or None, i, i if i % 4 else None) for i in range(200)]
+    df = spark.createDataFrame(rows, "g int, i int, v int")
+    found = carry_forward(df, ["g"], None, ["i"], F.col("v"), "x")
+    found = carry_forward(found, ["g"], None, ["i"], F.col("v"), "y", current=True)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    last = {}
+    for r in sorted(found.collect(), key=lambda r: r["i"]):
+        assert r["x"] == last.get(r["g"])
+        last[r["g"]] = last.get(r["g"]) if r["v"] is None else r["v"]
+        assert r["y"] == last[r["g"]]
+
+
+def test_large_groups_are_told_apart(spark, small_parts):
+    rows = [("a", None)] * 9 + [(None, "b")] * 9 + [("a", "b")] * 5 + [(None, None)] * 2
+    usual, large = large_apart(spark.createDataFrame(rows, "x string, y string"), ["x", "y"])
+    # Nulls add nothing to a hash, so ("a", None) and (None, "a") would go together.
+    assert Counter(map(tuple, usual.collect())) == {("a", "b"): 5, (None, None): 2}
+    assert Counter(map(tuple, large.collect())) == {("a", None): 9, (None, "b"): 9}
+
+
+def test_recordings_in_small_and_large_groups(spark, small_parts):
+    rng = random.Random(4)
+    rows = [(f"t{i:03}", rng.choice("aab"), rng.choice(["x", "x", *map(str, range(40))]), rng.choice([59.5, 61.0, 63.0, rng.uniform(50, 400)]))
+            for i in range(300)]
+    groups = defaultdict(list)
+    for track, artist, title, duration in rows:
+        groups[artist, title].append((duration, track))
+    want = set()
+    for group in groups.values():
+        recording, last = [], None
+        for duration, track in [*sorted(group), (float("inf"), None)]:
+            if last is not None and duration - last > 2:
+                want |= {(t, min(recording), len(recording)) for t in recording if len(recording) > 1}
+                recording = []
+            recording.append(track)
+            last = duration
+    df = spark.createDataFrame(rows, "track_id string, artist string, title string, duration double")
+    found = recordings.recordings(df).collect()
+    assert len(found) == len(want) and set(map(tuple, found)) == want
+    assert recordings.recordings(df.limit(0)).count() == 0
+
+
 def test_frequent_keys_join_once(spark, small_parts):
     left = spark.createDataFrame([(i % 3 if i < 90 else i, i) for i in range(120)], "k int, a int")
     right = spark.createDataFrame([(i % 2, i) for i in range(40)] + [(100, 100)], "k int, b int")
