hotness_training_set: shuffle each measurement once for each order

Symptom: 80 MB of tables led to 447 MB of shuffled data.
Evidence: Measurements were joined with the tracks' features first and then, once by track and once by artist, repeated for each moment, joined with a summary of their hours and shuffled again, all with the features aboard.
Fix: Each measurement goes to its track's and then its artist's partition once and is repeated there. Only groups of more than 2,000 rows are cut into hours, in duplicate_recordings too. The features are joined last. Both steps are written to the checkpoint folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 741 -> 478 s, shuffle 4.51 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.54 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 226 -> 134 MB; at 6 GB of input CPU 2817 -> 1288 s, shuffle 27.07 -> 9.55 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 3.26 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 403 -> 235 MB; with hot keys, at 1 GB of input CPU 719 -> 546 s, shuffle 4.34 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.54 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 210 -> 134 MB.

@@ -14,17 +14,21 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clusterlab.operators.hot_keys import hot_keys
+from clusterlab.operators.hot_keys import HOT_KEYS
+
+ROWS_IN_WINDOW = 2_000
 
 
 def large_apart(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows of groups that fit one window, and the rows of larger groups.
+    """The rows of groups that fit one window, and those of groups with more than ``ROWS_IN_WINDOW`` rows.
 
     Rows are counted by a hash of their keys, which is short; a small group with the hash of a
     large one goes with it. ``df`` is read three times, so pass it as written or cached.
     """
     coded = df.withColumn("_code", F.xxhash64(*keys))
-    large = F.broadcast(hot_keys(coded, "_code"))
+    large = (coded.groupBy("_code").count().where(F.col("count") > ROWS_IN_WINDOW)
+             .orderBy(F.desc("count"), "_code").limit(HOT_KEYS).select("_code"))
+    large = F.broadcast(large)  # at most HOT_KEYS rows; any group missing from it holds less than that fraction of all
     return coded.join(large, "_code", "left_anti").drop("_code"), coded.join(large, "_code", "left_semi").drop("_code")
 
 
@@ -69,10 +73,13 @@ def running_total(df: DataFrame, keys: list[str], chunk: Column, order: list[str
             .drop("_weight", "_before", "_chunk"))
 
 
-def running_sums(df: DataFrame, keys: list[str], chunk: Column, order: list[str | Column], sums: dict[str, Column]) -> DataFrame:
+def running_sums(df: DataFrame, keys: list[str], chunk: Column | None, order: list[str | Column], sums: dict[str, Column]) -> DataFrame:
     """Add several sums, by name, over the rows of each row's group up to and with the row itself; null adds nothing."""
     names = list(sums)
     rows = df.withColumns({f"_of_{n}": F.coalesce(value, F.lit(0)) for n, value in sums.items()})
+    if chunk is None:
+        group = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumns({n: F.sum(f"_of_{n}").over(group) for n in names}).drop(*[f"_of_{n}" for n in names])
     held = F.struct(*[F.sum(f"_of_{n}").alias(n) for n in names])
     found = _with_chunks(rows, keys, chunk, held, lambda w: F.struct(*[F.sum(f"_held.{n}").over(w).alias(n) for n in names]))
     local = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -80,8 +87,10 @@ def running_sums(df: DataFrame, keys: list[str], chunk: Column, order: list[str
             .drop("_before", "_chunk", *[f"_of_{n}" for n in names]))
 
 
-def running_max(df: DataFrame, keys: list[str], chunk: Column, order: list[str | Column], value: Column, name: str) -> DataFrame:
+def running_max(df: DataFrame, keys: list[str], chunk: Column | None, order: list[str | Column], value: Column, name: str) -> DataFrame:
     """Add the greatest ``value`` of the rows of each row's group up to and with the row itself, as ``name``."""
+    if chunk is None:
+        return df.withColumn(name, F.max(value).over(Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))
     found = _with_chunks(df.withColumn("_value", value), keys, chunk, F.max("_value"), lambda w: F.max("_held").over(w))
     local = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return found.withColumn(name, F.greatest(F.max("_value").over(local), "_before")).drop("_value", "_before", "_chunk")

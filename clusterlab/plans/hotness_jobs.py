@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clusterlab.functions import columns as C
@@ -10,7 +10,7 @@ from clusterlab.operators.cleaning import distinct_tracks
 from clusterlab.operators.hot_keys import spread_join
 from clusterlab.operators.indexing import bucketize, value_buckets
 from clusterlab.operators.kmeans import nearest_2d
-from clusterlab.operators.ordered import running_max, running_sums, running_total
+from clusterlab.operators.ordered import large_apart, running_max, running_sums, running_total
 from clusterlab.plans.feed_jobs import feed
 from clusterlab.plans.kmeans_jobs import ROUNDS, combined_hotness_model, kmeans_2d_sql
 from clusterlab.session import reliable_checkpoint, work_dir
@@ -142,34 +142,43 @@ def training_rows(updates: DataFrame, tracks: DataFrame, memory_days: int = MEMO
     """Each valid measurement of a known track with what had been received before it was taken.
 
     ``tracks`` holds track_id, loudness, tempo and duration, one row per track. Measurements and the
-    moments at which others become known, or too old to count, are put in one order of time, and
+    moments at which they become known, or too old to count, are put in one order of time, and
     running values are read off at each measurement. So no measurement is paired with its past.
     """
     valid = updates.where(C.unit_interval("song_hotness")).dropDuplicates(["update_id"])
     valid = reliable_checkpoint(valid.select("update_id", "track_id", "artist_id", "song_hotness", "measured_at",
                                              F.greatest("measured_at", "received_at").alias("known_at")))
-    features = tracks.select("track_id", *[F.when(C.valid_feature(f) & (F.abs(f) < float("inf")), F.col(f)).alias(f)
-                                           for f in ("loudness", "tempo", "duration")])
-    # Rows at the same moment: measurements first, since only what was known earlier counts for them.
-    asked = (spread_join(valid, features, "track_id", "update_id").drop("known_at")
-             .withColumns({"at": F.col("measured_at"), "event": F.lit(0)}))
+    # Rows at the same moment: measurements (event 0) first, since only what was known earlier counts for them.
     hour, order = F.floor(F.unix_seconds("at") / 3600), ["at", "event"]
 
-    learned = valid.select("track_id", F.col("known_at").alias("at"), F.lit(1).alias("event"),
-                           F.struct("measured_at", "update_id", "song_hotness").alias("value"))
-    with_last = running_max(asked.unionByName(learned, allowMissingColumns=True), ["track_id"], hour, order, F.col("value"), "last")
-    asked = with_last.where("event = 0").withColumn("last_hotness", F.col("last.song_hotness")).drop("last", "value")
-
-    expires = F.col("measured_at") + F.expr(f"INTERVAL {memory_days} DAYS")
-    exact = F.col("song_hotness").cast("decimal(28,18)")  # sums of decimals leave nothing behind when values expire
-    counted = (valid.where(F.col("known_at") < expires)
-               .select("artist_id", F.explode(F.array(F.struct(F.col("known_at").alias("at"), F.lit(1).alias("n"), exact.alias("total")),
-                                                      F.struct(expires.alias("at"), F.lit(-1).alias("n"), (-exact).alias("total")))).alias("e"))
-               .select("artist_id", "e.*", F.lit(1).alias("event")))
-    summed = running_sums(asked.unionByName(counted, allowMissingColumns=True), ["artist_id"], hour, order,
-                          {"artist_measurements": F.col("n"), "artist_total": F.col("total")})
-    mean = F.when(F.col("artist_measurements") > 0, F.col("artist_total").cast("double") / F.col("artist_measurements"))
-    return (summed.where("event = 0").withColumn("artist_mean", mean)
+    def repeated(rows: DataFrame, *moments: tuple[Column, int, int]) -> DataFrame:
+        """Each row once for each moment, with its time ``at``, its ``event`` and the measurements ``n`` it adds."""
+        return rows.select("*", F.inline(F.array(*[F.struct(at.alias("at"), F.lit(event).alias("event"), F.lit(n).alias("n")) for at, event, n in moments])))
+
+    def with_last(rows: DataFrame, chunk: Column | None) -> DataFrame:
+        moments = repeated(rows, (F.col("measured_at"), 0, 0), (F.col("known_at"), 1, 1))
+        learned = F.when(F.col("event") == 1, F.struct("measured_at", "update_id", "song_hotness"))
+        found = running_max(moments, ["track_id"], chunk, order, learned, "last").where("event = 0")
+        return found.select(*rows.columns, F.col("last.song_hotness").alias("last_hotness"))
+
+    def with_artist(rows: DataFrame, chunk: Column | None) -> DataFrame:
+        expires = F.col("measured_at") + F.expr(f"INTERVAL {memory_days} DAYS")
+        moments = (repeated(rows, (F.col("measured_at"), 0, 0), (F.col("known_at"), 1, 1), (expires, 1, -1))
+                   .where((F.col("event") == 0) | (F.col("known_at") < expires)))
+        exact = F.col("song_hotness").cast("decimal(28,18)")  # sums of decimals leave nothing behind when values expire
+        summed = running_sums(moments, ["artist_id"], chunk, order, {
+            "artist_measurements": F.col("n"), "artist_total": F.when(F.col("n") > 0, exact).when(F.col("n") < 0, -exact)}).where("event = 0")
+        mean = F.when(F.col("artist_measurements") > 0, F.col("artist_total").cast("double") / F.col("artist_measurements"))
+        return summed.select("update_id", "track_id", "measured_at", "song_hotness", "last_hotness", "artist_measurements", mean.alias("artist_mean"))
+
+    known, partitions = valid, int(updates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for key, add in (("track_id", with_last), ("artist_id", with_artist)):
+        usual, large = large_apart(known, [key])
+        # Each measurement is shuffled once, before it is repeated for its moments.
+        known = reliable_checkpoint(add(usual.repartition(partitions, key), None).unionByName(add(large, hour)))
+    features = tracks.select("track_id", *[F.when(C.valid_feature(f) & (F.abs(f) < float("inf")), F.col(f)).alias(f)
+                                           for f in ("loudness", "tempo", "duration")])
+    return (spread_join(known, features, "track_id", "update_id")
             .select("update_id", "track_id", "measured_at", "song_hotness", "loudness", "tempo", "duration", "last_hotness",
                     "artist_measurements", "artist_mean"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import random
 from collections import Counter, defaultdict
 
@@ -9,15 +10,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clusterlab.operators import hot_keys
+from clusterlab.operators import hot_keys, ordered
 from clusterlab.operators.neighbours import nearest_neighbours
-from clusterlab.operators.ordered import carry_forward, large_apart, running_total
-from clusterlab.plans import artist_links, recordings
+from clusterlab.operators.ordered import carry_forward, large_apart, running_max, running_sums, running_total
+from clusterlab.plans import artist_links, hotness_jobs, recordings
 
 
 @pytest.fixture()
 def small_parts(monkeypatch):
     monkeypatch.setattr(hot_keys, "ROWS_TOGETHER", 5)
+    monkeypatch.setattr(ordered, "ROWS_IN_WINDOW", 5)
 
 
 def test_values_and_totals_carry_over_chunks(spark):
@@ -39,12 +41,15 @@ def test_groups_that_fit_one_window_are_shuffled_once(spark):
     df = spark.createDataFrame(rows, "g int, i int, v int")
     found = carry_forward(df, ["g"], None, ["i"], F.col("v"), "x")
     found = carry_forward(found, ["g"], None, ["i"], F.col("v"), "y", current=True)
+    found = running_max(found, ["g"], None, ["i"], -F.col("v"), "most")
+    found = running_sums(found, ["g"], None, ["i"], {"total": F.col("v")})
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
-    last = {}
+    seen = defaultdict(list)
     for r in sorted(found.collect(), key=lambda r: r["i"]):
-        assert r["x"] == last.get(r["g"])
-        last[r["g"]] = last.get(r["g"]) if r["v"] is None else r["v"]
-        assert r["y"] == last[r["g"]]
+        values = seen[r["g"]]
+        assert r["x"] == (values[-1] if values else None)
+        values += [] if r["v"] is None else [r["v"]]
+        assert (r["y"], r["most"]) == ((values[-1], -values[0]) if values else (None, None)) and r["total"] == sum(values)
 
 
 def test_large_groups_are_told_apart(spark, small_parts):
@@ -77,6 +82,26 @@ def test_recordings_in_small_and_large_groups(spark, small_parts):
     assert recordings.recordings(df.limit(0)).count() == 0
 
 
+def test_training_rows_of_small_and_large_groups(spark, small_parts):
+    rng, start = random.Random(5), datetime.datetime(2026, 3, 1)
+    rows = []
+    for i in range(150):
+        taken = start + datetime.timedelta(hours=rng.randrange(600))
+        rows.append((i, rng.choice(["t0", "t0", *[f"t{j}" for j in range(60)]]), rng.choice(["a0", None, *[f"a{j}" for j in range(40)]]),
+                     rng.choice([None, 0.0, *[j / 16 for j in range(1, 17)]]), taken, taken + datetime.timedelta(hours=rng.randrange(-2, 200))))
+    shape = "update_id long, track_id string, artist_id string, song_hotness double, measured_at timestamp, received_at timestamp"
+    tracks = spark.createDataFrame([(f"t{j}", -5.0, 0.0, None) for j in range(50)], "track_id string, loudness double, tempo double, duration double")
+    found = hotness_jobs.training_rows(spark.createDataFrame(rows + rows[::3], shape), tracks).collect()
+    valid, want = [r for r in rows if r[3]], {}
+    for i, track, artist, hotness, taken, _ in valid:
+        known = [r for r in valid if r[4] < taken and r[5] < taken]
+        last = max(((r[4], r[0], r[3]) for r in known if r[1] == track), default=(None,))[-1]
+        near = [r[3] for r in known if r[2] == artist and r[4] >= taken - datetime.timedelta(days=7)]
+        if int(track[1:]) < 50:
+            want[i] = (track, taken, hotness, -5.0, None, None, last, len(near), sum(near) / len(near) if near else None)
+    assert len(found) == len(want) and {r[0]: tuple(r[1:]) for r in found} == want
+
+
 def test_frequent_keys_join_once(spark, small_parts):
     left = spark.createDataFrame([(i % 3 if i < 90 else i, i) for i in range(120)], "k int, a int")
     right = spark.createDataFrame([(i % 2, i) for i in range(40)] + [(100, 100)], "k int, b int")
