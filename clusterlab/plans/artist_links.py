suggest_similar_artists: count an artist's paths beside its own list

Symptom: 547,000 listed pairs led to 237 MB of shuffled data.
Evidence: The paths to suggested artists were shuffled by both artists to count them, joined with the list to drop known ones, and nearly all shuffled again by artist to rank them.
Fix: Paths and the artist's own list meet in one partition, where they are counted, known ones dropped and the best ten kept; only those are shuffled again. Artists with more than 10,000 listed ones are still dealt over several tasks.
Effect: at 1 GB of input CPU 584 -> 477 s, shuffle 2.93 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 780 -> 168 MB; at 6 GB of input CPU 2594 -> 1577 s, shuffle 20.24 -> 10.05 GB, spill 5.23 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 36 -> 13 s, peak JVM execution memory of a task 1745 -> 403 MB; with hot keys, at 1 GB of input CPU 438 -> 348 s, shuffle 1.70 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 780 -> 134 MB.

@@ -20,14 +20,22 @@ def suggestions(pairs: DataFrame, most: int = SUGGESTIONS) -> DataFrame:
     """For each artist, whom the artists it lists also list, by how many of them do.
 
     ``pairs`` are distinct (artist_id, similar_id) without self-pairs, and are read several times.
-    Paths of two steps are counted where they are made before they are shuffled. An artist that
-    a large share lists, or that lists a large share, has its paths made by several tasks.
+    An artist's paths of two steps meet its own list in one partition, where they are counted, so
+    only its best suggestions go further. An artist that a large share lists, or that lists a large
+    share, has its paths made and counted by several tasks.
     """
     listed = pairs.select("artist_id", F.col("similar_id").alias("through"))
     further = pairs.select(F.col("artist_id").alias("through"), F.col("similar_id").alias("suggested_id"))
     paths = spread_join(listed, further, "through", "artist_id", "suggested_id").where("artist_id <> suggested_id")
-    counted = paths.groupBy("artist_id", "suggested_id").agg(F.count(F.lit(1)).alias("shared"))
-    new = counted.join(pairs.withColumnRenamed("similar_id", "suggested_id"), ["artist_id", "suggested_id"], "left_anti")
+    known = pairs.select("artist_id", F.col("similar_id").alias("suggested_id"), F.lit(True).alias("known"))
+    found = paths.select("artist_id", "suggested_id", F.lit(False).alias("known")).unionByName(known)
+    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = deal(found, hot_keys(pairs, "artist_id"), "artist_id", "suggested_id").repartition(partitions, "artist_id", "_part")
+    # Sorting takes less memory here than a hash table of nearly as many pairs as there are paths.
+    pair = Window.partitionBy("artist_id", "_part", "suggested_id").orderBy(F.desc("known"))
+    whole = pair.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    new = (placed.withColumns({"shared": F.count(F.lit(1)).over(whole), "_number": F.row_number().over(pair)})
+           .where("_number = 1 AND NOT known").select("artist_id", "suggested_id", "shared"))
     best = Window.partitionBy("artist_id").orderBy(F.desc("shared"), "suggested_id")
     return (new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
             .select("artist_id", "rank", "suggested_id", "shared"))

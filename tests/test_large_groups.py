@@ -132,6 +132,13 @@ def test_suggestions_count_the_artists_between(spark, small_parts):
     assert set(map(tuple, artist_links.suggestions(df).collect())) == want
 
 
+def test_listed_artists_are_left_out_where_paths_are_counted(spark):
+    pairs = [("a", "b"), ("a", "c"), ("b", "c"), ("b", "d"), ("c", "d"), ("c", "a"), (None, "a"), ("d", None)]
+    found = artist_links.suggestions(spark.createDataFrame(pairs, "artist_id string, similar_id string"))
+    assert "LeftAnti" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [("a", 1, "d", 2), ("b", 1, "a", 1), ("c", 1, "b", 1)]
+
+
 def test_pagerank_with_frequent_sources(spark, small_parts):
     pairs = made_up_pairs()
     ids = sorted({x for p in pairs for x in p})
